@@ -1,0 +1,41 @@
+"""Skew-safe lookup join for row-level enrichment.
+
+A lookup that has one row per key is joined to line items on that key. A few
+keys (a shared NAT gateway, the busiest account) can hold a large share of
+all rows, which would put them in one task. Keys with at least ``hot_rows``
+rows are salted: their line items are spread over ``salts`` sub-keys by a
+hash of the row, and only those keys' lookup rows are copied ``salts`` times.
+The hot-key set is bounded by ``total_rows / hot_rows`` and is broadcast.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_HOT_ROWS = 1_000_000
+DEFAULT_SALTS = 32
+
+
+def hot_keys(key_counts: DataFrame, key: str, count_col: str, hot_rows: int = DEFAULT_HOT_ROWS) -> DataFrame:
+    """Keys whose row count reaches ``hot_rows`` (at most total_rows / hot_rows keys)."""
+    return key_counts.where(F.col(count_col) >= hot_rows).select(key).distinct()
+
+
+def salted_left_join(big: DataFrame, lookup: DataFrame, key: str, hot: DataFrame,
+                     salt_of: list[str], salts: int = DEFAULT_SALTS) -> DataFrame:
+    """Left join ``big`` to a one-row-per-key ``lookup``, salting the hot keys.
+
+    ``salt_of`` names columns of ``big`` whose hash spreads a hot key's rows.
+    The result has exactly one row per ``big`` row.
+    """
+    marks = F.broadcast(hot.select(key, F.lit(True).alias("_hot")))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in salt_of]), F.lit(salts))
+    big_s = (big.join(marks, key, "left")
+             .withColumn("_salt", F.when(F.col("_hot"), salt).otherwise(F.lit(0)).cast("long"))
+             .drop("_hot"))
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    lookup_s = (lookup.join(marks, key, "left")
+                .withColumn("_salt", F.explode(copies)).drop("_hot")
+                .withColumn("_salt", F.col("_salt").cast("long")))
+    return big_s.join(lookup_s, [key, "_salt"], "left").drop("_salt")
