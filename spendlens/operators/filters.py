@@ -32,7 +32,10 @@ def filter_dates(df: DataFrame, start, end, ts_col: str = USAGE_START) -> DataFr
     lo = _utc_midnight(to_date(start))
     hi = _utc_midnight(to_date(end) + dt.timedelta(days=1))
     ts = F.col(ts_col)
-    return df.where((ts >= F.lit(lo)) & (ts < F.lit(hi)))
+    out = df.where((ts >= F.lit(lo)) & (ts < F.lit(hi)))
+    if "usage_date" in df.columns:
+        out = out.where(F.col("usage_date").between(F.lit(to_date(start)), F.lit(to_date(end))))
+    return out
 
 
 def filter_period(df: DataFrame, range_name: str = "month_to_date", as_of=None) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import labels, tags
-from spendlens.functions.money import cost_or_zero, round_double, round_to, share_pct, sum_cost
+from spendlens.functions.money import COST, cost_or_zero, round_double, round_to, share_pct, sum_cost
 from spendlens.functions.resources import billing_type, short_id
 from spendlens.functions.text import after_last
 
@@ -25,51 +25,49 @@ def total_cost(u: DataFrame) -> DataFrame:
     return u.agg(round_to(sum_cost(), 2).alias("total_cost"))
 
 
-def _top1(base: DataFrame, label: str, cost: str) -> DataFrame:
-    """The label with the largest cost (ties: smallest label) as a one-row frame."""
-    w = Window.orderBy(F.col(cost).desc(), F.col(label).asc_nulls_last())
-    return (base.groupBy(label).agg(F.sum(cost).alias(cost))
-            .withColumn("_rn", F.row_number().over(w)).where("_rn = 1").drop("_rn"))
-
-
 def summary_kpis(u: DataFrame) -> DataFrame:
     """Headline figures in one row: total, active accounts, support and marketplace
     spend, and the top service, region and account with their shares.
 
-    One pre-aggregation by (service, region, account) feeds every figure; the
-    three top-1 picks run on that small table.
+    One scan: a pre-aggregate at (service, region, account) grain, grouping
+    sets for each dimension and the grand total, then one global aggregate
+    that picks each top label with ``min_by`` (largest cost, then smallest
+    label) restricted to its grouping set. Empty input gives zeros and N/A.
     """
     code = F.col(PRODUCT_CODE)
     cost = cost_or_zero()
-    base = (u.select(labels.service_raw().alias("service"), labels.region_code_label().alias("region"),
-                     F.col(ACCOUNT).alias("account"), cost.alias("cost"),
-                     F.when(F.lower(code).contains("support"), cost).alias("support"),
-                     F.when(F.col("bill_billing_entity") == "AWS Marketplace", cost).alias("marketplace"),
-                     (cost > 0).alias("positive"))
-            .groupBy("service", "region", "account")
+    grain = (u.groupBy(labels.service_raw().alias("service"), labels.region_code_label().alias("region"),
+                       F.col(ACCOUNT).alias("account"))
+             .agg(F.sum(cost).alias("cost"),
+                  F.sum(F.when(F.lower(code).contains("support"), cost)).alias("support"),
+                  F.sum(F.when(F.col("bill_billing_entity") == "AWS Marketplace", cost)).alias("marketplace"),
+                  F.max(F.col(COST) > 0).alias("positive")))
+    sets = (grain.groupingSets([["service"], ["region"], ["account"], []], "service", "region", "account")
             .agg(F.sum("cost").alias("cost"), F.sum("support").alias("support"),
-                 F.sum("marketplace").alias("marketplace"), F.max("positive").alias("positive")))
+                 F.sum("marketplace").alias("marketplace"), F.max("positive").alias("positive"),
+                 F.grouping_id().alias("gid")))
+    # grouping_id bits follow (service, region, account): 1 marks a rolled-up column.
+    gids = {"service": 3, "region": 5, "account": 6}
+    grand = F.col("gid") == 7
     zero = F.lit(0).cast("decimal(38,10)")
-    totals = base.agg(
-        F.coalesce(F.sum("cost"), zero).alias("total"),
-        F.countDistinct(F.when(F.col("positive"), F.col("account"))).alias("active_accounts"),
-        F.coalesce(F.sum("support"), zero).alias("support"),
-        F.coalesce(F.sum("marketplace"), zero).alias("marketplace"),
-        F.lit(1).alias("_k"))
-    out = totals
-    for dim in ("service", "region", "account"):
-        top = _top1(base, dim, "cost").select(F.col(dim).alias(f"top_{dim}"),
-                                              F.col("cost").alias(f"top_{dim}_raw"), F.lit(1).alias("_k"))
-        out = out.join(top, "_k", "left")
+    aggs = [F.coalesce(F.sum(F.when(grand, F.col("cost"))), zero).alias("total"),
+            F.count(F.when((F.col("gid") == gids["account"]) & F.col("positive"), 1)).alias("active_accounts"),
+            F.coalesce(F.sum(F.when(grand, F.col("support"))), zero).alias("support"),
+            F.coalesce(F.sum(F.when(grand, F.col("marketplace"))), zero).alias("marketplace")]
+    for dim, gid in gids.items():
+        mine = F.col("gid") == gid
+        aggs.append(F.min_by(F.struct(F.col(dim).alias("l"), F.col("cost").alias("c")),
+                             F.when(mine, F.struct((-F.col("cost")).alias("o"), F.col(dim).alias("l"))))
+                    .alias(f"_{dim}"))
+    out = sets.agg(*aggs)
     cols = [round_to("total", 2).alias("total_cost"), F.col("active_accounts"),
             round_to("support", 2).alias("support_cost"), round_to("marketplace", 2).alias("marketplace_cost")]
-    for dim in ("service", "region", "account"):
-        cols += [F.coalesce(F.col(f"top_{dim}"), F.lit("N/A")).alias(f"top_{dim}"),
-                 round_to(F.coalesce(F.col(f"top_{dim}_raw"), zero), 2).alias(f"top_{dim}_cost")]
-    pcts = [("support_pct", "support"), ("marketplace_pct", "marketplace"),
-            ("top_service_pct", "top_service_raw"), ("top_region_pct", "top_region_raw"),
-            ("top_account_pct", "top_account_raw")]
-    cols += [round_double(share_pct(F.coalesce(F.col(src), zero), "total"), 2).alias(name) for name, src in pcts]
+    for dim in gids:
+        cols += [F.coalesce(F.col(f"_{dim}.l"), F.lit("N/A")).alias(f"top_{dim}"),
+                 round_to(F.coalesce(F.col(f"_{dim}.c"), zero), 2).alias(f"top_{dim}_cost")]
+    pcts = [("support_pct", F.col("support")), ("marketplace_pct", F.col("marketplace"))]
+    pcts += [(f"top_{dim}_pct", F.coalesce(F.col(f"_{dim}.c"), zero)) for dim in gids]
+    cols += [round_double(share_pct(src, "total"), 2).alias(name) for name, src in pcts]
     return out.select(*cols)
 
 

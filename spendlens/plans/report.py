@@ -1,13 +1,16 @@
 """The full cost analysis for one scope, built over a single scan of billing.
 
 The scoped usage rows are narrowed once (map columns cut down to the keys the
-sections read) and checkpointed into the shared work folder, which truncates
-lineage: every section then reads that table instead of rescanning billing,
-and a lost executor recomputes from the checkpoint, not from the source.
+sections read) and written as a Parquet table into the shared work folder,
+which truncates lineage: every section then reads that table instead of
+rescanning billing, and a lost executor recomputes from it, not from the
+source. The sections are independent jobs and are written concurrently.
 """
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +18,7 @@ from spendlens.functions import tags
 from spendlens.operators import allocation, carbon as carbon_ops, categories, filters, recommendations as rec_ops
 from spendlens.operators import spend, trends
 from spendlens.scope import Scope
-from spendlens.session import ensure_checkpoint_dir
+from spendlens.session import materialize
 
 PRODUCT_KEYS = ["product_name"]
 TAG_KEYS = tags.OWNER_KEYS + [tags.PROJECT_KEY, "user_project"]
@@ -42,15 +45,14 @@ def report_base(b: DataFrame, scope: Scope) -> DataFrame:
 
 
 def analysis_report(spark: SparkSession, b: DataFrame, recs: DataFrame, carbon: DataFrame,
-                    scope: Scope, materialize: bool = True) -> dict[str, DataFrame]:
+                    scope: Scope, materialize_base: bool = True) -> dict[str, DataFrame]:
     """Seventeen sections: spend, services, regions, owners, service trends,
     projects, recommendations, daily trend, daily by service, weekly, top
     resources, carbon, headline figures and, for an organization scope without
     a target account, accounts, daily accounts, OU and category views."""
     base = report_base(b, scope)
-    if materialize:
-        ensure_checkpoint_dir(spark)
-        base = base.checkpoint(eager=True)
+    if materialize_base:
+        base = materialize(spark, base, "report_base")
     scoped = filters.filter_account(base, scope.account)
     daily = trends.daily_cost_by_service(scoped)
     feed = rec_ops.recommendations_feed(recs, scope.account)
@@ -79,14 +81,20 @@ def analysis_report(spark: SparkSession, b: DataFrame, recs: DataFrame, carbon:
     return report
 
 
-def write_report(report: dict[str, DataFrame], path: str) -> dict[str, str]:
-    """Store each section as Parquet under ``path/<section>``; return the locations."""
-    out = {}
-    for name, df in report.items():
-        target = f"{path.rstrip('/')}/{name}"
-        df.write.mode("overwrite").parquet(target)
-        out[name] = target
-    return out
+def write_report(report: dict[str, DataFrame], path: str, parallel: int = 6) -> dict[str, str]:
+    """Store each section as Parquet under ``path/<section>``; return the locations.
+
+    Sections are independent Spark jobs over the same materialized base, so
+    they are submitted from several threads and run side by side.
+    """
+    targets = {name: f"{path.rstrip('/')}/{name}" for name in report}
+
+    def write(name: str) -> None:
+        report[name].write.mode("overwrite").parquet(targets[name])
+
+    with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+        list(pool.map(write, report))
+    return targets
 
 
 def report_index(spark: SparkSession, locations: dict[str, str]) -> DataFrame:

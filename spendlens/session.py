@@ -74,3 +74,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work folder for one run's output."""
     return f"{work_dir(spark)}/spendlens/{name}/{uuid.uuid4().hex}"
+
+
+def materialize(spark: SparkSession, df, name: str):
+    """Write ``df`` as a Parquet table in the shared work folder and read it back.
+
+    This cuts the lineage: later jobs read the compressed columnar table, and
+    a lost executor recomputes from it rather than from the source.
+    """
+    path = new_output_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -36,18 +36,28 @@ def _timestamp(col: Column, dtype: T.DataType) -> Column:
     return col.cast(T.TimestampType()) if isinstance(dtype, T.TimestampNTZType) else col
 
 
-def _project(df: DataFrame, schema: T.StructType) -> DataFrame:
-    """Select ``schema``'s columns, casting present ones and nulling absent ones."""
+def _columns(df: DataFrame, schema: T.StructType, overrides: dict | None = None) -> list[Column]:
+    """``schema``'s columns: present ones cast, absent ones typed NULLs, and
+    ``overrides`` (name -> function of the cast column) applied in place."""
     present = {f.name: f.dataType for f in df.schema.fields}
+    overrides = overrides or {}
     cols = []
     for field in schema.fields:
         if field.name in present:
             src = _timestamp(F.col(field.name), present[field.name])
-            cols.append(src.cast(field.dataType).alias(field.name)
-                        if present[field.name] != field.dataType else src.alias(field.name))
+            if present[field.name] != field.dataType:
+                src = src.cast(field.dataType)
         else:
-            cols.append(F.lit(None).cast(field.dataType).alias(field.name))
-    return df.select(*cols)
+            src = F.lit(None).cast(field.dataType)
+        if field.name in overrides:
+            src = overrides[field.name](src)
+        cols.append(src.alias(field.name))
+    return cols
+
+
+def _project(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """Select ``schema``'s columns, casting present ones and nulling absent ones."""
+    return df.select(*_columns(df, schema))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, required: bool = True) -> DataFrame:
@@ -63,7 +73,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, required: bool =
 
 
 def conform_billing(raw: DataFrame) -> DataFrame:
-    """Conform raw billing rows to the declared schema.
+    """Conform raw billing rows to the declared schema, in one projection.
 
     Missing optional columns become typed NULLs, money becomes
     ``decimal(28,10)`` (rounded half away from zero; non-finite values are
@@ -71,12 +81,13 @@ def conform_billing(raw: DataFrame) -> DataFrame:
     records whether the export carried a tag column at all.
     """
     has_tags = "resource_tags" in raw.columns
-    df = _project(raw, schemas.BILLING_RAW)
-    cost = F.col("line_item_unblended_cost")
-    return (df
-            .withColumn("line_item_unblended_cost", cost.try_cast(schemas.MONEY))
-            .withColumn("usage_date", F.to_date("line_item_usage_start_date"))
-            .withColumn("has_tags", F.lit(has_tags)))
+    cols = _columns(raw, schemas.BILLING_RAW,
+                    {"line_item_unblended_cost": lambda c: c.try_cast(schemas.MONEY)})
+    # An ingested table is partitioned by usage_date; keeping that column lets
+    # date filters prune partitions.
+    usage_date = (F.col("usage_date").cast(T.DateType()) if "usage_date" in raw.columns
+                  else F.to_date("line_item_usage_start_date"))
+    return raw.select(*cols, usage_date.alias("usage_date"), F.lit(has_tags).alias("has_tags"))
 
 
 def read_billing_raw(spark: SparkSession, path: str) -> DataFrame:

@@ -108,3 +108,18 @@ def test_repartitioning_changes_nothing(spark, data_root):
         spark.conf.set("spark.sql.shuffle.partitions", "4")
     b = sorted(tuple(r) for r in jobs.cost_by_project(spark, d).collect())
     assert a == b
+
+
+def test_ingested_table_prunes_date_partitions(spark, data_root, scratch):
+    from spendlens.sources import ingest
+    from spendlens.sources.tables import conform_billing
+    from spendlens.operators import filters, spend
+    from spendlens.scope import Scope
+    table = f"{scratch}/billing"
+    ingest.ingest_billing(spark, str(data_root / "sf0.001" / "billing.parquet"), table, f"{scratch}/q")
+    b = conform_billing(spark.read.parquet(table))
+    u = filters.usage_rows(b, Scope.of("2025-12-01", "2025-12-31"))
+    text = plan(spend.total_cost(u))
+    assert "PartitionFilters: [isnotnull(usage_date" in text and "2025-12-01" in text.split("PartitionFilters")[1]
+    direct = jobs.total_cost(spark, str(data_root / "sf0.001")).collect()
+    assert spend.total_cost(u).collect() == direct
