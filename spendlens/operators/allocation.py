@@ -25,11 +25,19 @@ def cost_by_owner(u: DataFrame, limit: int = 500, with_resources: bool = True) -
     """Spend per owner tag over positive-cost rows, costliest ``limit`` owners.
 
     First aggregates by (owner, raw resource id) so distinct counting and the
-    resource list work on de-duplicated pairs spread over many tasks.
+    resource list work on de-duplicated pairs spread over many tasks. When
+    the export has no tag column at all, every row belongs to one owner,
+    ``Unknown``, and resources are counted by their resource key. The
+    ``resources`` list grows with an owner's resources; ``allocation_members``
+    and ``owner_members`` are the unbounded-safe forms of that membership.
     """
     cost = F.col(COST)
-    pairs = (u.where(cost > 0).select(tags.owner().alias("owner"), F.col("line_item_resource_id").alias("rid"),
-                                      cost, row_cents().alias("cents"))
+    owner, rid = tags.owner(), F.col("line_item_resource_id")
+    if "has_tags" in u.columns:
+        untagged_export = ~F.col("has_tags")
+        owner = F.when(untagged_export, F.lit("Unknown")).otherwise(owner)
+        rid = F.when(untagged_export, resource_key()).otherwise(rid)
+    pairs = (u.where(cost > 0).select(owner.alias("owner"), rid.alias("rid"), cost, row_cents().alias("cents"))
              .where(F.col("owner").isNotNull())
              .groupBy("owner", "rid").agg(F.sum(COST).alias("cost"), F.sum("cents").alias("cents")))
     aggs = [round_to(F.sum("cost"), 2).alias("total_cost"), F.sum("cents").cast("long").alias("total_cents"),

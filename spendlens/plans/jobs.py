@@ -139,6 +139,11 @@ def allocation_members(spark: SparkSession, tables_dir: str, start=START, end=EN
     return allocation.allocation_members(_usage(spark, tables_dir, start, end, account=account))
 
 
+def owner_members(spark: SparkSession, tables_dir: str, start=START, end=END, account=None) -> DataFrame:
+    """One row per owner and resource charged under that owner, with its owner-view type."""
+    return allocation.owner_members(_usage(spark, tables_dir, start, end, account=account))
+
+
 def member_csv_export(spark: SparkSession, tables_dir: str, start=START, end=END, output=None) -> DataFrame:
     """Write one CSV folder per owner of its charged resources; return the files read back."""
     members = allocation.owner_members(_usage(spark, tables_dir, start, end))
@@ -417,6 +422,12 @@ def inventory_summary(spark: SparkSession, tables_dir: str, service=SERVICE, sta
     return inventory.inventory_summary(resource_inventory_merge(spark, tables_dir, service, start, end, as_of))
 
 
+def inventory_type_counts(spark: SparkSession, tables_dir: str, service=SERVICE, start=START, end=END,
+                          as_of=AS_OF) -> DataFrame:
+    """Count and cost per resource type of the merged inventory."""
+    return inventory.inventory_type_counts(resource_inventory_merge(spark, tables_dir, service, start, end, as_of))
+
+
 def inventory_csv_export(spark: SparkSession, tables_dir: str, service=SERVICE, start=START, end=END, as_of=AS_OF,
                          output=None) -> DataFrame:
     """Write the service inventory as one CSV with a header; return it read back."""

@@ -57,7 +57,8 @@ def test_missing_tag_column_conforms(spark):
     assert b.schema["resource_tags"].dataType == schemas.STR_MAP
     assert {r.has_tags for r in b.collect()} == {False}
     u = filters.usage_rows(b, DEC)
-    assert allocation.cost_by_owner(u).count() == 0
+    owners = allocation.cost_by_owner(u).collect()
+    assert [(r.owner, r.resource_count) for r in owners] == [("Unknown", 2)]
     assert {r.project for r in allocation.infer_projects(u).collect()} == {"<UNMAPPED>"}
     assert spend.cost_by_account(u).collect()[0].account_name is None
 
@@ -181,3 +182,18 @@ def test_day_over_day_and_month_progress(spark):
     assert (r.last_day.day, r.prev_day.day, r.change_pct, r.month_progress) == (3, 1, 25.0, 48)
     one = trends.day_over_day(df.limit(1).where(F.col("usage_date") == dt.date(2025, 12, 1)), "2025-12-31").collect()[0]
     assert one.prev_day is None and one.change_pct is None and one.month_progress == 100
+
+
+def test_no_owner_tags_gives_no_owner_rows(spark):
+    u = filters.usage_rows(billing(spark, [{"resource_tags": {"user:Project": "x"}}]), DEC)
+    assert allocation.cost_by_owner(u).count() == 0
+
+
+def test_rank_and_share_whole_percent(spark):
+    from spendlens.operators import listing
+    df = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "owner string, total_cost double")
+    out = {r.owner: (r.rank, r.share_pct) for r in listing.rank_and_share(df, "total_cost", "owner",
+                                                                          whole_percent=True).collect()}
+    assert out == {"b": (1, 67.0), "a": (2, 33.0)}
+    top = listing.sort_rows(df, "cost", "total_cost", k=1).collect()
+    assert [r.owner for r in top] == ["b"]
