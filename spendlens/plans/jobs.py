@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import labels, tags
 from spendlens.functions import resources as res
-from spendlens.operators import access, allocation, carbon as carbon_ops, categories, checks, filters, inventory
+from spendlens.operators import (access, allocation, carbon as carbon_ops, categories, checks, filters, inventory,
+                                 listing)
 from spendlens.operators import recommendations as rec_ops
 from spendlens.operators import spend, trends
 from spendlens.plans import report as report_plan
@@ -119,6 +120,18 @@ def cost_by_owner(spark: SparkSession, tables_dir: str, start=START, end=END, ac
     return allocation.cost_by_owner(_usage(spark, tables_dir, start, end, account=account))
 
 
+def owner_rank_share(spark: SparkSession, tables_dir: str, start=START, end=END, account=None) -> DataFrame:
+    """Owners ranked by spend with their whole-percent share of the listed owners' total."""
+    owners = cost_by_owner(spark, tables_dir, start, end, account).drop("resources")
+    return listing.rank_and_share(owners, "total_cost", "owner", whole_percent=True)
+
+
+def project_rank_share(spark: SparkSession, tables_dir: str, start=START, end=END, account=None) -> DataFrame:
+    """Projects ranked by spend with their whole-percent share of the listed projects' total."""
+    projects = cost_by_project(spark, tables_dir, start, end, account)
+    return listing.rank_and_share(projects, "total_cost", "project", whole_percent=True)
+
+
 def dominant_project(spark: SparkSession, tables_dir: str, start=START, end=END, account=None) -> DataFrame:
     return allocation.dominant_project(_usage(spark, tables_dir, start, end, account=account))
 
@@ -242,6 +255,12 @@ def ou_drilldown(spark: SparkSession, tables_dir: str, start=START, end=END) ->
     return categories.ou_drilldown(_usage(spark, tables_dir, start, end))
 
 
+def ou_top_series(spark: SparkSession, tables_dir: str, start=START, end=END, k=8, min_point=0.01) -> DataFrame:
+    """Organization view: daily series of the ``k`` costliest units, hiding points of
+    ``min_point`` or less."""
+    return trends.top_series(ou_daily(spark, tables_dir, start, end), k, min_point, key="ou")
+
+
 def category_summary(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
     return categories.group_summary(_usage(spark, tables_dir, start, end), "category")
 
@@ -262,6 +281,13 @@ def category_drilldown(spark: SparkSession, tables_dir: str, start=START, end=EN
     return categories.category_drilldown(_usage(spark, tables_dir, start, end))
 
 
+def category_top_series(spark: SparkSession, tables_dir: str, start=START, end=END, k=8,
+                        min_point=0.01) -> DataFrame:
+    """Daily series of the ``k`` costliest product categories, hiding points of
+    ``min_point`` or less."""
+    return trends.top_series(category_daily(spark, tables_dir, start, end), k, min_point, key="category")
+
+
 # ---- row filters and labels ----------------------------------------------------
 
 def filter_period(spark: SparkSession, tables_dir: str, range_name="last_month", as_of="2025-12-15") -> DataFrame:
