@@ -197,3 +197,12 @@ def test_rank_and_share_whole_percent(spark):
     assert out == {"b": (1, 67.0), "a": (2, 33.0)}
     top = listing.sort_rows(df, "cost", "total_cost", k=1).collect()
     assert [r.owner for r in top] == ["b"]
+
+
+def test_display_region_fallbacks(spark):
+    from spendlens.functions.labels import display_region
+    df = spark.createDataFrame(
+        [("us-east-1", "x"), ("Bank", "arn:aws:ec2:eu-west-1:1:volume/vol-1"), ("global", "bucket-ap-south-1-logs"),
+         (None, "i-1"), ("  ", "arn:aws:s3:::bucket")], "region string, resource_key string")
+    assert [r[0] for r in df.select(display_region()).collect()] == [
+        "us-east-1", "eu-west-1", "ap-south-1", "global", "global"]
