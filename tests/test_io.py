@@ -88,8 +88,8 @@ def test_member_export_one_folder_per_owner(spark, scratch):
 
 
 def test_recommendation_export_folder(spark, scratch):
-    df = spark.createDataFrame([("a", None)], "x string, y string").select(F.col("x").alias("recommendation_id"),
+    df = spark.createDataFrame([(" a ", None)], "x string, y string").select(F.col("x").alias("recommendation_id"),
                                                                          F.coalesce("y", F.lit("")).alias("tags"))
     back = exports.export_recommendations(spark, df, scratch, "acme", "2025-12-31")
-    assert [tuple(r) for r in back.collect()] == [("a", "")]
+    assert [tuple(r) for r in back.collect()] == [(" a ", "")]
     assert Path(f"{scratch}/acme/202512").is_dir()
