@@ -16,7 +16,9 @@ def build_session(master: str | None = None, app_name: str = "spendlens",
     """Create or reuse a session configured for the billing jobs.
 
     Adaptive execution coalesces small shuffle partitions and splits skewed
-    join partitions at run time; the session time zone is pinned to UTC.
+    join partitions at run time; the session time zone is pinned to UTC. On a
+    cluster, set ``shuffle_partitions`` high (for example a few times the
+    total core count) and let adaptive execution coalesce them.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:

@@ -17,12 +17,33 @@ from spendlens.session import ensure_utc
 from spendlens.sources import schemas
 
 
+CATALOG_PREFIX = "catalog:"
+
+
 def table_path(tables_dir: str, name: str) -> str:
-    """Location of table ``name`` inside a folder of Parquet tables."""
+    """Location of table ``name``: ``<folder>/<name>.parquet``, or the catalog
+    table ``<database>.<name>`` when ``tables_dir`` is ``catalog:<database>``."""
+    if tables_dir.startswith(CATALOG_PREFIX):
+        return f"{CATALOG_PREFIX}{tables_dir[len(CATALOG_PREFIX):]}.{name}"
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def load(spark: SparkSession, path: str) -> DataFrame:
+    """Read a table location from ``table_path``.
+
+    Catalog tables keep their file listing and schema in the metastore, so a
+    job over a large partitioned table does not list files or infer a schema
+    on every call.
+    """
+    if path.startswith(CATALOG_PREFIX):
+        return spark.table(path[len(CATALOG_PREFIX):])
+    return spark.read.parquet(path)
+
+
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
+    if path.startswith(CATALOG_PREFIX):
+        name = path[len(CATALOG_PREFIX):]
+        return spark.table(name) if spark.catalog.tableExists(name) else None
     try:
         return spark.read.parquet(path)
     except AnalysisException as err:
@@ -91,9 +112,9 @@ def conform_billing(raw: DataFrame) -> DataFrame:
 
 
 def read_billing_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Scan billing line items from a Parquet file or folder, unconformed."""
+    """Scan billing line items from a Parquet location or catalog table, unconformed."""
     ensure_utc(spark)
-    return spark.read.parquet(path)
+    return load(spark, path)
 
 
 def read_billing(spark: SparkSession, tables_dir: str) -> DataFrame:

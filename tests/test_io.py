@@ -93,3 +93,21 @@ def test_recommendation_export_folder(spark, scratch):
     back = exports.export_recommendations(spark, df, scratch, "acme", "2025-12-31")
     assert [tuple(r) for r in back.collect()] == [(" a ", "")]
     assert Path(f"{scratch}/acme/202512").is_dir()
+
+
+def test_catalog_tables_read_like_folders(spark, data_root, scratch):
+    from spendlens.plans import jobs
+    d = str(data_root / "sf0.001")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS spendlens_test LOCATION '{scratch}/db'")
+    for name in ("billing", "carbon"):
+        spark.read.parquet(f"{d}/{name}.parquet").createOrReplaceTempView(f"_src_{name}")
+        spark.sql(f"DROP TABLE IF EXISTS spendlens_test.{name}")
+        spark.sql(f"CREATE TABLE spendlens_test.{name} USING parquet LOCATION '{scratch}/{name}' "
+                  f"AS SELECT * FROM _src_{name}")
+    try:
+        assert jobs.total_cost(spark, "catalog:spendlens_test").collect() == jobs.total_cost(spark, d).collect()
+        assert sorted(jobs.carbon_by_region(spark, "catalog:spendlens_test").collect()) == \
+            sorted(jobs.carbon_by_region(spark, d).collect())
+        assert jobs.carbon_by_region(spark, "catalog:spendlens_missing").count() == 0
+    finally:
+        spark.sql("DROP DATABASE IF EXISTS spendlens_test CASCADE")
