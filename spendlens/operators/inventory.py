@@ -62,26 +62,33 @@ def _nulls_last(c: Column) -> Column:
     return c.isNull()
 
 
-def best_creation(cmap: DataFrame, trim: bool = True) -> DataFrame:
-    """Per lowered key: the earliest creation (NULL last; ties by smallest creator ARN)."""
+MATCH_COLUMNS = {"either": ["resource_short", "resource_arn"], "short": ["resource_short"]}
+
+
+def best_creation(cmap: DataFrame, trim: bool = True, match: str = "either") -> DataFrame:
+    """Per lowered key: the earliest creation (NULL last; ties by smallest creator ARN).
+
+    ``match="either"`` keys map rows by short id and by full ARN; ``"short"``
+    by the short id only.
+    """
     pick = F.min(F.struct(
         _nulls_last(F.col("first_create")).alias("n1"), F.col("first_create").alias("t"),
         _nulls_last(F.col("sample_creator_arn")).alias("n2"), F.col("sample_creator_arn").alias("arn"),
         F.col("sample_creator_username").alias("user"), F.col("sample_creator_ip").alias("ip")))
-    best = _keyed(cmap, ["resource_short", "resource_arn"], trim).groupBy("_key").agg(pick.alias("_b"))
+    best = _keyed(cmap, MATCH_COLUMNS[match], trim).groupBy("_key").agg(pick.alias("_b"))
     return best.select("_key", F.col("_b.t").alias("created_at"),
                        actor_name("_b.user", "_b.arn").alias("created_by"),
                        F.col("_b.arn").alias("creator_arn"), F.col("_b.ip").alias("created_ip"))
 
 
-def best_deletion(dmap: DataFrame) -> DataFrame:
+def best_deletion(dmap: DataFrame, match: str = "either") -> DataFrame:
     """Per lowered key: the latest deletion (NULL last; ties by smallest deleter ARN)."""
     pick = F.min(F.struct(
         _nulls_last(F.col("last_delete")).alias("n1"), (-F.unix_micros("last_delete")).alias("t_desc"),
         F.col("last_delete").alias("t"),
         _nulls_last(F.col("sample_deleter_arn")).alias("n2"), F.col("sample_deleter_arn").alias("arn"),
         F.col("sample_deleter_username").alias("user"), F.col("sample_deleter_ip").alias("ip")))
-    best = _keyed(dmap, ["resource_short", "resource_arn"]).groupBy("_key").agg(pick.alias("_b"))
+    best = _keyed(dmap, MATCH_COLUMNS[match]).groupBy("_key").agg(pick.alias("_b"))
     return best.select("_key", F.col("_b.t").alias("deleted_at"),
                        actor_name("_b.user", "_b.arn").alias("deleted_by"), F.col("_b.ip").alias("deleted_ip"))
 
@@ -93,15 +100,15 @@ def _with_key(res: DataFrame, id_col: str = "resource_id") -> DataFrame:
 KEY_COLUMNS = ["account_id", "resource_id", "product_code", "location"]
 
 
-def attach_creation(res: DataFrame, cmap: DataFrame) -> DataFrame:
+def attach_creation(res: DataFrame, cmap: DataFrame, match: str = "either") -> DataFrame:
     """Add creation time, creator and address to each resource row (one row out per row in)."""
-    out = _with_key(res).join(best_creation(cmap), "_key", "left")
+    out = _with_key(res).join(best_creation(cmap, match=match), "_key", "left")
     return out.select(*KEY_COLUMNS, "created_at", "created_by", "created_ip")
 
 
-def attach_deletion(res: DataFrame, dmap: DataFrame) -> DataFrame:
+def attach_deletion(res: DataFrame, dmap: DataFrame, match: str = "either") -> DataFrame:
     """Add deletion time, deleter and address to each resource row (one row out per row in)."""
-    out = _with_key(res).join(best_deletion(dmap), "_key", "left")
+    out = _with_key(res).join(best_deletion(dmap, match=match), "_key", "left")
     return out.select(*KEY_COLUMNS, "deleted_at", "deleted_by", "deleted_ip")
 
 

@@ -73,6 +73,17 @@ def dense_series(daily: DataFrame, period: str, key: str, value: str) -> DataFra
     return filled.select(period, key, F.coalesce(F.try_element_at("_m", F.col(period)), zero).alias(value))
 
 
+def wide_series(cells: DataFrame, period: str, key: str, value: str, keys: list[str]) -> DataFrame:
+    """One row per period and one column per listed key (0 where missing).
+
+    The key list is passed in (for example the top-k keys), so the pivot needs
+    no extra pass to discover its columns.
+    """
+    zero = F.lit(0).cast(cells.schema[value].dataType)
+    wide = cells.groupBy(period).pivot(key, keys).agg(F.first(value))
+    return wide.select(period, *[F.coalesce(F.col(f"`{k}`"), zero).alias(k) for k in keys])
+
+
 def dense_daily_service_series(daily: DataFrame) -> DataFrame:
     return dense_series(daily, DAY, "service", "cost").select(DAY, "service", "cost")
 

@@ -145,3 +145,23 @@ def test_visible_accounts(spark):
                  for r in access.visible_accounts(accounts, grants, users).collect())
     assert out == [("a", "1", "1", "standalone", True), ("a", "2", "two", "master", True),
                    ("u", "2", "two", "master", False)]
+
+
+def test_short_match_ignores_arns(spark):
+    res = billing(spark, [{"line_item_resource_id": "arn:aws:ec2:us-east-2:1:instance/i-5",
+                           "line_item_usage_start_date": day(5)}])
+    cmap = _cmap(spark, [{"resource_short": "i-5", "resource_arn": "arn:aws:ec2:us-east-2:1:instance/i-5",
+                          "first_create": T0}])
+    rc = inventory.resource_costs(res, "AmazonEC2", "2025-12-01", "2025-12-31")
+    assert inventory.attach_creation(rc, cmap).collect()[0].created_at == T0
+    assert inventory.attach_creation(rc, cmap, match="short").collect()[0].created_at is None
+
+
+def test_wide_series(spark):
+    from spendlens.operators import trends
+    cells = spark.createDataFrame([(dt.date(2025, 12, 1), "EC2", Decimal("1.0000")),
+                                   (dt.date(2025, 12, 2), "S3", Decimal("2.0000"))],
+                                  "usage_date date, service string, cost decimal(38,4)")
+    out = sorted(tuple(r) for r in trends.wide_series(cells, "usage_date", "service", "cost", ["EC2", "S3"]).collect())
+    assert out == [(dt.date(2025, 12, 1), Decimal("1.0000"), Decimal("0.0000")),
+                   (dt.date(2025, 12, 2), Decimal("0.0000"), Decimal("2.0000"))]
