@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import tags
-from spendlens.functions.money import COST, SUM_TYPE, cost_or_zero, round_to, row_cents
+from spendlens.functions.money import COST, SUM_TYPE, round_to, row_cents
 from spendlens.functions.resources import owner_type, project_type, resource_key
 from spendlens.functions.text import nonblank
 from spendlens.operators import skew

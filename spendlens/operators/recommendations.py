@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from spendlens.functions import recs as R
 from spendlens.functions.resources import display_name
 from spendlens.functions.text import nonblank
-from spendlens.sources.schemas import RECOMMENDATION_COLUMNS
 
 
 def latest_snapshot(recs: DataFrame, account: str | None = None) -> DataFrame:
@@ -202,7 +201,3 @@ def export_rows(recs: DataFrame) -> DataFrame:
         value = display_name("resource_arn") if src is None else F.col(src)
         cols.append(F.coalesce(value, F.lit("")).alias(name))
     return rows.select(*cols)
-
-
-def all_columns() -> list[str]:
-    return list(RECOMMENDATION_COLUMNS)

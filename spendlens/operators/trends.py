@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendlens.functions import labels
-from spendlens.functions.money import COST, SUM_TYPE, cost_or_zero, round_double, round_to, row_cents, sum_cost
+from spendlens.functions.money import SUM_TYPE, cost_or_zero, round_double, round_to, row_cents, sum_cost
 from spendlens.functions.text import after_last, nonblank
 from spendlens.scope import to_date
 
