@@ -65,14 +65,6 @@ def work_dir(spark: SparkSession) -> str:
     return path
 
 
-def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """Make ``DataFrame.checkpoint()`` write into the shared work folder."""
-    path = work_dir(spark)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def new_output_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder under the work folder for one run's output."""
     return f"{work_dir(spark)}/spendlens/{name}/{uuid.uuid4().hex}"
@@ -87,3 +79,14 @@ def materialize(spark: SparkSession, df, name: str):
     path = new_output_dir(spark, name)
     df.write.parquet(path)
     return spark.read.parquet(path)
+
+
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created (for example a batch's staging table).
+
+    Only for paths made by ``new_output_dir`` in the same run; never for a path
+    that came from a caller, a setting or the data.
+    """
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    fs.delete(jvm_path, True)

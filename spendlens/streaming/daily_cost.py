@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from spendlens.functions.money import SUM_TYPE, cost_or_zero
 from spendlens.operators.filters import filter_usage
-from spendlens.session import ensure_checkpoint_dir, ensure_utc
+from spendlens.session import ensure_utc, new_output_dir, remove_own_folder
 from spendlens.sources import schemas
 from spendlens.sources.tables import conform_billing
 
@@ -45,21 +45,27 @@ def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
 def upsert_daily(spark: SparkSession, updates: DataFrame, table_path: str) -> None:
     """Replace the rows of ``updates``' keys in the date-partitioned table.
 
-    Only the dates present in the batch are read and rewritten; the merged
-    rows are checkpointed before the overwrite so the write never reads the
-    files it replaces.
+    Only the dates present in the batch are read and rewritten. The merged
+    rows are first written to a staging table of this batch, so the final
+    write never reads the files it replaces; the batch removes its own staging
+    table once the overwrite has committed.
     """
     updates = updates.select(*KEYS, "cost", "rows")
     existing = _read_table(spark, table_path)
+    staging = None
     if existing is None:
         merged = updates
     else:
         dates = updates.select("usage_date").distinct()
         old = existing.select(*KEYS, "cost", "rows").join(F.broadcast(dates), "usage_date", "left_semi")
         cond = [old[k].eqNullSafe(updates[k]) for k in KEYS]
-        merged = old.join(updates, cond, "left_anti").unionByName(updates).checkpoint(eager=True)
+        staging = new_output_dir(spark, "daily_cost_staging")
+        old.join(updates, cond, "left_anti").unionByName(updates).write.parquet(staging)
+        merged = spark.read.parquet(staging)
     (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("usage_date").parquet(table_path))
+    if staging is not None:
+        remove_own_folder(spark, staging)
 
 
 def start_daily_cost_stream(spark: SparkSession, source_dir: str, table_path: str, checkpoint_path: str,
@@ -67,7 +73,6 @@ def start_daily_cost_stream(spark: SparkSession, source_dir: str, table_path: st
                             available_now: bool = True) -> StreamingQuery:
     """Start the stream over billing files in ``source_dir`` matching ``file_pattern``."""
     ensure_utc(spark)
-    ensure_checkpoint_dir(spark)
     reader = spark.readStream.schema(schemas.BILLING_RAW).option("pathGlobFilter", file_pattern)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
