@@ -192,6 +192,32 @@ def lifecycle_with_fallback(ids: DataFrame, cmap: DataFrame, audit: DataFrame, a
     return hits.unionByName(fallback)
 
 
+def deletion_with_fallback(ids: DataFrame, dmap: DataFrame, audit: DataFrame, as_of) -> DataFrame:
+    """Deletion facts per id from the deletion map, falling back to the audit log
+    for the ids the map misses (map rows filed within the same period)."""
+    best = best_deletion_untrimmed(_partition_date(dmap, as_of))
+    keyed = ids.withColumn("_key", F.lower("resource_id"))
+    hits = keyed.join(best, "_key", "inner").select(
+        "resource_id", "deleted_at", "deleter_arn", F.col("deleted_ip").alias("deleter_ip"), F.lit("map").alias("source"))
+    misses = keyed.join(best, "_key", "left_anti").drop("_key")
+    fallback = audit_last_delete(misses, audit, as_of).select(
+        "resource_id", F.col("last_delete").alias("deleted_at"), "deleter_arn", "deleter_ip",
+        F.lit("audit").alias("source"))
+    return hits.unionByName(fallback)
+
+
+def best_deletion_untrimmed(dmap: DataFrame) -> DataFrame:
+    """Per lowered (untrimmed) key: the latest deletion with its deleter ARN and address."""
+    pick = F.min(F.struct(
+        F.col("last_delete").isNull().alias("n1"), (-F.unix_micros("last_delete")).alias("t_desc"),
+        F.col("last_delete").alias("t"), F.col("sample_deleter_arn").isNull().alias("n2"),
+        F.col("sample_deleter_arn").alias("arn"), F.col("sample_deleter_username").alias("user"),
+        F.col("sample_deleter_ip").alias("ip")))
+    best = _keyed(dmap, MATCH_COLUMNS["either"], trim=False).groupBy("_key").agg(pick.alias("_b"))
+    return best.select("_key", F.col("_b.t").alias("deleted_at"), F.col("_b.arn").alias("deleter_arn"),
+                       F.col("_b.ip").alias("deleted_ip"))
+
+
 def who_created(ids: DataFrame, cmap: DataFrame) -> DataFrame:
     """Creation-map rows whose short id equals a requested id exactly."""
     matched = cmap.join(ids.withColumnRenamed("resource_id", "resource_short"), "resource_short", "left_semi")

@@ -414,6 +414,13 @@ def lifecycle_with_fallback(spark: SparkSession, tables_dir: str, start=START, e
                                              read_lifecycle(spark, tables_dir, "audit_events"), as_of)
 
 
+def deletion_with_fallback(spark: SparkSession, tables_dir: str, start=START, end=END, as_of=AS_OF) -> DataFrame:
+    """Deletion facts per billed id: the deletion map first, the audit log for misses."""
+    return inventory.deletion_with_fallback(_billed_ids(spark, tables_dir, start, end),
+                                            read_lifecycle(spark, tables_dir, "deletion_map"),
+                                            read_lifecycle(spark, tables_dir, "audit_events"), as_of)
+
+
 def who_created(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
     return inventory.who_created(_billed_ids(spark, tables_dir, start, end),
                                  read_lifecycle(spark, tables_dir, "creation_map"))
