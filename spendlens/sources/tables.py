@@ -8,7 +8,6 @@ frames; optional billing columns that do not exist become typed NULLs.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -28,6 +27,38 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+# Inferred Parquet schemas by (application, location, modification time).
+_FILE_SCHEMAS: dict[tuple[str, str, int], T.StructType] = {}
+
+
+def _modified(spark: SparkSession, path: str) -> int | None:
+    """Modification time of a file or folder location; None when it does not exist."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(jvm_path):
+        return None
+    return fs.getFileStatus(jvm_path).getModificationTime()
+
+
+def _read_files(spark: SparkSession, path: str) -> DataFrame | None:
+    """Read a Parquet location, or None when it does not exist.
+
+    The schema Spark infers from the file footers is kept for the location
+    and its modification time, so repeated jobs over the same files skip
+    schema inference; a rewritten location is inferred again.
+    """
+    stamp = _modified(spark, path)
+    if stamp is None:
+        return None
+    key = (spark.sparkContext.applicationId, path, stamp)
+    known = _FILE_SCHEMAS.get(key)
+    if known is not None:
+        return spark.read.schema(known).parquet(path)
+    df = spark.read.parquet(path)
+    _FILE_SCHEMAS[key] = df.schema
+    return df
+
+
 def load(spark: SparkSession, path: str) -> DataFrame:
     """Read a table location from ``table_path``.
 
@@ -37,19 +68,17 @@ def load(spark: SparkSession, path: str) -> DataFrame:
     """
     if path.startswith(CATALOG_PREFIX):
         return spark.table(path[len(CATALOG_PREFIX):])
-    return spark.read.parquet(path)
+    df = _read_files(spark, path)
+    if df is None:
+        raise FileNotFoundError(path)
+    return df
 
 
 def _read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
     if path.startswith(CATALOG_PREFIX):
         name = path[len(CATALOG_PREFIX):]
         return spark.table(name) if spark.catalog.tableExists(name) else None
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
+    return _read_files(spark, path)
 
 
 def _timestamp(col: Column, dtype: T.DataType) -> Column:
@@ -57,10 +86,11 @@ def _timestamp(col: Column, dtype: T.DataType) -> Column:
     return col.cast(T.TimestampType()) if isinstance(dtype, T.TimestampNTZType) else col
 
 
-def _columns(df: DataFrame, schema: T.StructType, overrides: dict | None = None) -> list[Column]:
-    """``schema``'s columns: present ones cast, absent ones typed NULLs, and
-    ``overrides`` (name -> function of the cast column) applied in place."""
-    present = {f.name: f.dataType for f in df.schema.fields}
+def _columns(source: T.StructType, schema: T.StructType, overrides: dict | None = None) -> list[Column]:
+    """``schema``'s columns over a frame of ``source`` schema: present ones cast,
+    absent ones typed NULLs, and ``overrides`` (name -> function of the cast
+    column) applied in place."""
+    present = {f.name: f.dataType for f in source.fields}
     overrides = overrides or {}
     cols = []
     for field in schema.fields:
@@ -78,7 +108,7 @@ def _columns(df: DataFrame, schema: T.StructType, overrides: dict | None = None)
 
 def _project(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns, casting present ones and nulling absent ones."""
-    return df.select(*_columns(df, schema))
+    return df.select(*_columns(df.schema, schema))
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, required: bool = True) -> DataFrame:
@@ -101,12 +131,14 @@ def conform_billing(raw: DataFrame) -> DataFrame:
     NULL), ``usage_date`` is the UTC day of the usage start, and ``has_tags``
     records whether the export carried a tag column at all.
     """
-    has_tags = "resource_tags" in raw.columns
-    cols = _columns(raw, schemas.BILLING_RAW,
+    source = raw.schema
+    names = set(source.names)
+    has_tags = "resource_tags" in names
+    cols = _columns(source, schemas.BILLING_RAW,
                     {"line_item_unblended_cost": lambda c: c.try_cast(schemas.MONEY)})
     # An ingested table is partitioned by usage_date; keeping that column lets
     # date filters prune partitions.
-    usage_date = (F.col("usage_date").cast(T.DateType()) if "usage_date" in raw.columns
+    usage_date = (F.col("usage_date").cast(T.DateType()) if "usage_date" in names
                   else F.to_date("line_item_usage_start_date"))
     return raw.select(*cols, usage_date.alias("usage_date"), F.lit(has_tags).alias("has_tags"))
 
