@@ -62,7 +62,9 @@ def upsert_daily(spark: SparkSession, updates: DataFrame, table_path: str) -> No
         staging = new_output_dir(spark, "daily_cost_staging")
         old.join(updates, cond, "left_anti").unionByName(updates).write.parquet(staging)
         merged = spark.read.parquet(staging)
-    (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    # Totals are small (days x accounts x products): one writer per date keeps
+    # each date partition to one file.
+    (merged.repartition("usage_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("usage_date").parquet(table_path))
     if staging is not None:
         remove_own_folder(spark, staging)
