@@ -91,3 +91,14 @@ def inventory_type(rid: str | Column, product_code: str | Column) -> Column:
 def display_name(rid: str | Column) -> Column:
     """Text after the last '/' or ':' of the id."""
     return F.regexp_extract(col(rid), r"([^/:]*)$", 1)
+
+
+def resource_label(rid: str | Column) -> Column:
+    """Readable name of a resource: for an ARN its sixth ':'-field, with
+    ``type/name`` shown as ``Type: name``; other ids unchanged."""
+    rid = col(rid)
+    field = F.split_part(rid, F.lit(":"), F.lit(6))
+    kind = F.substring_index(field, "/", 1)
+    name = F.substr(field, F.instr(field, "/") + 1)
+    typed = F.concat(F.upper(F.substr(kind, F.lit(1), F.lit(1))), F.substr(kind, F.lit(2)), F.lit(": "), name)
+    return F.when(rid.startswith("arn:aws:"), F.when(F.instr(field, "/") > 0, typed).otherwise(field)).otherwise(rid)

@@ -165,3 +165,11 @@ def test_wide_series(spark):
     out = sorted(tuple(r) for r in trends.wide_series(cells, "usage_date", "service", "cost", ["EC2", "S3"]).collect())
     assert out == [(dt.date(2025, 12, 1), Decimal("1.0000"), Decimal("0.0000")),
                    (dt.date(2025, 12, 2), Decimal("0.0000"), Decimal("2.0000"))]
+
+
+def test_resource_labels(spark):
+    ids = ["arn:aws:ec2:us-east-2:1:instance/i-1", "arn:aws:rds:us-east-2:1:db:db-6",
+           "arn:aws:elasticloadbalancing:us-west-2:1:loadbalancer/app/web/06", "i-9", "arn:aws:s3:::bucket"]
+    df = spark.createDataFrame([(i,) for i in ids], "rid string")
+    out = [r[0] for r in df.select(resources.resource_label("rid")).collect()]
+    assert out == ["Instance: i-1", "db", "Loadbalancer: app/web/06", "i-9", "bucket"]
