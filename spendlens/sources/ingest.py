@@ -48,14 +48,18 @@ def ingest_billing(spark: SparkSession, source: str, table_path: str, quarantine
     ``usage_date`` and invalid rows with a reason to ``quarantine_path``;
     return the written table.
 
-    Rows are sorted by date within each task before writing, so each task
-    keeps one open file at a time without an extra shuffle.
+    Rows are rebalanced by ``usage_date`` before writing: one shuffle groups
+    each day's rows, and adaptive execution splits a day that is too large
+    (a hot day is spread over several tasks) and merges small ones, so each
+    date partition gets a few well-sized files instead of one small file per
+    input task.
     """
     ensure_utc(spark)
     checked = validate(spark.read.parquet(source))
     good = checked.where(F.col("_reason").isNull()).select(*OUTPUT_COLUMNS)
     bad = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
-    (good.sortWithinPartitions("usage_date").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    (good.hint("rebalance", "usage_date").sortWithinPartitions("usage_date")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("usage_date").parquet(table_path))
     bad.write.mode("overwrite").parquet(quarantine_path)
     return read_ingested(spark, table_path)
