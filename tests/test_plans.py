@@ -123,3 +123,17 @@ def test_ingested_table_prunes_date_partitions(spark, data_root, scratch):
     assert "PartitionFilters: [isnotnull(usage_date" in text and "2025-12-01" in text.split("PartitionFilters")[1]
     direct = jobs.total_cost(spark, str(data_root / "sf0.001")).collect()
     assert spend.total_cost(u).collect() == direct
+
+
+def test_report_sections_read_the_materialized_base(spark, data_root):
+    from spendlens.plans import report
+    from spendlens.scope import Scope
+    from spendlens.sources.tables import read_billing, read_carbon, read_recommendations
+    d = str(data_root / "sf0.001")
+    sections = report.analysis_report(spark, read_billing(spark, d), read_recommendations(spark, d),
+                                      read_carbon(spark, d), Scope.of("2025-12-01", "2025-12-31"))
+    assert len(sections) == 17
+    for name, df in sections.items():
+        text = plan(df)
+        assert "billing.parquet" not in text, name
+    assert "report_base" in plan(sections["total_cost"])
