@@ -1,4 +1,4 @@
-"""Small hand-built input rows for unit tests."""
+"""Small hand-built input rows for unit tests; ids and account numbers are made up."""
 
 from __future__ import annotations
 

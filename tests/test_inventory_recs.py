@@ -1,4 +1,8 @@
-"""Hand-computed cases for the inventory, recommendation, carbon and access operators."""
+"""Hand-computed cases for the inventory, recommendation, carbon and access operators.
+
+Account numbers, ARNs, user names, addresses and tag texts here are made up
+for the tests.
+"""
 
 import datetime as dt
 from decimal import Decimal

@@ -1,4 +1,7 @@
-"""Writers that must survive reruns and restarts, and files that must read back."""
+"""Writers that must survive reruns and restarts, and files that must read back.
+
+Owner names, ids and the quoted and multi-line values are made up for the tests.
+"""
 
 import datetime as dt
 import shutil
