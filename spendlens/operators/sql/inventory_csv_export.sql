@@ -47,8 +47,8 @@ SELECT COALESCE(account_id, '') AS account_id, COALESCE(resource_id, '') AS reso
             WHEN resource_id LIKE 'eni-%' THEN 'Network Interface' ELSE product_code END, '') AS type,
        COALESCE(region, '') AS region, COALESCE(owner, '') AS owner, COALESCE(project, '') AS project, COALESCE(status, '') AS status,
        COALESCE(strftime(last_seen, '%Y-%m-%d'), '') AS last_seen, COALESCE(strftime(first_seen, '%Y-%m-%d'), '') AS first_seen,
-       COALESCE(strftime(created_at, '%Y-%m-%dT%H:%M:%S.%gZ'), '') AS created_at, '' AS created_by,
-       COALESCE(strftime(deleted_at, '%Y-%m-%dT%H:%M:%S.%gZ'), '') AS deleted_at, '' AS deleted_by,
+       COALESCE(strftime(timezone('UTC', created_at), '%Y-%m-%dT%H:%M:%S.%gZ'), '') AS created_at, '' AS created_by,
+       COALESCE(strftime(timezone('UTC', deleted_at), '%Y-%m-%dT%H:%M:%S.%gZ'), '') AS deleted_at, '' AS deleted_by,
        CASE WHEN strpos(CAST(cost AS VARCHAR), '.') > 0 THEN rtrim(rtrim(CAST(cost AS VARCHAR), '0'), '.')
             ELSE CAST(cost AS VARCHAR) END AS cost,
        COALESCE(usage_types, '') AS usage_types
