@@ -114,3 +114,11 @@ def test_catalog_tables_read_like_folders(spark, data_root, scratch):
         assert jobs.carbon_by_region(spark, "catalog:spendlens_missing").count() == 0
     finally:
         spark.sql("DROP DATABASE IF EXISTS spendlens_test CASCADE")
+
+
+def test_command_line_writes_a_job(spark, data_root, scratch, capsys):
+    from spendlens.__main__ import job_names, main
+    assert "cost_by_service" in job_names() and "_usage" not in job_names()
+    out = f"{scratch}/regions"
+    assert main(["top_regions", str(data_root / "sf0.001"), "--set", "k=3", "--output", out]) == 0
+    assert spark.read.parquet(out).count() == 3
