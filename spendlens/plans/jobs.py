@@ -363,8 +363,8 @@ def daily_cost_stream(spark: SparkSession, tables_dir: str, output=None) -> Data
     """Run the streaming daily-cost job over the billing files until caught up;
     return the maintained table."""
     out = output or new_output_dir(spark, "daily_cost_stream")
-    query = stream.start_daily_cost_stream(spark, tables_dir, f"{out}/table", f"{out}/checkpoint",
-                                           file_pattern="billing.parquet")
+    source, pattern = stream.stream_source(spark, table_path(tables_dir, "billing"))
+    query = stream.start_daily_cost_stream(spark, source, f"{out}/table", f"{out}/checkpoint", file_pattern=pattern)
     query.awaitTermination()
     return stream.read_daily_costs(spark, f"{out}/table")
 

@@ -85,6 +85,22 @@ def start_daily_cost_stream(spark: SparkSession, source_dir: str, table_path: st
     return writer.start()
 
 
+DAILY_SCHEMA = "usage_date date, account_id string, product_code string, cost decimal(38,10), rows bigint"
+
+
 def read_daily_costs(spark: SparkSession, table_path: str) -> DataFrame:
-    """The maintained table in its published column order."""
-    return spark.read.parquet(table_path).select(*KEYS, "cost", "rows")
+    """The maintained table in its published column order (empty before any batch)."""
+    existing = _read_table(spark, table_path)
+    if existing is None:
+        return spark.createDataFrame([], DAILY_SCHEMA)
+    return existing.select(*KEYS, "cost", "rows")
+
+
+def stream_source(spark: SparkSession, location: str) -> tuple[str, str]:
+    """Folder and file pattern to stream a billing location from: a folder of
+    Parquet files streams all of them; a single file streams just that file."""
+    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(location)
+    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.getFileStatus(jvm_path).isDirectory():
+        return location, "*.parquet"
+    return jvm_path.getParent().toString(), jvm_path.getName()

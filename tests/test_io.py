@@ -122,3 +122,13 @@ def test_command_line_writes_a_job(spark, data_root, scratch, capsys):
     out = f"{scratch}/regions"
     assert main(["top_regions", str(data_root / "sf0.001"), "--set", "k=3", "--output", out]) == 0
     assert spark.read.parquet(out).count() == 3
+
+
+def test_stream_job_reads_a_folder_of_files(spark, data_root, scratch):
+    from spendlens.plans import jobs
+    tables = Path(scratch) / "tables"
+    spark.read.parquet(str(data_root / "sf0.001" / "billing.parquet")).repartition(3).write.parquet(
+        str(tables / "billing.parquet"))
+    from_folder = sorted((tuple(r) for r in jobs.daily_cost_stream(spark, str(tables)).collect()), key=repr)
+    from_file = sorted((tuple(r) for r in jobs.daily_cost_stream(spark, str(data_root / "sf0.001")).collect()), key=repr)
+    assert from_folder == from_file and len(from_file) > 0
