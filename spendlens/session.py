@@ -12,7 +12,7 @@ UTC = "UTC"
 
 
 def build_session(master: str | None = None, app_name: str = "spendlens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """Create or reuse a session configured for the billing jobs.
 
     Adaptive execution coalesces small shuffle partitions and splits skewed
@@ -31,6 +31,9 @@ def build_session(master: str | None = None, app_name: str = "spendlens",
                .config("spark.sql.adaptive.skewJoin.enabled", "true"))
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        # In local mode the driver JVM runs every task, so this is the memory knob.
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     ensure_utc(spark)
     return spark
