@@ -85,7 +85,7 @@ def dominant_project(u: DataFrame) -> DataFrame:
     return _dominant(_key_tag_totals(_costed_rows(u)))
 
 
-def _attributed_groups(u: DataFrame) -> DataFrame:
+def attributed_groups(u: DataFrame) -> DataFrame:
     """(resource_key, project, source) groups with cost, cents and rows, no row join."""
     totals = _key_tag_totals(_costed_rows(u))
     dom = _dominant(totals).select("resource_key", F.col("project").alias("_dom"))
@@ -123,7 +123,7 @@ def infer_projects(u: DataFrame, hot_rows: int = skew.DEFAULT_HOT_ROWS, salts: i
 def cost_by_project(u: DataFrame, limit: int = 500) -> DataFrame:
     """Spend per inferred project: total, cents, distinct resources and rows;
     ``<UNMAPPED>`` is shown as Others. The ``limit`` projects with most cents."""
-    groups = _attributed_groups(u)
+    groups = attributed_groups(u)
     out = (groups.groupBy("project")
            .agg(F.sum("cost").cast(SUM_TYPE).alias("total_cost"), F.sum("cents").cast("long").alias("total_cents"),
                 F.countDistinct("resource_key").alias("resource_count"), F.sum("rows").cast("long").alias("row_count")))
@@ -134,7 +134,7 @@ def cost_by_project(u: DataFrame, limit: int = 500) -> DataFrame:
 
 def allocation_members(u: DataFrame) -> DataFrame:
     """One row per project and resource after inference, with a coarse type."""
-    groups = _attributed_groups(u).select("project", "resource_key").distinct()
+    groups = attributed_groups(u).select("project", "resource_key").distinct()
     return groups.select("project", "resource_key", project_type("resource_key").alias("resource_type"))
 
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import labels, tags
 from spendlens.functions.money import SUM_TYPE, sum_cost
-from spendlens.operators.allocation import _attributed_groups
+from spendlens.operators.allocation import attributed_groups
 
 
 def breakdown_reconciliation(u: DataFrame, fail: bool = True) -> DataFrame:
@@ -32,7 +32,7 @@ def breakdown_reconciliation(u: DataFrame, fail: bool = True) -> DataFrame:
     parts = [summed("service", ["service_raw", "code", "location"]),
              summed("region", [labels.location_label("location").alias("region")]),
              summed("account", ["account"]), summed("ou", ["ou"])]
-    projects = _attributed_groups(u).groupBy("project").agg(F.sum("cost").alias("cost"))
+    projects = attributed_groups(u).groupBy("project").agg(F.sum("cost").alias("cost"))
     parts.append(projects.agg(F.lit("project").alias("breakdown"), F.count(F.lit(1)).alias("groups"),
                               F.coalesce(F.sum("cost"), F.lit(0)).cast(SUM_TYPE).alias("breakdown_total")))
     out = parts[0]

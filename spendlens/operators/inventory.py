@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import labels, tags
 from spendlens.functions.money import SUM_TYPE, round_to, sum_cost
-from spendlens.functions.resources import canonical_id
+from spendlens.functions.resources import canonical_id, inventory_type
 from spendlens.functions.text import actor_name, contains_any, nonblank
 from spendlens.operators.filters import filter_dates
 from spendlens.scope import to_date
@@ -295,7 +295,6 @@ def search_inventory(merged: DataFrame, term: str = "", status: str | None = Non
 def inventory_summary(merged: DataFrame, service_cost: DataFrame | None = None) -> DataFrame:
     """One row: resources, active count and whole percentage, likely-terminated and
     terminated counts, regions, types, total cost and cost per resource."""
-    from spendlens.functions.resources import inventory_type
     out = merged.agg(
         F.count(F.lit(1)).alias("resources"),
         F.count(F.when(F.col("status") == "Active", 1)).alias("active"),
@@ -315,6 +314,5 @@ def inventory_summary(merged: DataFrame, service_cost: DataFrame | None = None)
 
 def inventory_type_counts(merged: DataFrame) -> DataFrame:
     """Count and cost per resource type of the merged inventory."""
-    from spendlens.functions.resources import inventory_type
     return (merged.groupBy(inventory_type("canonical_id", F.lit("Other")).alias("type"))
             .agg(F.count(F.lit(1)).alias("resources"), F.sum("cost").cast("decimal(38,6)").alias("cost")))

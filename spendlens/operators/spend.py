@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from spendlens.functions import labels, tags
 from spendlens.functions.money import COST, cost_or_zero, round_double, round_to, share_pct, sum_cost
 from spendlens.functions.resources import billing_type, short_id
-from spendlens.functions.text import after_last
+from spendlens.functions.text import after_last, contains_any
 
 ACCOUNT = "line_item_usage_account_id"
 ACCOUNT_NAME = "line_item_usage_account_name"
@@ -189,7 +189,6 @@ COMPUTE_USAGE_RULES = [
 def compute_usage_breakdown(u: DataFrame) -> DataFrame:
     """Compute-service spend split by usage type into instances, storage, NAT,
     data transfer and other."""
-    from spendlens.functions.text import contains_any
     ut = F.col("line_item_usage_type")
     cat = None
     for needles, name in COMPUTE_USAGE_RULES:
@@ -219,7 +218,6 @@ USAGE_KINDS = {"volumes": ["EBS"], "gateways": ["NatGateway"], "instances": ["Bo
 
 def top_usage_resources(u: DataFrame, kind: str = "volumes", k: int = 15) -> DataFrame:
     """Chat form: the ``k`` costliest compute volumes, NAT gateways or instances."""
-    from spendlens.functions.text import contains_any
     if kind not in USAGE_KINDS:
         raise ValueError(f"unknown kind: {kind}")
     rid = F.col("line_item_resource_id")

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from spendlens.session import ensure_utc
 from spendlens.sources import schemas
-from spendlens.sources.tables import _project
+from spendlens.sources.tables import project_schema
 
 OUTPUT_COLUMNS = [
     "identity_line_item_id", "line_item_usage_start_date", "usage_date", "bill_billing_period_start_date",
@@ -30,7 +30,7 @@ MAX_COST = 1e18
 def validate(raw: DataFrame) -> DataFrame:
     """Conform raw rows and add ``_reason``: NULL for valid rows, else why not."""
     has_tags = "resource_tags" in raw.columns
-    df = _project(raw, schemas.BILLING_RAW)
+    df = project_schema(raw, schemas.BILLING_RAW)
     cost = F.col("line_item_unblended_cost")
     reason = (F.when(F.col("line_item_usage_start_date").isNull(), F.lit("missing usage start"))
               .when(F.col("line_item_usage_account_id").isNull(), F.lit("missing usage account"))

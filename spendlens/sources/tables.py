@@ -106,7 +106,7 @@ def _columns(source: T.StructType, schema: T.StructType, overrides: dict | None
     return cols
 
 
-def _project(df: DataFrame, schema: T.StructType) -> DataFrame:
+def project_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
     """Select ``schema``'s columns, casting present ones and nulling absent ones."""
     return df.select(*_columns(df.schema, schema))
 
@@ -120,7 +120,7 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, required: bool =
         if required:
             raise FileNotFoundError(table_path(tables_dir, name))
         return spark.createDataFrame([], schema)
-    return _project(df, schema)
+    return project_schema(df, schema)
 
 
 def conform_billing(raw: DataFrame) -> DataFrame:
