@@ -253,3 +253,20 @@ def service_region_shares(services: DataFrame) -> DataFrame:
                              F.col("total_cost").cast("double") * 100.0 / F.col("service_total").cast("double"))
                       .otherwise(F.lit(0.0)).alias("row_share"),
                       "service_code", "n_services", "n_regions")
+
+
+def service_region_matrix(u: DataFrame) -> DataFrame:
+    """Spend per aliased service and display location for every service (no cap),
+    with the service total and each location's share of it.
+
+    The window is partitioned by service over aggregated (service, location)
+    rows, so each window holds one service's locations.
+    """
+    cells = (u.groupBy(labels.service_alias(labels.service_raw()).alias("service"),
+                       labels.location_label().alias("region"))
+             .agg(sum_cost().alias("total_cost")))
+    total = F.sum("total_cost").over(Window.partitionBy("service")).cast("decimal(38,10)")
+    return (cells.withColumn("service_total", total)
+            .withColumn("region_share", F.when(F.col("service_total") != 0,
+                                               F.col("total_cost").cast("double") * 100.0
+                                               / F.col("service_total").cast("double")).otherwise(F.lit(0.0))))

@@ -63,6 +63,11 @@ def cost_by_service(spark: SparkSession, tables_dir: str, start=START, end=END,
     return spend.cost_by_service(_usage(spark, tables_dir, start, end, account=account), limit)
 
 
+def service_region_matrix(spark: SparkSession, tables_dir: str, start=START, end=END, account=None) -> DataFrame:
+    """Spend per service and display location for every service, with each location's share."""
+    return spend.service_region_matrix(_usage(spark, tables_dir, start, end, account=account))
+
+
 def cost_by_region(spark: SparkSession, tables_dir: str, start=START, end=END, account=None) -> DataFrame:
     return spend.cost_by_region(_usage(spark, tables_dir, start, end, account=account))
 
