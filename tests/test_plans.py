@@ -137,3 +137,57 @@ def test_report_sections_read_the_materialized_base(spark, data_root):
         text = plan(df)
         assert "billing.parquet" not in text, name
     assert "report_base" in plan(sections["total_cost"])
+
+
+WRITERS = {"billing_ingest", "daily_cost_stream", "analysis_report", "member_csv_export", "inventory_csv_export",
+           "recommendations_csv_export"}
+REDUCERS = ("HashAggregate", "ObjectHashAggregate", "SortAggregate", "TakeOrderedAndProject", "GlobalLimit",
+            "CollectLimit", "LocalLimit")
+
+
+def _bracket_groups(text: str) -> int:
+    """Number of top-level [...] groups in a plan line."""
+    depth, groups = 0, 0
+    for ch in text:
+        if ch == "[":
+            if depth == 0:
+                groups += 1
+            depth += 1
+        elif ch == "]":
+            depth -= 1
+    return groups
+
+
+def _global_windows_over_scans(text: str) -> list[str]:
+    """Windows without a partition spec (printed with two bracket groups instead
+    of three) whose input reaches a file scan with no aggregate or limit in
+    between, walking the plan's indented tree."""
+    lines = text.splitlines()
+    bad = []
+    for i, line in enumerate(lines):
+        stripped = line.lstrip(" :+-")
+        if not stripped.startswith("Window [") or _bracket_groups(stripped) != 2:
+            continue
+        indent = len(line) - len(stripped)
+        for child in lines[i + 1:]:
+            c = child.lstrip(" :+-")
+            if len(child) - len(c) <= indent:
+                break
+            if c.startswith(REDUCERS):
+                break
+            if c.startswith("FileScan") or c.startswith("Scan "):
+                bad.append(stripped[:120])
+                break
+    return bad
+
+
+def test_no_global_window_over_line_items(spark, sample):
+    import inspect
+    names = [n for n, f in vars(jobs).items() if inspect.isfunction(f) and f.__module__ == jobs.__name__
+             and not n.startswith("_") and n not in WRITERS]
+    offenders = {}
+    for name in names:
+        found = _global_windows_over_scans(plan(getattr(jobs, name)(spark, sample)))
+        if found:
+            offenders[name] = found
+    assert not offenders, offenders
