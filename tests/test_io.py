@@ -132,3 +132,11 @@ def test_stream_job_reads_a_folder_of_files(spark, data_root, scratch):
     from_folder = sorted((tuple(r) for r in jobs.daily_cost_stream(spark, str(tables)).collect()), key=repr)
     from_file = sorted((tuple(r) for r in jobs.daily_cost_stream(spark, str(data_root / "sf0.001")).collect()), key=repr)
     assert from_folder == from_file and len(from_file) > 0
+
+
+def test_command_line_csv_output(spark, data_root, scratch):
+    from spendlens.__main__ import main
+    out = f"{scratch}/accounts_csv"
+    assert main(["label_accounts", str(data_root / "sf0.001"), "--output", out, "--format", "csv"]) == 0
+    back = spark.read.option("header", "true").csv(out)
+    assert back.columns == ["account_id", "label", "account_type"] and back.count() > 0
