@@ -72,15 +72,25 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
     return f"{work_dir(spark)}/spendlens/{name}/{uuid.uuid4().hex}"
 
 
+# Spark's setting to remove a query's shuffle files as soon as the query has ended.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def materialize(spark: SparkSession, df, name: str):
     """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
     This cuts the lineage: later jobs read the compressed columnar table, and
-    a lost executor recomputes from it rather than from the source.
+    a lost executor recomputes from it rather than from the source. The shuffle
+    files behind the table are then no longer needed and go at once.
     """
     path = new_output_dir(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
+    before = spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def remove_own_folder(spark: SparkSession, path: str) -> None:
