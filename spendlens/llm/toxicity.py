@@ -32,6 +32,8 @@ FUNCTION_WORDS = {w: s for s, words in (("h", HARM), ("f", INTENT), ("t", PERSON
 
 TOKEN = re.compile(r"[^\W\d_]+|[.!?;\n]")
 SHORTEST_STEM, LONGEST_STEM = 4, 8
+#: A stem stands for all words that begin with it if so many different ones were seen; else each word, written with a $, stands for itself.
+FEWEST_WORDS = 5
 #: Least evidence, in nats over chance, for a stem to count as an insult.
 EVIDENCE = 15.0
 _KNOWN_WORDS = 300_000
@@ -108,7 +110,7 @@ class ToxicityModel:
     def symbol(self, word: str) -> str:
         if len(word) == 1 and not word.isalpha():
             return "."
-        if any(word[:n] in self.stems for n in range(min(len(word), SHORTEST_STEM), min(len(word), LONGEST_STEM) + 1)):
+        if f"{word}$" in self.stems or any(word[:n] in self.stems for n in range(min(len(word), SHORTEST_STEM), min(len(word), LONGEST_STEM) + 1)):
             return "i"
         return FUNCTION_WORDS.get(word, "w")
 
@@ -153,9 +155,10 @@ def _learn_stems(sample: DataFrame) -> set[str]:
         return set()
     share = total[0] / (total[0] + total[1])
     length = F.length("word")
-    stems = counts.select("t", "c", F.explode(F.transform(
-        F.sequence(F.least(length, F.lit(SHORTEST_STEM)), F.least(length, F.lit(LONGEST_STEM))), lambda n: F.substr("word", F.lit(1), n))).alias("stem"))
-    stems = stems.groupBy("stem").agg(F.sum("t").alias("t"), F.sum("c").alias("c"))
+    begins = F.transform(F.sequence(F.least(length, F.lit(SHORTEST_STEM)), F.least(length, F.lit(LONGEST_STEM))), lambda n: F.substr("word", F.lit(1), n))
+    stems = counts.select("t", "c", F.explode(F.array_append(begins, F.concat("word", F.lit("$")))).alias("stem"))
+    stems = stems.groupBy("stem").agg(F.sum("t").alias("t"), F.sum("c").alias("c"), F.count("*").alias("words")).where(
+        (F.col("words") >= FEWEST_WORDS) | F.endswith("stem", F.lit("$")))
     n = F.col("t") + F.col("c")
     evidence = F.col("t") * F.log(F.col("t") / (n * share)) + F.when(F.col("c") > 0, F.col("c") * F.log(F.col("c") / (n * (1 - share)))).otherwise(0)
     pure = stems.where((F.col("t") > 19 * F.col("c")) & (evidence >= EVIDENCE))
