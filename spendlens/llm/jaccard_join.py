@@ -158,20 +158,42 @@ def _shared(entries: DataFrame) -> DataFrame:
         share, "token long, set_id long, n int, matches int, leader long, leader_n int")
 
 
+#: Bits of the filter that leaves out texts in no pair before others are shuffled: 4 MB at most.
+FILTER_BITS = 1 << 25
+
+
+def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``docs`` in ``wanted (doc_id)`` and few others: those whose hash meets one of them in a bitmap of fixed size."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
+    marked = wanted.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits"))
+    bits = np.zeros((FILTER_BITS // 32768 + 2, 4096), np.uint8)
+    for r in marked.collect():
+        bits[r.bucket] = np.frombuffer(bytes(r.bits), np.uint8)
+    bits = docs.sparkSession.sparkContext.broadcast(bits)
+
+    def met(places: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for p in places:
+            p = p.to_numpy()
+            # Bitmaps of buckets count from 1, with the first place of a bucket at a multiple of 32768 plus 1.
+            bucket, bit = np.where(p > 0, 1 + (p - 1) // 32768, 0), np.where(p > 0, (p - 1) % 32768, 0)
+            yield pd.Series((bits.value[bucket, bit >> 3] >> (bit & 7) & 1).astype(bool))
+
+    return docs.where(F.pandas_udf(met, "boolean")(place))
+
+
 def _verify(spark: SparkSession, docs: DataFrame, members: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Of ``pairs (a, b)`` of sets, those that are similar, compared shingle by shingle."""
     pairs = materialize(spark, pairs, "pairs")
     needed = pairs.select("a").union(pairs.select("b")).distinct()
     one_each = members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    wanted = one_each.join(needed, one_each.set_id == needed.a, "left_semi")
+    wanted = materialize(spark, one_each.join(needed, one_each.set_id == needed.a, "left_semi"), "compared-sets")
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sets = [tokens.tobytes() for _, tokens in _sets(batch.column(1))]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["set_id", "tokens"])
 
-    sets = materialize(spark, docs.select("doc_id", "text").join(wanted, "doc_id").select("set_id", "text").mapInArrow(
-        spell, "set_id long, tokens binary"), "sets")
+    sets = _only(docs, wanted).join(wanted, "doc_id").select("set_id", "text").mapInArrow(spell, "set_id long, tokens binary")
 
     def similar(columns: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
         for left, right in columns:
@@ -197,8 +219,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     with nothing. Documents with equal sets are compared as one. Other columns
     are ignored.
 
-    Candidates come in two steps. First each set is compared with one leader per
-    shared shingle, which joins large groups of near copies without
+    Candidates come in two steps. First each set is compared with one other: the
+    leader of most of its shared shingles. This joins large groups of near copies without
     listing their pairs. Then pairs that are still in different groups are taken
     from all shared shingles. So every link between groups is found.
     """
@@ -212,7 +234,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     shared = materialize(spark, _shared(_index(docs, order)), "shared-shingles")
     near = lambda a, b: f"100L * least({a}, {b}) >= {percent}L * greatest({a}, {b})"
-    led = shared.where("set_id <> leader").where(near("n", "leader_n")).selectExpr("set_id a", "leader b").distinct()
+    led = shared.where("set_id <> leader").where(near("n", "leader_n")).groupBy("set_id", "leader").count()
+    led = led.groupBy(F.col("set_id").alias("a")).agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
     links = materialize(spark, _verify(spark, docs, members, led, percent), "links")
     grouped = connected_components(spark, links)
 
