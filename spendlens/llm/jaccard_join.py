@@ -58,7 +58,7 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             n[row], ids[row] = len(tokens), _set_id(tokens)
             held.append(tokens)
             size += len(tokens)
-            if size > 4_000_000:
+            if size > 2_000_000:
                 common.append(often())
                 held, size = [], 0
         none = pa.nulls(batch.num_rows, pa.int64())
@@ -246,8 +246,11 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     entries = entries.join(mixed, "token")
     left, right = entries.alias("l"), entries.alias("r")
     pairs = left.join(right, F.expr(f"l.token = r.token and l.set_id < r.set_id and l.component <> r.component and {near('l.n', 'r.n')}")).groupBy(
-        F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b")).agg(F.count("*").alias("met"), F.min(F.least("l.matches", "r.matches")).alias("matches"))
-    more = _verify(spark, docs, members, pairs.where("met >= matches").select("a", "b"), percent)
+        F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b"), F.expr("l.n + r.n").alias("n"), F.expr("least(l.matches, r.matches)").alias("matches"),
+        F.expr(f"greatest(ceil(l.n * {percent}L / 100) - l.matches, ceil(r.n * {percent}L / 100) - r.matches)").alias("rest")).agg(F.count("*").alias("met"))
+    # Of the set whose prefix ends first in the global order, all that the prefixes don't share lies behind it.
+    possible = pairs.where(f"met >= matches and {100 + percent}L * (met + rest) >= {percent}L * n")
+    more = _verify(spark, docs, members, possible.select("a", "b"), percent)
     grouped = connected_components(spark, links.union(more))
 
     least = members.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first")).join(
