@@ -4,7 +4,7 @@ A row's project is its own ``user:Project`` tag, else the dominant project of
 its resource (the tag carrying most of that resource's tagged cost), else
 ``<UNMAPPED>``. Project totals are computed from a per-(resource, tag)
 pre-aggregate, so no line item is ever joined for them; only the row-level
-``infer_projects`` output joins line items, through a skew-safe join.
+``infer_projects`` output joins line items.
 """
 
 from __future__ import annotations
@@ -16,12 +16,12 @@ from spendlens.functions import tags
 from spendlens.functions.money import COST, SUM_TYPE, round_to, row_cents
 from spendlens.functions.resources import owner_type, project_type, resource_key
 from spendlens.functions.text import nonblank
-from spendlens.operators import skew
+from spendlens.operators.spend import first_rows
 
 UNMAPPED = "<UNMAPPED>"
 
 
-def cost_by_owner(u: DataFrame, limit: int = 500, with_resources: bool = True) -> DataFrame:
+def cost_by_owner(u: DataFrame, limit: int | None = 500, with_resources: bool = True) -> DataFrame:
     """Spend per owner tag over positive-cost rows, costliest ``limit`` owners.
 
     First aggregates by (owner, raw resource id) so distinct counting and the
@@ -45,7 +45,7 @@ def cost_by_owner(u: DataFrame, limit: int = 500, with_resources: bool = True) -
     if with_resources:
         aggs.append(F.array_sort(F.array_distinct(F.collect_list(nonblank("rid")))).alias("resources"))
     owners = pairs.groupBy("owner").agg(*aggs)
-    return owners.orderBy(F.col("total_cost").desc(), F.col("owner").asc()).limit(limit)
+    return first_rows(owners.orderBy(F.col("total_cost").desc(), F.col("owner").asc()), limit)
 
 
 def allocation_summary(alloc: DataFrame) -> DataFrame:
@@ -86,41 +86,35 @@ def dominant_project(u: DataFrame) -> DataFrame:
 
 
 def attributed_groups(u: DataFrame) -> DataFrame:
-    """(resource_key, project, source) groups with cost, cents and rows, no row join."""
-    totals = _key_tag_totals(_costed_rows(u))
-    dom = _dominant(totals).select("resource_key", F.col("project").alias("_dom"))
-    tagged = totals.where(F.col("tag").isNotNull()).select(
-        "resource_key", F.col("tag").alias("project"), F.lit("tag").alias("source"), "cost", "cents", "rows")
-    untagged = (totals.where(F.col("tag").isNull()).join(dom, "resource_key", "left")
-                .select("resource_key", F.coalesce("_dom", F.lit(UNMAPPED)).alias("project"),
-                        F.when(F.col("_dom").isNotNull(), F.lit("inferred")).otherwise(F.lit("unmapped")).alias("source"),
-                        "cost", "cents", "rows"))
-    return tagged.unionByName(untagged)
-
-
-def infer_projects(u: DataFrame, hot_rows: int = skew.DEFAULT_HOT_ROWS, salts: int = skew.DEFAULT_SALTS) -> DataFrame:
+    """(resource_key, project, source) groups with cost, cents and rows.
+
+    The dominant tag comes from a window over each resource's tag totals, so
+    billing is read once.
+    """
+    w = Window.partitionBy("resource_key").orderBy(F.col("tag").isNull(), F.col("cost").desc(), F.col("rows").desc(), "tag")
+    return _attribute(_key_tag_totals(_costed_rows(u)).withColumn("_dom", F.first("tag").over(w))).select(
+        "resource_key", "project", "source", "cost", "cents", "rows")
+
+
+def _attribute(df: DataFrame) -> DataFrame:
+    """Add ``project`` and ``source``: the own tag, else the resource's dominant one, else unmapped."""
+    return df.withColumns({
+        "project": F.coalesce("tag", "_dom", F.lit(UNMAPPED)),
+        "source": F.when(F.col("tag").isNotNull(), "tag").when(F.col("_dom").isNotNull(), "inferred").otherwise("unmapped")})
+
+
+def infer_projects(u: DataFrame) -> DataFrame:
     """Every usage row with non-NULL cost, with its project and how it was found.
 
-    Tagged rows need no lookup. Untagged rows look up their resource's dominant
-    project through a join that salts resources with ``hot_rows`` or more rows.
+    Adaptive execution splits a resource that holds many of the rows.
     """
     rows = _costed_rows(u)
-    totals = _key_tag_totals(rows)
-    dom = _dominant(totals).select("resource_key", F.col("project").alias("_dom"))
-    key_rows = totals.groupBy("resource_key").agg(F.sum("rows").alias("rows"))
-    hot = skew.hot_keys(key_rows, "resource_key", "rows", hot_rows)
-    tagged = rows.where(F.col("tag").isNotNull()).select(
-        "identity_line_item_id", "resource_key", "cost", F.col("tag").alias("project"), F.lit("tag").alias("source"))
-    untagged = skew.salted_left_join(rows.where(F.col("tag").isNull()), dom, "resource_key", hot,
-                                     ["identity_line_item_id", "cost"], salts)
-    untagged = untagged.select(
-        "identity_line_item_id", "resource_key", "cost", F.coalesce("_dom", F.lit(UNMAPPED)).alias("project"),
-        F.when(F.col("_dom").isNotNull(), F.lit("inferred")).otherwise(F.lit("unmapped")).alias("source"))
-    return tagged.unionByName(untagged).select(
+    dom = _dominant(_key_tag_totals(rows)).select("resource_key", F.col("project").alias("_dom"))
+    return _attribute(rows.join(dom, "resource_key", "left")).select(
         "identity_line_item_id", "resource_key", F.col("cost").cast("decimal(28,10)"), "project", "source")
 
 
-def cost_by_project(u: DataFrame, limit: int = 500) -> DataFrame:
+def cost_by_project(u: DataFrame, limit: int | None = 500) -> DataFrame:
     """Spend per inferred project: total, cents, distinct resources and rows;
     ``<UNMAPPED>`` is shown as Others. The ``limit`` projects with most cents."""
     groups = attributed_groups(u)
@@ -128,7 +122,7 @@ def cost_by_project(u: DataFrame, limit: int = 500) -> DataFrame:
            .agg(F.sum("cost").cast(SUM_TYPE).alias("total_cost"), F.sum("cents").cast("long").alias("total_cents"),
                 F.countDistinct("resource_key").alias("resource_count"), F.sum("rows").cast("long").alias("row_count")))
     out = out.withColumn("display_name", F.when(F.col("project") == UNMAPPED, F.lit("Others")).otherwise(F.col("project")))
-    return (out.orderBy(F.col("total_cents").desc(), F.col("project").asc()).limit(limit)
+    return (first_rows(out.orderBy(F.col("total_cents").desc(), F.col("project").asc()), limit)
             .select("project", "display_name", "total_cost", "total_cents", "resource_count", "row_count"))
 
 

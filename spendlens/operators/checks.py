@@ -42,8 +42,7 @@ def breakdown_reconciliation(u: DataFrame, fail: bool = True) -> DataFrame:
     out = out.crossJoin(F.broadcast(scope)).withColumn(
         "difference", (F.col("breakdown_total") - F.col("scope_total")).cast(SUM_TYPE))
     if fail:
-        out = out.withColumn("difference", F.when(
-            F.col("difference") != 0,
-            F.raise_error(F.concat(F.lit("breakdown does not reconcile: "), F.col("breakdown")))
-        ).otherwise(F.col("difference")).cast(SUM_TYPE))
+        # A filter, so that it also runs when only other columns are read.
+        out = out.where(F.when(F.col("difference") != 0, F.raise_error(
+            F.concat(F.lit("breakdown does not reconcile: "), F.col("breakdown"))).cast("boolean")).otherwise(True))
     return out.select("breakdown", F.col("groups").cast("long"), "breakdown_total", "scope_total", "difference")

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from spendlens.scope import Scope, resolve_range, to_date
 
-# Line types left out of dashboard figures.
-DASHBOARD_EXCLUDED = ["Refund", "SppDiscount", "Tax", "Credit", "EdpDiscount"]
+# Line types that adjust charges rather than make them.
+ADJUSTMENTS = ["Refund", "SppDiscount", "Tax", "Credit", "EdpDiscount"]
 # The question-answering figures keep EdpDiscount.
 CHAT_EXCLUDED = ["Refund", "SppDiscount", "Tax", "Credit"]
-EXCLUDED_LISTS = {"dashboard": DASHBOARD_EXCLUDED, "chat": CHAT_EXCLUDED}
+EXCLUDED_LISTS = {"adjustments": ADJUSTMENTS, "chat": CHAT_EXCLUDED}
 
 USAGE_START = "line_item_usage_start_date"
 
@@ -46,7 +46,7 @@ def filter_period(df: DataFrame, range_name: str = "month_to_date", as_of=None)
     return filter_dates(df, start, end)
 
 
-def filter_usage(df: DataFrame, excluded: str | list[str] = "dashboard") -> DataFrame:
+def filter_usage(df: DataFrame, excluded: str | list[str] = "adjustments") -> DataFrame:
     """Drop refund, discount, credit and tax lines, and lines of unknown type."""
     types = EXCLUDED_LISTS[excluded] if isinstance(excluded, str) else list(excluded)
     t = F.col("line_item_line_item_type")
@@ -58,7 +58,7 @@ def filter_account(df: DataFrame, account: str | None, column: str = "line_item_
     return df if not account else df.where(F.col(column) == F.lit(account))
 
 
-def usage_rows(b: DataFrame, scope: Scope, excluded: str | list[str] = "dashboard",
+def usage_rows(b: DataFrame, scope: Scope, excluded: str | list[str] = "adjustments",
                by_account: bool = True) -> DataFrame:
     """Billing rows of the scope's period and account with usage-like line types."""
     out = filter_usage(filter_dates(b, scope.start, scope.end), excluded)

@@ -316,3 +316,37 @@ def inventory_type_counts(merged: DataFrame) -> DataFrame:
     """Count and cost per resource type of the merged inventory."""
     return (merged.groupBy(inventory_type("canonical_id", F.lit("Other")).alias("type"))
             .agg(F.count(F.lit(1)).alias("resources"), F.sum("cost").cast("decimal(38,6)").alias("cost")))
+
+
+def resource_inventory_tags(costs: DataFrame) -> DataFrame:
+    """Owner and project tags of each merged resource, merged by key over its member rows.
+
+    The cheapest member that has a key gives its value; ties go to the largest
+    resource id, then value.
+    """
+    pairs = F.array(*[F.struct(F.lit(key).alias("tag_key"), F.col(column).alias("tag_value"))
+                      for key, column in (("user_owner", "owner_tag"), ("user_project", "project_tag"))])
+    rows = costs.select(canonical_id("resource_id").alias("canonical_id"), "resource_id", "cost", F.explode(pairs).alias("t"))
+    rows = rows.select("canonical_id", "resource_id", "cost", "t.*").where("tag_value <> ''")
+    return rows.groupBy("canonical_id", "tag_key").agg(
+        F.max_by("tag_value", F.struct(-F.col("cost"), "resource_id", "tag_value")).alias("tag_value"))
+
+
+# What an event's name says it did to the resource; tagging is neither.
+LIFECYCLE_WORDS = {"create": ["create", "launch", "run"], "delete": ["delete", "terminate", "remove"]}
+
+
+def lifecycle_events(audit: DataFrame) -> DataFrame:
+    """The first creation and the last deletion of every resource in the audit log."""
+    arn, short = nonblank("resource_arn"), nonblank("resource_short")
+    tail = F.when(arn.contains("/"), F.substring_index(arn, "/", -1)).otherwise(F.substring_index(arn, ":", -1))
+    name, t, actor, ip = F.lower("eventname"), F.col("eventtime_parsed"), F.col("useridentity_arn"), F.col("sourceipaddress")
+    kinds = F.filter(F.array(*[F.when(contains_any(name, words), F.lit(kind)) for kind, words in LIFECYCLE_WORDS.items()]), lambda k: k.isNotNull())
+    events = audit.where(t.isNotNull() & ~name.contains("tags")).select(
+        F.explode(kinds).alias("kind"), F.lower(F.coalesce(short, tail)).alias("resource_key"), arn.alias("arn"),
+        t.alias("event_time"), actor.alias("actor_arn"), ip.alias("source_ip")).where("trim(resource_key) <> ''")
+    micros = F.unix_micros("event_time")
+    order = F.struct(F.when(F.col("kind") == "create", micros).otherwise(-micros).alias("o"), F.col("actor_arn").isNull().alias("a"), "actor_arn",
+                     F.col("source_ip").isNull().alias("i"), "source_ip", "event_time")
+    return events.groupBy("kind", "resource_key").agg(F.min("arn").alias("resource_arn"), F.min(order).alias("e")).select(
+        "kind", "resource_key", "resource_arn", "e.event_time", "e.actor_arn", "e.source_ip")

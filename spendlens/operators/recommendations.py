@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import recs as R
 from spendlens.functions.resources import display_name
-from spendlens.functions.text import nonblank
+from spendlens.functions.text import contains_any, nonblank
 
 
 def latest_snapshot(recs: DataFrame, account: str | None = None) -> DataFrame:
@@ -83,14 +83,21 @@ def recommendation_details(recs: DataFrame) -> DataFrame:
     """One readable line per recommendation from the detail JSON's top-level shape.
 
     Volumes: type, GiB, IOPS, MB/s. Reservations: count x instance, term.
-    Instances: type. Anything else: the configuration JSON, cut to 240
-    characters. Invalid JSON gives NULL.
+    Instances: type. Anything else: the whole configuration JSON. Of several
+    top-level keys, a volume comes before a reservation, an instance and the
+    rest. Invalid JSON and objects without keys give NULL.
     """
     d = F.col("recommended_resource_details")
-    top = F.element_at(F.json_object_keys(d), 1)
-    low = F.lower(top)
-    conf = F.expr("get_json_object(recommended_resource_details, "
-                  "concat('$.', element_at(json_object_keys(recommended_resource_details), 1), '.configuration'))")
+    keys = F.json_object_keys(d)
+    shapes = (("ebs", "volume"), ("reserved", "reservation"), ("ec2", "instance"))
+
+    def first_with(words: tuple[str, str]) -> F.Column:
+        return F.get(F.filter(keys, lambda k: contains_any(F.lower(k), list(words))), F.lit(0))
+
+    top = F.coalesce(*[first_with(words) for words in shapes], F.get(keys, F.lit(0)))
+    low = F.lower("_top")
+    recs = recs.withColumn("_top", top)
+    conf = F.expr("get_json_object(recommended_resource_details, concat('$[\\'', _top, '\\'].configuration'))")
 
     def get(p: str) -> F.Column:
         return F.get_json_object(conf, p)
@@ -99,17 +106,22 @@ def recommendation_details(recs: DataFrame) -> DataFrame:
                          F.concat(get("$.storage.sizeInGb"), F.lit(" GiB")),
                          F.concat(get("$.storage.iops"), F.lit(" IOPS")),
                          F.concat(get("$.storage.throughput"), F.lit(" MB/s")))
-    reserved = F.concat_ws(" · ", F.concat_ws(" x ", get("$.reservedInstances.numberOfInstancesToPurchase"),
-                                              get("$.instance.type")),
-                           get("$.reservedInstances.term"), get("$.reservedInstances.paymentOption"))
+
+    def bought(name: str) -> F.Column:
+        # Some exports nest the purchase, others give it directly.
+        return F.coalesce(get(f"$.reservedInstances.{name}"), get(f"$.{name}"))
+
+    reserved = F.concat_ws(" · ", F.concat_ws(" x ", bought("numberOfInstancesToPurchase"),
+                                              F.coalesce(get("$.instance.type"), get("$.instanceType"))),
+                           bought("term"), bought("paymentOption"))
     instance = F.coalesce(get("$.instance.type"), get("$.instance.dbInstanceClass"))
     kind = (F.when(low.contains("ebs") | low.contains("volume"), F.lit("volume"))
             .when(low.contains("reserved") | low.contains("reservation"), F.lit("reservation"))
             .when(low.contains("ec2") | low.contains("instance"), F.lit("instance"))
-            .when(top.isNotNull(), F.lit("other")))
+            .when(F.col("_top").isNotNull(), F.lit("other")))
     summary = (F.when(kind == "volume", volume).when(kind == "reservation", reserved)
-               .when(kind == "instance", instance).when(kind == "other", F.substring(F.coalesce(conf, d), 1, 240)))
-    return recs.select("recommendation_id", top.alias("detail_type"), kind.alias("detail_kind"),
+               .when(kind == "instance", instance).when(kind == "other", F.coalesce(conf, d)))
+    return recs.select("recommendation_id", F.col("_top").alias("detail_type"), kind.alias("detail_kind"),
                        F.when(summary != "", summary).alias("summary"))
 
 
@@ -201,3 +213,23 @@ def export_rows(recs: DataFrame) -> DataFrame:
         value = display_name("resource_arn") if src is None else F.col(src)
         cols.append(F.coalesce(value, F.lit("")).alias(name))
     return rows.select(*cols)
+
+
+def recommendation_history(recs: DataFrame) -> DataFrame:
+    """One row per recommendation over all snapshots: first and last seen, open or not, and its savings then.
+
+    Within a snapshot the row with the newest refresh time counts, then the one
+    with the largest savings.
+    """
+    t, savings = R.refresh_time(), R.savings(fallback_on_blank=True)
+    best = F.struct(t.isNull().alias("a"), (-F.unix_micros(t)).alias("b"), (-savings).alias("c"), F.col("account_id").isNull().alias("d"),
+                    F.col("account_id").alias("account_id"), F.col("action_type").isNull().alias("e"), F.col("action_type").alias("action_type"))
+    seen = recs.groupBy("recommendation_id", "date").agg(F.min(best).alias("row"))
+    newest = recs.select(F.max("date")).scalar()
+    found = seen.groupBy("recommendation_id").agg(
+        F.min("date").alias("first_date"), F.max("date").alias("last_date"), F.count("*").alias("snapshots"),
+        F.min_by("row", "date").alias("first"), F.max_by("row", "date").alias("last"))
+    zero = F.lit(0.0)  # 0 - x never shows as -0.0
+    return found.select("recommendation_id", "last.account_id", "last.action_type", "first_date", "last_date", "snapshots",
+                        (F.col("last_date") == newest).alias("is_open"), (zero - F.col("first.c")).alias("first_savings"),
+                        (zero - F.col("last.c")).alias("last_savings"))

@@ -83,18 +83,23 @@ def account_breakdown_chat(u: DataFrame) -> DataFrame:
             .select("account_id", "account_name", round_to("total_cost", 2).alias("total_cost")))
 
 
-def cost_by_service(u: DataFrame, limit: int = 500) -> DataFrame:
+def first_rows(ordered: DataFrame, limit: int | None) -> DataFrame:
+    """The first ``limit`` rows, or all of them without a limit."""
+    return ordered if limit is None else ordered.limit(limit)
+
+
+def cost_by_service(u: DataFrame, limit: int | None = 500) -> DataFrame:
     """The ``limit`` costliest (service, product code, location) groups with
     positive spend, labelled with short service aliases.
 
-    The cap is applied before the positivity filter, as the dashboard does.
+    The cap is applied before the positivity filter, so groups without spend can use it up.
     """
     grouped = (u.groupBy(labels.service_raw().alias("service_raw"), F.col(PRODUCT_CODE).alias("code"),
                          F.col("product_location").alias("location"))
                .agg(sum_cost().alias("total_cost")))
-    top = (grouped.orderBy(F.col("total_cost").desc(), F.col("service_raw").asc_nulls_last(),
-                           F.col("code").asc_nulls_last(), F.col("location").asc_nulls_last())
-           .limit(limit).where(F.col("total_cost") > 0))
+    ordered = grouped.orderBy(F.col("total_cost").desc(), F.col("service_raw").asc_nulls_last(),
+                              F.col("code").asc_nulls_last(), F.col("location").asc_nulls_last())
+    top = first_rows(ordered, limit).where(F.col("total_cost") > 0)
     return top.select(
         "service_raw", labels.service_alias("service_raw").alias("service"),
         F.coalesce("code", "service_raw").alias("product_code"),
@@ -140,6 +145,43 @@ def account_rank_share(accounts: DataFrame, total: DataFrame) -> DataFrame:
                     "total_cost", share_pct("total_cost", "_total").alias("share_pct")))
 
 
+def region_rank_share(regions: DataFrame, total: DataFrame) -> DataFrame:
+    """Every region ranked by spend, with its share of the 2-place scope total.
+
+    There are as many rows as places to buy services in, so one window may rank them.
+    """
+    w = Window.orderBy(F.col("total_cost").desc(), F.col("region").asc())
+    return regions.crossJoin(F.broadcast(total.select(F.col("total_cost").alias("_total")))).select(
+        F.row_number().over(w).cast("int").alias("rank"), "region", "total_cost",
+        share_pct("total_cost", "_total").alias("share_pct"))
+
+
+# The invoice part that each line type belongs to; all others are usage.
+INVOICE_PARTS = {"tax": ["Tax"], "credits": ["Credit"], "refunds": ["Refund"], "discounts": ["EdpDiscount", "SppDiscount"]}
+
+
+def invoice_bridge(b: DataFrame) -> DataFrame:
+    """Per billing month and account, the parts that add up from usage to the invoice total.
+
+    Rows without a line type are a part of their own. ``late_cost`` is the part of
+    the usage that belongs to earlier months than the bill.
+    """
+    kind = F.col("line_item_line_item_type")
+    month = F.trunc(F.to_date("bill_billing_period_start_date"), "month")
+    adjusted = kind.isin([t for types in INVOICE_PARTS.values() for t in types])
+    usage = kind.isNotNull() & ~adjusted
+    late = F.trunc(F.to_date("line_item_usage_start_date"), "month") < month
+
+    def part(rows) -> F.Column:
+        return sum_cost(F.when(rows, F.col(COST)))
+
+    return b.groupBy(month.alias("billing_month"), F.col("bill_payer_account_id").alias("payer_account_id"),
+                     F.col("line_item_usage_account_id").alias("account_id")).agg(
+        part(usage).alias("usage_cost"), part(usage & late).alias("late_cost"),
+        *[part(kind.isin(types)).alias(name) for name, types in INVOICE_PARTS.items()],
+        part(kind.isNull()).alias("untyped"), sum_cost().alias("invoice_total"))
+
+
 def paginate(df: DataFrame, order: list, page: int, size: int) -> DataFrame:
     """Rows ``(page-1)*size+1 .. page*size`` of ``order`` with a 1-based row_number.
 

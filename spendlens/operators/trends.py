@@ -119,9 +119,11 @@ def cost_anomalies(rows: DataFrame, as_of, ratio: float = 1.3, floor: float = 1.
             .groupBy(rid.alias("rid"), F.col("line_item_product_code").alias("service"))
             .agg(F.coalesce(F.sum(F.when(F.col(DAY) >= cut, cost)), F.lit(0)).cast(SUM_TYPE).alias("recent"),
                  F.coalesce(F.sum(F.when(F.col(DAY) < cut, cost)), F.lit(0)).cast(SUM_TYPE).alias("prior")))
-    ratio_d = F.lit(str(ratio)).cast("decimal(20,10)")
+    # Narrow enough that the product keeps all of its places.
+    exact = "decimal(28,10)"
+    ratio_d = F.lit(str(ratio)).cast("decimal(9,6)")
     floor_d = F.lit(str(floor * 7)).cast("decimal(20,10)")
-    flagged = sums.where((F.col("recent") > F.col("prior") * ratio_d) & (F.col("recent") > floor_d))
+    flagged = sums.where((F.col("recent").cast(exact) > F.col("prior").cast(exact) * ratio_d) & (F.col("recent") > floor_d))
     seven = F.lit(7).cast("decimal(2,0)")
     out = flagged.select(
         after_last("rid", "/").alias("resource_id"), "service",
@@ -173,10 +175,8 @@ def trend_statistics(trends: DataFrame, cells: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("services"),
         F.sum("total_cost").cast("double").alias("total_cost"),
         F.sum("resource_days").cast("long").alias("resource_days"),
-        F.sort_array(F.collect_list(F.struct((-F.col("total_cost")).alias("a"), F.col("service").alias("s"))))
-        .getItem(0).getField("s").alias("costliest_service"),
-        F.sort_array(F.collect_list(F.struct((-F.col("resource_days")).alias("a"), F.col("service").alias("s"))))
-        .getItem(0).getField("s").alias("busiest_service"))
+        F.min_by("service", F.struct(-F.col("total_cost"), "service")).alias("costliest_service"),
+        F.min_by("service", F.struct(-F.col("resource_days"), "service")).alias("busiest_service"))
     stats = stats.withColumn("cost_per_resource_day", F.try_divide(F.col("total_cost"), F.col("resource_days")))
     rng = cells.agg(F.min("cost").cast("double").alias("min_point"), F.max("cost").cast("double").alias("max_point"))
     rng = rng.withColumn("mid_point", (F.col("min_point") + F.col("max_point")) / 2)

@@ -21,7 +21,7 @@ from spendlens.operators import recommendations as rec_ops
 from spendlens.operators import spend, trends
 from spendlens.plans import report as report_plan
 from spendlens.scope import Scope, to_date
-from spendlens.session import new_output_dir
+from spendlens.session import materialize, new_output_dir
 from spendlens.sources import exports, ingest
 from spendlens.sources.tables import (read_access, read_billing, read_billing_raw, read_carbon, read_lifecycle,
                                       read_recommendations, table_path)
@@ -34,7 +34,7 @@ HISTORY_START = "2025-09-01"
 SERVICE = "AmazonEC2"
 
 
-def _usage(spark, tables_dir, start, end, excluded="dashboard", account=None) -> DataFrame:
+def _usage(spark, tables_dir, start, end, excluded="adjustments", account=None) -> DataFrame:
     return filters.usage_rows(read_billing(spark, tables_dir), Scope.of(start, end, account=account), excluded)
 
 
@@ -72,6 +72,17 @@ def cost_by_region(spark: SparkSession, tables_dir: str, start=START, end=END, a
     return spend.cost_by_region(_usage(spark, tables_dir, start, end, account=account))
 
 
+def region_rank_share(spark: SparkSession, tables_dir: str, start=START, end=END, account=None) -> DataFrame:
+    """All regions ranked by spend, each with its share of the period total."""
+    u = _usage(spark, tables_dir, start, end, account=account)
+    return spend.region_rank_share(spend.cost_by_region(u), spend.total_cost(u))
+
+
+def invoice_bridge(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Usage, tax, credits, refunds and discounts that add up to each account's monthly invoice."""
+    return spend.invoice_bridge(read_billing(spark, tables_dir))
+
+
 def region_breakdown_chat(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
     return spend.region_breakdown_chat(_usage(spark, tables_dir, start, end, "chat"))
 
@@ -127,13 +138,13 @@ def cost_by_owner(spark: SparkSession, tables_dir: str, start=START, end=END, ac
 
 def owner_rank_share(spark: SparkSession, tables_dir: str, start=START, end=END, account=None) -> DataFrame:
     """Owners ranked by spend with their whole-percent share of the listed owners' total."""
-    owners = cost_by_owner(spark, tables_dir, start, end, account).drop("resources")
+    owners = allocation.cost_by_owner(_usage(spark, tables_dir, start, end, account=account), limit=None, with_resources=False)
     return listing.rank_and_share(owners, "total_cost", "owner", whole_percent=True)
 
 
 def project_rank_share(spark: SparkSession, tables_dir: str, start=START, end=END, account=None) -> DataFrame:
     """Projects ranked by spend with their whole-percent share of the listed projects' total."""
-    projects = cost_by_project(spark, tables_dir, start, end, account)
+    projects = allocation.cost_by_project(_usage(spark, tables_dir, start, end, account=account), limit=None)
     return listing.rank_and_share(projects, "total_cost", "project", whole_percent=True)
 
 
@@ -168,6 +179,12 @@ def member_csv_export(spark: SparkSession, tables_dir: str, start=START, end=END
     return exports.export_members(spark, members, output or new_output_dir(spark, "member_csv_export"))
 
 
+def project_member_csv_export(spark: SparkSession, tables_dir: str, start=START, end=END, output=None) -> DataFrame:
+    """Write one CSV folder per project of its resources, inferred ones included; return the files read back."""
+    members = allocation.allocation_members(_usage(spark, tables_dir, start, end)).withColumnRenamed("resource_key", "resource_id")
+    return exports.export_members(spark, members, output or new_output_dir(spark, "project_member_csv_export"), "project")
+
+
 # ---- trends ------------------------------------------------------------------
 
 def daily_cost_by_service(spark: SparkSession, tables_dir: str, start=HISTORY_START, end=END, account=None) -> DataFrame:
@@ -303,7 +320,7 @@ def filter_period(spark: SparkSession, tables_dir: str, range_name="last_month",
                        F.col("line_item_unblended_cost").alias("cost"))
 
 
-def filter_usage(spark: SparkSession, tables_dir: str, excluded="dashboard") -> DataFrame:
+def filter_usage(spark: SparkSession, tables_dir: str, excluded="adjustments") -> DataFrame:
     """Billing rows with usage-like line types, all dates, with their raw cost."""
     raw = read_billing_raw(spark, table_path(tables_dir, "billing"))
     return filters.filter_usage(raw, excluded).select(
@@ -457,7 +474,23 @@ def search_inventory(spark: SparkSession, tables_dir: str, term="team", status=N
 
 def inventory_summary(spark: SparkSession, tables_dir: str, service=SERVICE, start=START, end=END,
                       as_of=AS_OF) -> DataFrame:
-    return inventory.inventory_summary(resource_inventory_merge(spark, tables_dir, service, start, end, as_of))
+    spent = spend.total_cost(_usage(spark, tables_dir, start, end).where(F.col("line_item_product_code") == service))
+    return inventory.inventory_summary(resource_inventory_merge(spark, tables_dir, service, start, end, as_of), spent)
+
+
+def resource_inventory_tags(spark: SparkSession, tables_dir: str, service=SERVICE, start=START, end=END) -> DataFrame:
+    """Owner and project tags of each merged inventory resource."""
+    return inventory.resource_inventory_tags(resource_costs(spark, tables_dir, service, start, end))
+
+
+def lifecycle_map_build(spark: SparkSession, tables_dir: str, output=None) -> DataFrame:
+    """Write the creation and deletion maps of the whole audit log; return both read back."""
+    out = output or new_output_dir(spark, "lifecycle_maps")
+    events = materialize(spark, inventory.lifecycle_events(read_lifecycle(spark, tables_dir, "audit_events")), "lifecycle_events")
+    paths = {"create": f"{out}/creation_map", "delete": f"{out}/deletion_map"}
+    for kind, path in paths.items():
+        events.where(F.col("kind") == kind).write.parquet(path)
+    return spark.read.schema(events.schema).parquet(*paths.values())
 
 
 def inventory_type_counts(spark: SparkSession, tables_dir: str, service=SERVICE, start=START, end=END,
@@ -490,6 +523,11 @@ def latest_recommendations(spark: SparkSession, tables_dir: str, account=None) -
                                                       "implementation_effort", "last_refresh")
 
 
+def recommendation_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When each recommendation appeared and was last seen, and how its savings changed."""
+    return rec_ops.recommendation_history(read_recommendations(spark, tables_dir))
+
+
 def shape_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rec_ops.shape_recommendations(read_recommendations(spark, tables_dir))
 

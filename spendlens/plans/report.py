@@ -28,7 +28,7 @@ BASE_COLUMNS = ["identity_line_item_id", "line_item_usage_start_date", "usage_da
                 "line_item_usage_account_name", "line_item_line_item_type", "line_item_product_code",
                 "line_item_resource_id", "line_item_usage_type", "line_item_availability_zone",
                 "line_item_unblended_cost", "bill_billing_entity", "product_location", "product_region_code",
-                "product", "resource_tags", "cost_category"]
+                "product", "resource_tags", "cost_category", "has_tags"]
 
 
 def _keep_keys(column: str, keys: list[str]) -> F.Column:
@@ -37,8 +37,8 @@ def _keep_keys(column: str, keys: list[str]) -> F.Column:
 
 
 def report_base(b: DataFrame, scope: Scope) -> DataFrame:
-    """Dashboard usage rows of the scope's period (all accounts), narrowed."""
-    u = filters.usage_rows(b, scope, "dashboard", by_account=False)
+    """Usage rows of the scope's period (all accounts), narrowed."""
+    u = filters.usage_rows(b, scope, "adjustments", by_account=False)
     cols = [c for c in BASE_COLUMNS if c not in ("product", "resource_tags", "cost_category")]
     return u.select(*cols, _keep_keys("product", PRODUCT_KEYS), _keep_keys("resource_tags", TAG_KEYS),
                     _keep_keys("cost_category", CATEGORY_KEYS))
@@ -58,11 +58,11 @@ def analysis_report(spark: SparkSession, b: DataFrame, recs: DataFrame, carbon:
     feed = rec_ops.recommendations_feed(recs, scope.account)
     report = {
         "total_cost": spend.total_cost(scoped),
-        "cost_by_service": spend.cost_by_service(scoped),
+        "cost_by_service": spend.cost_by_service(scoped, limit=None),
         "cost_by_region": spend.cost_by_region(scoped),
-        "cost_by_owner": allocation.cost_by_owner(scoped),
+        "cost_by_owner": allocation.cost_by_owner(scoped, limit=None),
         "service_resource_trends": trends.service_resource_trends(scoped),
-        "cost_by_project": allocation.cost_by_project(scoped),
+        "cost_by_project": allocation.cost_by_project(scoped, limit=None),
         "recommendations": feed,
         "daily_cost_trend": trends.daily_cost_trend(scoped),
         "daily_cost_by_service": daily,

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 
 from spendlens.session import ensure_utc
 from spendlens.sources import schemas
-from spendlens.sources.tables import project_schema
+from spendlens.sources.tables import conform_billing, read_billing_raw
 
 OUTPUT_COLUMNS = [
     "identity_line_item_id", "line_item_usage_start_date", "usage_date", "bill_billing_period_start_date",
@@ -29,18 +29,13 @@ MAX_COST = 1e18
 
 def validate(raw: DataFrame) -> DataFrame:
     """Conform raw rows and add ``_reason``: NULL for valid rows, else why not."""
-    has_tags = "resource_tags" in raw.columns
-    df = project_schema(raw, schemas.BILLING_RAW)
-    cost = F.col("line_item_unblended_cost")
+    df = conform_billing(raw.withColumn("_cost", F.col("line_item_unblended_cost").try_cast("double")), keep=["_cost"])
+    cost = F.col("_cost")
     reason = (F.when(F.col("line_item_usage_start_date").isNull(), F.lit("missing usage start"))
               .when(F.col("line_item_usage_account_id").isNull(), F.lit("missing usage account"))
               .when(F.isnan(cost) | (F.abs(cost) == float("inf")), F.lit("cost not finite"))
               .when(F.abs(cost) >= MAX_COST, F.lit("cost out of range")))
-    safe_cost = F.when(reason.isNull(), cost)
-    return (df.withColumn("_reason", reason)
-            .withColumn("line_item_unblended_cost", safe_cost.cast(schemas.MONEY))
-            .withColumn("usage_date", F.to_date("line_item_usage_start_date"))
-            .withColumn("has_tags", F.lit(has_tags)))
+    return df.withColumn("_reason", reason).drop("_cost")
 
 
 def ingest_billing(spark: SparkSession, source: str, table_path: str, quarantine_path: str) -> DataFrame:
@@ -55,7 +50,7 @@ def ingest_billing(spark: SparkSession, source: str, table_path: str, quarantine
     input task.
     """
     ensure_utc(spark)
-    checked = validate(spark.read.parquet(source))
+    checked = validate(read_billing_raw(spark, source))
     good = checked.where(F.col("_reason").isNull()).select(*OUTPUT_COLUMNS)
     bad = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     (good.hint("rebalance", "usage_date").sortWithinPartitions("usage_date")

@@ -31,7 +31,7 @@ def table_path(tables_dir: str, name: str) -> str:
 _FILE_SCHEMAS: dict[tuple[str, str, int], T.StructType] = {}
 
 
-def _modified(spark: SparkSession, path: str) -> int | None:
+def modified_at(spark: SparkSession, path: str) -> int | None:
     """Modification time of a file or folder location; None when it does not exist."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -47,14 +47,15 @@ def _read_files(spark: SparkSession, path: str) -> DataFrame | None:
     and its modification time, so repeated jobs over the same files skip
     schema inference; a rewritten location is inferred again.
     """
-    stamp = _modified(spark, path)
+    stamp = modified_at(spark, path)
     if stamp is None:
         return None
     key = (spark.sparkContext.applicationId, path, stamp)
     known = _FILE_SCHEMAS.get(key)
     if known is not None:
         return spark.read.schema(known).parquet(path)
-    df = spark.read.parquet(path)
+    # Files of one folder may have different columns; the schema holds them all.
+    df = spark.read.option("mergeSchema", "true").parquet(path)
     _FILE_SCHEMAS[key] = df.schema
     return df
 
@@ -88,20 +89,20 @@ def _timestamp(col: Column, dtype: T.DataType) -> Column:
 
 def _columns(source: T.StructType, schema: T.StructType, overrides: dict | None = None) -> list[Column]:
     """``schema``'s columns over a frame of ``source`` schema: present ones cast,
-    absent ones typed NULLs, and ``overrides`` (name -> function of the cast
-    column) applied in place."""
+    absent ones typed NULLs. ``overrides`` (name -> function of the source
+    column) convert in place of a cast."""
     present = {f.name: f.dataType for f in source.fields}
     overrides = overrides or {}
     cols = []
     for field in schema.fields:
         if field.name in present:
             src = _timestamp(F.col(field.name), present[field.name])
-            if present[field.name] != field.dataType:
+            if field.name in overrides:
+                src = overrides[field.name](src)
+            elif present[field.name] != field.dataType:
                 src = src.cast(field.dataType)
         else:
-            src = F.lit(None).cast(field.dataType)
-        if field.name in overrides:
-            src = overrides[field.name](src)
+            src = overrides.get(field.name, lambda c: c)(F.lit(None).cast(field.dataType))
         cols.append(src.alias(field.name))
     return cols
 
@@ -123,13 +124,15 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, required: bool =
     return project_schema(df, schema)
 
 
-def conform_billing(raw: DataFrame) -> DataFrame:
+def conform_billing(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Conform raw billing rows to the declared schema, in one projection.
 
     Missing optional columns become typed NULLs, money becomes
-    ``decimal(28,10)`` (rounded half away from zero; non-finite values are
-    NULL), ``usage_date`` is the UTC day of the usage start, and ``has_tags``
-    records whether the export carried a tag column at all.
+    ``decimal(28,10)`` straight from the source type, so decimals stay exact
+    (rounded half away from zero; text that is no number, non-finite and
+    out-of-range values are NULL and add nothing), ``usage_date`` is the UTC day of the usage start, and ``has_tags``
+    records whether the export carried a tag column at all. Columns named in
+    ``keep`` pass through unchanged.
     """
     source = raw.schema
     names = set(source.names)
@@ -140,7 +143,7 @@ def conform_billing(raw: DataFrame) -> DataFrame:
     # date filters prune partitions.
     usage_date = (F.col("usage_date").cast(T.DateType()) if "usage_date" in names
                   else F.to_date("line_item_usage_start_date"))
-    return raw.select(*cols, usage_date.alias("usage_date"), F.lit(has_tags).alias("has_tags"))
+    return raw.select(*cols, usage_date.alias("usage_date"), F.lit(has_tags).alias("has_tags"), *(keep or []))
 
 
 def read_billing_raw(spark: SparkSession, path: str) -> DataFrame:

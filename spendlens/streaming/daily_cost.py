@@ -13,7 +13,6 @@ a restart from the checkpoint neither loses nor double-counts rows.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -22,24 +21,22 @@ from spendlens.functions.money import SUM_TYPE, cost_or_zero
 from spendlens.operators.filters import filter_usage
 from spendlens.session import ensure_utc, new_output_dir, remove_own_folder
 from spendlens.sources import schemas
-from spendlens.sources.tables import conform_billing
+from spendlens.sources.tables import conform_billing, modified_at
 
 KEYS = ["usage_date", "account_id", "product_code"]
 
 
 def daily_totals(billing: DataFrame) -> DataFrame:
     """Running cost and row count per day, account and product code (batch or stream)."""
-    u = filter_usage(conform_billing(billing), "dashboard")
+    u = filter_usage(conform_billing(billing), "adjustments")
     return (u.groupBy(F.col("usage_date"), F.col("line_item_usage_account_id").alias("account_id"),
                       F.col("line_item_product_code").alias("product_code"))
             .agg(F.sum(cost_or_zero()).cast(SUM_TYPE).alias("cost"), F.count(F.lit(1)).alias("rows")))
 
 
 def _read_table(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except AnalysisException:
-        return None
+    """The table, or None when nothing is there yet; a table that can't be read fails."""
+    return None if modified_at(spark, path) is None else spark.read.parquet(path)
 
 
 def upsert_daily(spark: SparkSession, updates: DataFrame, table_path: str) -> None:

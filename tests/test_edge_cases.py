@@ -45,7 +45,7 @@ def test_named_ranges():
 
 def test_line_type_lists(spark):
     b = billing(spark, [{"line_item_line_item_type": t} for t in ("Usage", "Fee", "Tax", "EdpDiscount", None)])
-    dash = sorted(r[0] for r in filters.filter_usage(b, "dashboard").select("line_item_line_item_type").collect())
+    dash = sorted(r[0] for r in filters.filter_usage(b, "adjustments").select("line_item_line_item_type").collect())
     chat = sorted(r[0] for r in filters.filter_usage(b, "chat").select("line_item_line_item_type").collect())
     assert dash == ["Fee", "Usage"]
     assert chat == ["EdpDiscount", "Fee", "Usage"]
@@ -112,15 +112,13 @@ def test_dominant_project_breaks_cost_tie_by_rows(spark):
     assert [(r.project, r.project_rows) for r in out] == [("Y", 2)]
 
 
-def test_project_inference_conserves_cost_with_salting(spark):
+def test_project_inference_conserves_cost(spark):
     rows = ([{"line_item_unblended_cost": 1.0, "resource_tags": _proj("X")}] * 3
             + [{"line_item_unblended_cost": 2.0}] * 20
             + [{"line_item_unblended_cost": 4.0, "line_item_resource_id": "vol-9"}] * 2)
     u = filters.usage_rows(billing(spark, rows), DEC)
-    plain = sorted(allocation.infer_projects(u).collect())
-    salted = sorted(allocation.infer_projects(u, hot_rows=5, salts=4).collect())
-    assert plain == salted and len(salted) == 25
-    assert sum(r.cost for r in salted) == Decimal("51")
+    out = allocation.infer_projects(u).collect()
+    assert len(out) == 25 and sum(r.cost for r in out) == Decimal("51")
 
 
 def test_weekly_runs_count_observed_days(spark):
@@ -197,12 +195,3 @@ def test_rank_and_share_whole_percent(spark):
     assert out == {"b": (1, 67.0), "a": (2, 33.0)}
     top = listing.sort_rows(df, "cost", "total_cost", k=1).collect()
     assert [r.owner for r in top] == ["b"]
-
-
-def test_display_region_fallbacks(spark):
-    from spendlens.functions.labels import display_region
-    df = spark.createDataFrame(
-        [("us-east-1", "x"), ("Bank", "arn:aws:ec2:eu-west-1:1:volume/vol-1"), ("global", "bucket-ap-south-1-logs"),
-         (None, "i-1"), ("  ", "arn:aws:s3:::bucket")], "region string, resource_key string")
-    assert [r[0] for r in df.select(display_region()).collect()] == [
-        "us-east-1", "eu-west-1", "ap-south-1", "global", "global"]

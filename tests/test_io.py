@@ -87,7 +87,7 @@ def test_member_export_one_folder_per_owner(spark, scratch):
     u = filters.usage_rows(billing(spark, rows), Scope.of("2025-12-01", "2025-12-31"))
     back = exports.export_members(spark, allocation.owner_members(u), f"{scratch}/members")
     assert sorted(tuple(r) for r in back.collect()) == [("Team-A", "i-1", "EC2"), ("team-a", "vol-1", "Other")]
-    assert len(list(Path(f"{scratch}/members").glob("owner=*"))) == 2
+    assert len(list(Path(f"{scratch}/members/members").glob("folder=*"))) == 2
 
 
 def test_recommendation_export_folder(spark, scratch):

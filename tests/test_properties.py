@@ -35,8 +35,6 @@ def test_inference_conserves_cost_and_rows(spark, rows):
     by_project = allocation.cost_by_project(u).collect()
     assert sum((r.total_cost for r in by_project), Decimal(0)) == total
     assert sum(r.row_count for r in by_project) == len(costed)
-    salted = sorted(allocation.infer_projects(u, hot_rows=2, salts=3).collect())
-    assert salted == sorted(inferred)
 
 
 @SETTINGS
