@@ -21,9 +21,9 @@ BUNDLES_PER_SHARD = 128
 ROWS_PER_CELL = 100_000
 
 #: Null texts count as empty, so that both are one group.
-_TEXT = F.coalesce("text", F.lit(""))
-_SIZE = F.octet_length(_TEXT).cast("long") + ROW_BYTES
-_KEY = F.struct(F.xxhash64(_TEXT).alias("h1"), F.hash(F.reverse(_TEXT)).alias("h2"))
+_TEXT = "coalesce(text, '')"
+_SIZE = f"cast(octet_length({_TEXT}) as long) + {ROW_BYTES}"
+_KEY = f"struct(xxhash64({_TEXT}) as h1, hash(reverse({_TEXT})) as h2)"
 
 
 def place_longest_first(sizes: dict, shards: int) -> dict:
@@ -48,9 +48,9 @@ def assign_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     spark = docs.sparkSession
     bundles = shards * BUNDLES_PER_SHARD
     bundle = F.pmod("key.h1", F.lit(bundles)).cast("int")
-    groups = docs.select(_KEY.alias("key"), _SIZE.alias("size")).groupBy("key").agg(F.sum("size").alias("size"))
+    groups = docs.selectExpr(f"{_KEY} as key", f"{_SIZE} as size").groupBy("key").agg(F.sum("size").alias("size"))
     groups = groups.withColumn("bundle", bundle)
-    total = docs.agg(F.sum(_SIZE)).first()[0] or 0
+    total = docs.agg(F.sum(F.expr(_SIZE))).first()[0] or 0
     large = F.col("size") * shards * LARGE_PARTS > total
     # At most shards x LARGE_PARTS groups can each be that large.
     alone = [(tuple(r.key), r.size) for r in groups.where(large).select("key", "size").collect()]
@@ -59,7 +59,7 @@ def assign_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
 
     by_key = spark.createDataFrame([(*k, placed[k]) for k, _ in alone], "h1 long, h2 int, alone int")
     by_bundle = spark.createDataFrame([(*k, placed[k]) for k, _ in bundled], "bundle int, gathered int")
-    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "shard"]).alias("row"), _KEY.alias("key"))
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "shard"]).alias("row"), F.expr(_KEY).alias("key"))
     dealt = keyed.withColumn("bundle", bundle).join(
         F.broadcast(by_key), (F.col("key.h1") == by_key.h1) & (F.col("key.h2") == by_key.h2), "left").join(
         F.broadcast(by_bundle), "bundle", "left")
@@ -75,7 +75,7 @@ def number_slots(docs: DataFrame, shards: int = 40) -> DataFrame:
     null, since one more shard would move rows between the others.
     """
     rows = assign_shards(docs.select("doc_id", "text"), shards).select(
-        "doc_id", _SIZE.alias("size"), F.crc32(_TEXT).alias("text_crc32"), "shard")
+        "doc_id", F.expr(_SIZE).alias("size"), F.expr(f"crc32({_TEXT})").alias("text_crc32"), "shard")
     cells = 1 + docs.count() // (shards * ROWS_PER_CELL)
     rows = rows.withColumn("cell", F.pmod(F.xxhash64("doc_id"), F.lit(cells)))
     counts = rows.groupBy("shard", "cell").agg(F.count("*").alias("n"))
