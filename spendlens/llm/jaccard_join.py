@@ -23,7 +23,7 @@ from spendlens.session import materialize
 PERCENT = 75
 #: Shingles that a task sees this often are counted; up to so many of the most frequent ones are ordered last.
 SEEN_OFTEN = 3
-FREQUENT_SHINGLES = 200_000
+FREQUENT_SHINGLES = 1_000_000
 #: A text must share at most so many shingles of its prefix before a pair is verified.
 MOST_MATCHES = 8
 #: What verifying one pair costs, in rows of the prefix join.
@@ -46,7 +46,7 @@ def _set_id(tokens: np.ndarray) -> int:
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for every document, and then one for every shingle that this task has seen often."""
     names = ["doc_id", "n_shingles", "set_id", "token", "seen"]
-    common, held, size = [], [], 0
+    common, held, size, done = [], [], 0, set()
 
     def often() -> tuple[np.ndarray, np.ndarray]:
         tokens, counts = np.unique(np.concatenate(held) if held else np.zeros(0, np.uint64), return_counts=True)
@@ -56,8 +56,10 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n, ids = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
         for row, tokens in _sets(batch.column(1)):
             n[row], ids[row] = len(tokens), _set_id(tokens)
-            held.append(tokens)
-            size += len(tokens)
+            if ids[row] not in done:  # copies say nothing about how common a shingle is
+                done.add(ids[row])
+                held.append(tokens)
+                size += len(tokens)
             if size > 2_000_000:
                 common.append(often())
                 held, size = [], 0
@@ -100,7 +102,7 @@ def _index(docs: DataFrame, order: PrefixOrder) -> DataFrame:
     """A row for every shingle in the prefix of every distinct set."""
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
-        names = ["token", "set_id", "n", "matches"]
+        names = ["token", "set_id", "n", "matches", "place"]
         for batch in batches:
             parts = []
             for _, tokens in _sets(batch.column(0)):
@@ -112,9 +114,10 @@ def _index(docs: DataFrame, order: PrefixOrder) -> DataFrame:
                 sizes = [len(p[0]) for p in parts]
                 columns = [np.concatenate([p[0] for p in parts]).view(np.int64)] + [
                     np.repeat(np.array([p[k] for p in parts], kind), sizes) for k, kind in ((1, np.int64), (2, np.int32), (3, np.int32))]
+                columns.append(np.concatenate([np.arange(size, dtype=np.int32) for size in sizes]))
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], names)
 
-    return docs.select("text").mapInArrow(index, "token long, set_id long, n int, matches int")
+    return docs.select("text").mapInArrow(index, "token long, set_id long, n int, matches int, place int")
 
 
 def _shared(entries: DataFrame) -> DataFrame:
@@ -123,7 +126,7 @@ def _shared(entries: DataFrame) -> DataFrame:
     Reads entries sorted by shingle as a stream, so a frequent one needs no more
     memory than a rare one.
     """
-    names = ["token", "set_id", "n", "matches", "leader", "leader_n"]
+    names = ["token", "set_id", "n", "matches", "place", "leader", "leader_n"]
 
     def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, leader, open_run = None, None, False
@@ -131,13 +134,13 @@ def _shared(entries: DataFrame) -> DataFrame:
             columns = [c.to_numpy(zero_copy_only=False) for c in batch.columns]
             if held is not None:
                 columns = [np.r_[h, c] for h, c in zip(held, columns)]
-            token, set_id, n, _ = columns
+            token, set_id, n = columns[:3]
             if not len(token):
                 continue
             # Copies of a set from different tasks are one entry.
             keep = np.r_[True, (token[1:] != token[:-1]) | (set_id[1:] != set_id[:-1])]
             columns = [c[keep] for c in columns]
-            token, set_id, n, _ = columns
+            token, set_id, n = columns[:3]
             new = np.r_[True, token[1:] != token[:-1]]
             head = np.maximum.accumulate(np.where(new, np.arange(len(token)), 0))
             lead, lead_n = set_id[head], n[head]
@@ -155,7 +158,7 @@ def _shared(entries: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([pa.array(c) for c in (*held, np.array([leader[0]]), np.array([leader[1]], np.int32))], names)
 
     return entries.repartition("token").sortWithinPartitions("token", "set_id").mapInArrow(
-        share, "token long, set_id long, n int, matches int, leader long, leader_n int")
+        share, "token long, set_id long, n int, matches int, place int, leader long, leader_n int")
 
 
 #: Bits of the filter that leaves out texts in no pair before others are shuffled: 4 MB at most.
@@ -181,6 +184,15 @@ def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     return docs.where(F.pandas_udf(met, "boolean")(place))
 
 
+#: Rows with two sets in them that go to Python at once.
+PAIR_BATCH = 1_000
+
+
+def _most_met(met: DataFrame) -> DataFrame:
+    counts = met.groupBy("set_id", "leader").count()
+    return counts.groupBy(F.col("set_id").alias("a")).agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
+
+
 def _verify(spark: SparkSession, docs: DataFrame, members: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
     """Of ``pairs (a, b)`` of sets, those that are similar, compared shingle by shingle."""
     pairs = materialize(spark, pairs, "pairs")
@@ -206,7 +218,14 @@ def _verify(spark: SparkSession, docs: DataFrame, members: DataFrame, pairs: Dat
             yield pd.Series(out, dtype=bool)
 
     left, right = sets.selectExpr("set_id a", "tokens x"), sets.selectExpr("set_id b", "tokens y")
-    return pairs.join(left, "a").join(right, "b").where(F.pandas_udf(similar, "boolean")("x", "y")).select("a", "b")
+    found = pairs.join(left, "a").join(right, "b").where(F.pandas_udf(similar, "boolean")("x", "y")).select("a", "b")
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(batch)
+    spark.conf.set(batch, PAIR_BATCH)
+    try:
+        return materialize(spark, found, "links")
+    finally:
+        spark.conf.set(batch, before)
 
 
 def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
@@ -234,29 +253,25 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
     shared = materialize(spark, _shared(_index(docs, order)), "shared-shingles")
     near = lambda a, b: f"100L * least({a}, {b}) >= {percent}L * greatest({a}, {b})"
-    led = shared.where("set_id <> leader").where(near("n", "leader_n")).groupBy("set_id", "leader").count()
-    led = led.groupBy(F.col("set_id").alias("a")).agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
-    links = materialize(spark, _verify(spark, docs, members, led, percent), "links")
+    links = _verify(spark, docs, members, _most_met(shared.where("set_id <> leader").where(near("n", "leader_n"))), percent)
     grouped = connected_components(spark, links)
-
-    entries = shared.join(grouped, shared.set_id == grouped.node, "left").selectExpr(
-        "token", "set_id", "n", "matches", "coalesce(component, set_id) component")
-    entries = materialize(spark, entries, "grouped-shingles")
+    entries = materialize(spark, shared.join(grouped, shared.set_id == grouped.node, "left").selectExpr(
+        "token", "set_id", "n", "matches", "place", "coalesce(component, set_id) component"), "grouped-shingles")
     mixed = entries.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
     entries = entries.join(mixed, "token")
     left, right = entries.alias("l"), entries.alias("r")
-    pairs = left.join(right, F.expr(f"l.token = r.token and l.set_id < r.set_id and l.component <> r.component and {near('l.n', 'r.n')}")).groupBy(
-        F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b"), F.expr("l.n + r.n").alias("n"), F.expr("least(l.matches, r.matches)").alias("matches"),
-        F.expr(f"greatest(ceil(l.n * {percent}L / 100) - l.matches, ceil(r.n * {percent}L / 100) - r.matches)").alias("rest")).agg(F.count("*").alias("met"))
-    # Of the set whose prefix ends first in the global order, all that the prefixes don't share lies behind it.
-    possible = pairs.where(f"met >= matches and {100 + percent}L * (met + rest) >= {percent}L * n")
-    more = _verify(spark, docs, members, possible.select("a", "b"), percent)
+    # Similar sets of these sizes share at least so many shingles, the first of them this early in both prefixes.
+    least = f"ceil({percent}L * (l.n + r.n) / {100 + percent})"
+    early = " and ".join(f"{x}.place < {x}.n - {least} + {x}.matches" for x in ("l", "r"))
+    pairs = left.join(right, F.expr(f"l.token = r.token and l.set_id < r.set_id and l.component <> r.component and {near('l.n', 'r.n')} and {early}"))
+    pairs = pairs.groupBy(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b"), F.expr("least(l.matches, r.matches)").alias("matches")).count()
+    more = _verify(spark, docs, members, pairs.where("count >= matches").select("a", "b"), percent)
     grouped = connected_components(spark, links.union(more))
 
-    least = members.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first")).join(
+    first = members.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first")).join(
         grouped, F.col("set_id") == F.col("node"), "left").selectExpr("set_id", "first", "coalesce(component, set_id) component")
-    ids = least.groupBy("component").agg(F.min("first").alias("component_id"))
-    named = least.join(ids, "component").select("set_id", "component_id")
+    ids = first.groupBy("component").agg(F.min("first").alias("component_id"))
+    named = first.join(ids, "component").select("set_id", "component_id")
     return members.join(named, "set_id", "left").select(
         "doc_id", "n_shingles", F.when(F.col("n_shingles") > 0, F.col("component_id")).otherwise(F.col("doc_id")).alias("component_id"))
 
