@@ -13,9 +13,12 @@ from spendlens.llm import (chat_format, decontaminate, embedding_dedup, jaccard_
 #: Shares of all tokens that documents of low and high quality should have.
 QUALITY_SHARES = {"0": 0.05, "1": 0.95}
 SHARDS = 40
+#: Texts can be long, so fewer of them than usual go to a Python worker at once.
+TEXTS_AT_ONCE = 1_000
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
     return spark.read.parquet(f"{tables_dir}/{table}.parquet")
 
 
