@@ -28,6 +28,8 @@ FREQUENT_SHINGLES = 1_000_000
 MOST_MATCHES = 8
 #: What verifying one pair costs, in rows of the prefix join.
 VERIFY_COST = 4.0
+#: A set's parity marks: so many 64-bit numbers.
+MARKS = 16
 
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -43,9 +45,21 @@ def _set_id(tokens: np.ndarray) -> int:
     return int(mix(np.array([mix(tokens).sum(dtype=np.uint64)], np.uint64) + np.uint64(len(tokens)))[0].astype(np.int64))
 
 
+def _marks(tokens: np.ndarray) -> np.ndarray:
+    """A bit for each of ``64 * MARKS`` classes of shingles: whether the set holds an odd number of that class.
+
+    Where the bits of two sets differ, one of them holds a shingle that the other lacks.
+    """
+    odd = np.bincount((tokens % np.uint64(64 * MARKS)).astype(np.int64), minlength=64 * MARKS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for every document, and then one for every shingle that this task has seen often."""
-    names = ["doc_id", "n_shingles", "set_id", "token", "seen"]
+    """A row for every document, and then one for every shingle that this task has seen often.
+
+    Of documents with equal sets, the first that the task meets has the marks.
+    """
+    names = ["doc_id", "n_shingles", "set_id", "marks", "token", "seen"]
     common, held, size, done = [], [], 0, set()
 
     def often() -> tuple[np.ndarray, np.ndarray]:
@@ -53,21 +67,22 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return tokens[counts >= SEEN_OFTEN], counts[counts >= SEEN_OFTEN]
 
     for batch in batches:
-        n, ids = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
+        n, ids, marks = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64), [None] * batch.num_rows
         for row, tokens in _sets(batch.column(1)):
             n[row], ids[row] = len(tokens), _set_id(tokens)
             if ids[row] not in done:  # copies say nothing about how common a shingle is
                 done.add(ids[row])
+                marks[row] = _marks(tokens)
                 held.append(tokens)
                 size += len(tokens)
             if size > 2_000_000:
                 common.append(often())
                 held, size = [], 0
         none = pa.nulls(batch.num_rows, pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(ids), none, none], names)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(ids), pa.array(marks, pa.list_(pa.int64())), none, none], names)
     for tokens, counts in [*common, often()]:
         none = pa.nulls(len(tokens), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.array(tokens.view(np.int64)), pa.array(counts.astype(np.int64))], names)
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(tokens), pa.list_(pa.int64())), pa.array(tokens.view(np.int64)), pa.array(counts.astype(np.int64))], names)
 
 
 class PrefixOrder:
@@ -245,7 +260,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     """
     spark = docs.sparkSession
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    scan = materialize(spark, docs.mapInArrow(_scan, "doc_id long, n_shingles long, set_id long, token long, seen long"), "shingle-counts")
+    scan = materialize(spark, docs.mapInArrow(_scan, "doc_id long, n_shingles long, set_id long, marks array<long>, token long, seen long"), "shingle-counts")
     members = scan.where("doc_id is not null").select("doc_id", "n_shingles", "set_id")
     frequent = scan.where("token is not null").groupBy("token").agg(F.sum("seen").alias("seen")).orderBy(
         F.desc("seen"), "token").limit(FREQUENT_SHINGLES).toPandas()
@@ -258,12 +273,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     entries = materialize(spark, shared.join(grouped, shared.set_id == grouped.node, "left").selectExpr(
         "token", "set_id", "n", "matches", "place", "coalesce(component, set_id) component"), "grouped-shingles")
     mixed = entries.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
-    entries = entries.join(mixed, "token")
+    marks = scan.where("marks is not null").select("set_id", "marks").dropDuplicates(["set_id"])
+    entries = entries.join(mixed, "token").join(marks, "set_id")
     left, right = entries.alias("l"), entries.alias("r")
     # Similar sets of these sizes share at least so many shingles, the first of them this early in both prefixes.
     least = f"ceil({percent}L * (l.n + r.n) / {100 + percent})"
-    early = " and ".join(f"{x}.place < {x}.n - {least} + {x}.matches" for x in ("l", "r"))
-    pairs = left.join(right, F.expr(f"l.token = r.token and l.set_id < r.set_id and l.component <> r.component and {near('l.n', 'r.n')} and {early}"))
+    early = " and ".join(f"{x}.place < {x}.n - {least} + least(l.matches, r.matches)" for x in ("l", "r"))
+    # They differ in at most so many shingles, and in at least as many as their marks do.
+    apart = " + ".join(f"bit_count(l.marks[{i}] ^ r.marks[{i}])" for i in range(MARKS))
+    close = f"{100 + percent}L * ({apart}) <= {100 - percent}L * (l.n + r.n)"
+    pairs = left.join(right, F.expr(f"l.token = r.token and l.set_id < r.set_id and l.component <> r.component and {near('l.n', 'r.n')} and {early} and {close}"))
     pairs = pairs.groupBy(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b"), F.expr("least(l.matches, r.matches)").alias("matches")).count()
     more = _verify(spark, docs, members, pairs.where("count >= matches").select("a", "b"), percent)
     grouped = connected_components(spark, links.union(more))
