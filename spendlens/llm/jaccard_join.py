@@ -28,8 +28,11 @@ FREQUENT_SHINGLES = 1_000_000
 MOST_MATCHES = 8
 #: What verifying one pair costs, in rows of the prefix join.
 VERIFY_COST = 4.0
-#: A set's parity marks: so many 64-bit numbers.
+#: The short form of a set's parity marks: so many 64-bit numbers.
 MARKS = 16
+#: How often a set that is still apart from others it shares shingles with is compared with one of them,
+#: before all such pairs are listed.
+LEADER_ROUNDS = 2
 
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -46,20 +49,27 @@ def _set_id(tokens: np.ndarray) -> int:
 
 
 def _marks(tokens: np.ndarray) -> np.ndarray:
-    """A bit for each of ``64 * MARKS`` classes of shingles: whether the set holds an odd number of that class.
+    """A bit for each class of shingles: whether the set holds an odd number of that class.
 
     Where the bits of two sets differ, one of them holds a shingle that the other lacks.
+    There are about as many classes as shingles, a power of two, so larger sets are
+    told apart as well as small ones. Marks fold to fewer classes by exclusive or.
     """
-    odd = np.bincount((tokens % np.uint64(64 * MARKS)).astype(np.int64), minlength=64 * MARKS) & 1
+    classes = max(64 * MARKS, 1 << (len(tokens) - 1).bit_length()) if len(tokens) else 64 * MARKS
+    odd = np.bincount((tokens % np.uint64(classes)).astype(np.int64), minlength=classes) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
+def _fold(marks: np.ndarray, size: int) -> np.ndarray:
+    return np.bitwise_xor.reduce(marks.reshape(-1, size), axis=0)
+
+
 def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row for every document, and then one for every shingle that this task has seen often.
 
     Of documents with equal sets, the first that the task meets has the marks.
     """
-    names = ["doc_id", "n_shingles", "set_id", "marks", "token", "seen"]
+    names = ["doc_id", "n_shingles", "set_id", "marks", "all_marks", "token", "seen"]
     common, held, size, done = [], [], 0, set()
 
     def often() -> tuple[np.ndarray, np.ndarray]:
@@ -67,22 +77,26 @@ def _scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return tokens[counts >= SEEN_OFTEN], counts[counts >= SEEN_OFTEN]
 
     for batch in batches:
-        n, ids, marks = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64), [None] * batch.num_rows
+        n, ids = np.zeros(batch.num_rows, np.int64), np.zeros(batch.num_rows, np.int64)
+        marks, all_marks = [None] * batch.num_rows, [None] * batch.num_rows
         for row, tokens in _sets(batch.column(1)):
             n[row], ids[row] = len(tokens), _set_id(tokens)
             if ids[row] not in done:  # copies say nothing about how common a shingle is
                 done.add(ids[row])
-                marks[row] = _marks(tokens)
+                every = _marks(tokens)
+                marks[row], all_marks[row] = _fold(every, MARKS), every.tobytes()
                 held.append(tokens)
                 size += len(tokens)
             if size > 2_000_000:
                 common.append(often())
                 held, size = [], 0
         none = pa.nulls(batch.num_rows, pa.int64())
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(ids), pa.array(marks, pa.list_(pa.int64())), none, none], names)
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(ids), pa.array(marks, pa.list_(pa.int64())),
+                                          pa.array(all_marks, pa.binary()), none, none], names)
     for tokens, counts in [*common, often()]:
         none = pa.nulls(len(tokens), pa.int64())
-        yield pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(tokens), pa.list_(pa.int64())), pa.array(tokens.view(np.int64)), pa.array(counts.astype(np.int64))], names)
+        yield pa.RecordBatch.from_arrays([none, none, none, pa.nulls(len(tokens), pa.list_(pa.int64())), pa.nulls(len(tokens), pa.binary()),
+                                          pa.array(tokens.view(np.int64)), pa.array(counts.astype(np.int64))], names)
 
 
 class PrefixOrder:
@@ -208,9 +222,42 @@ def _most_met(met: DataFrame) -> DataFrame:
     return counts.groupBy(F.col("set_id").alias("a")).agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
 
 
-def _verify(spark: SparkSession, docs: DataFrame, members: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
-    """Of ``pairs (a, b)`` of sets, those that are similar, compared shingle by shingle."""
-    pairs = materialize(spark, pairs, "pairs")
+def _between_groups(spark: SparkSession, entries: DataFrame, links: DataFrame) -> DataFrame:
+    """``entries`` with the group that ``links`` give their set, for shingles that more than one group has."""
+    grouped, entries = connected_components(spark, links), entries.drop("component")
+    entries = materialize(spark, entries.join(grouped, entries.set_id == grouped.node, "left").selectExpr(
+        "token", "set_id", "n", "matches", "place", "coalesce(component, set_id) component"), "grouped-shingles")
+    mixed = entries.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
+    return entries.join(mixed.select("token"), "token")
+
+
+def _met_leaders(entries: DataFrame, turn: int) -> DataFrame:
+    """Each set with the leaders of its shingles that are in other groups; every ``turn`` has other leaders."""
+    order = F.xxhash64("set_id", F.lit(turn))
+    leaders = entries.groupBy("token").agg(*[F.min_by(c, order).alias(name) for c, name in (
+        ("set_id", "leader"), ("n", "leader_n"), ("component", "leader_component"))])
+    return entries.join(leaders, "token").where("component <> leader_component")
+
+
+def _may_be_similar(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
+    """``pairs`` without those whose marks alone prove them too different."""
+    def close(columns: Iterator[tuple[pd.Series, ...]]) -> Iterator[pd.Series]:
+        for left, right, total in columns:
+            out = []
+            for x, y, n in zip(left, right, total):
+                x, y = np.frombuffer(x, np.int64), np.frombuffer(y, np.int64)
+                size = min(len(x), len(y))
+                apart = int(np.bitwise_count((_fold(x, size) ^ _fold(y, size)).view(np.uint64)).sum())
+                out.append((100 + percent) * apart <= (100 - percent) * n)
+            yield pd.Series(out, dtype=bool)
+
+    left, right = marks.selectExpr("set_id a", "all_marks x", "n_shingles n"), marks.selectExpr("set_id b", "all_marks y", "n_shingles m")
+    return pairs.join(left, "a").join(right, "b").where(F.pandas_udf(close, "boolean")("x", "y", F.expr("n + m"))).select("a", "b")
+
+
+def _verify(spark: SparkSession, docs: DataFrame, members: DataFrame, marks: DataFrame, pairs: DataFrame, percent: int) -> DataFrame:
+    """Of ``pairs (a, b)`` of sets, those that are similar, compared shingle by shingle unless their marks rule it out."""
+    pairs = materialize(spark, _may_be_similar(pairs, marks, percent), "pairs")
     needed = pairs.select("a").union(pairs.select("b")).distinct()
     one_each = members.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
     wanted = materialize(spark, one_each.join(needed, one_each.set_id == needed.a, "left_semi"), "compared-sets")
@@ -254,27 +301,29 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     are ignored.
 
     Candidates come in two steps. First each set is compared with one other: the
-    leader of most of its shared shingles. This joins large groups of near copies without
-    listing their pairs. Then pairs that are still in different groups are taken
+    leader of most of its shared shingles. Sets still apart try again with other
+    leaders. This joins large groups of near copies without listing their pairs. Then pairs that are still in different groups are taken
     from all shared shingles. So every link between groups is found.
     """
     spark = docs.sparkSession
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
-    scan = materialize(spark, docs.mapInArrow(_scan, "doc_id long, n_shingles long, set_id long, marks array<long>, token long, seen long"), "shingle-counts")
+    scan = materialize(spark, docs.mapInArrow(
+        _scan, "doc_id long, n_shingles long, set_id long, marks array<long>, all_marks binary, token long, seen long"), "shingle-counts")
     members = scan.where("doc_id is not null").select("doc_id", "n_shingles", "set_id")
     frequent = scan.where("token is not null").groupBy("token").agg(F.sum("seen").alias("seen")).orderBy(
         F.desc("seen"), "token").limit(FREQUENT_SHINGLES).toPandas()
     order = PrefixOrder(frequent["token"].to_numpy(np.int64).view(np.uint64), frequent["seen"].to_numpy(np.int64), percent)
+    marks = materialize(spark, scan.where("marks is not null").select("set_id", "n_shingles", "marks", "all_marks").dropDuplicates(["set_id"]), "marks")
 
-    shared = materialize(spark, _shared(_index(docs, order)), "shared-shingles")
+    entries = materialize(spark, _shared(_index(docs, order)), "shared-shingles")
     near = lambda a, b: f"100L * least({a}, {b}) >= {percent}L * greatest({a}, {b})"
-    links = _verify(spark, docs, members, _most_met(shared.where("set_id <> leader").where(near("n", "leader_n"))), percent)
-    grouped = connected_components(spark, links)
-    entries = materialize(spark, shared.join(grouped, shared.set_id == grouped.node, "left").selectExpr(
-        "token", "set_id", "n", "matches", "place", "coalesce(component, set_id) component"), "grouped-shingles")
-    mixed = entries.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high").select("token")
-    marks = scan.where("marks is not null").select("set_id", "marks").dropDuplicates(["set_id"])
-    entries = entries.join(mixed, "token").join(marks, "set_id")
+    met = entries.where("set_id <> leader")
+    links = _verify(spark, docs, members, marks, _most_met(met.where(near("n", "leader_n"))), percent)
+    for turn in range(LEADER_ROUNDS):
+        entries = _between_groups(spark, entries, links)
+        met = _met_leaders(entries, turn)
+        links = links.union(_verify(spark, docs, members, marks, _most_met(met.where(near("n", "leader_n"))), percent))
+    entries = _between_groups(spark, entries, links).join(marks.select("set_id", "marks"), "set_id")
     left, right = entries.alias("l"), entries.alias("r")
     # Similar sets of these sizes share at least so many shingles, the first of them this early in both prefixes.
     least = f"ceil({percent}L * (l.n + r.n) / {100 + percent})"
@@ -284,7 +333,7 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     close = f"{100 + percent}L * ({apart}) <= {100 - percent}L * (l.n + r.n)"
     pairs = left.join(right, F.expr(f"l.token = r.token and l.set_id < r.set_id and l.component <> r.component and {near('l.n', 'r.n')} and {early} and {close}"))
     pairs = pairs.groupBy(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b"), F.expr("least(l.matches, r.matches)").alias("matches")).count()
-    more = _verify(spark, docs, members, pairs.where("count >= matches").select("a", "b"), percent)
+    more = _verify(spark, docs, members, marks, pairs.where("count >= matches").select("a", "b"), percent)
     grouped = connected_components(spark, links.union(more))
 
     first = members.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("first")).join(
