@@ -30,9 +30,7 @@ MOST_MATCHES = 8
 VERIFY_COST = 4.0
 #: The short form of a set's parity marks: so many 64-bit numbers.
 MARKS = 16
-#: How often a set that is still apart from others it shares shingles with is compared with one of them,
-#: before all such pairs are listed.
-LEADER_ROUNDS = 2
+
 
 
 def _sets(texts: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
@@ -231,12 +229,20 @@ def _between_groups(spark: SparkSession, entries: DataFrame, links: DataFrame) -
     return entries.join(mixed.select("token"), "token")
 
 
-def _met_leaders(entries: DataFrame, turn: int) -> DataFrame:
-    """Each set with the leaders of its shingles that are in other groups; every ``turn`` has other leaders."""
-    order = F.xxhash64("set_id", F.lit(turn))
-    leaders = entries.groupBy("token").agg(*[F.min_by(c, order).alias(name) for c, name in (
-        ("set_id", "leader"), ("n", "leader_n"), ("component", "leader_component"))])
-    return entries.join(leaders, "token").where("component <> leader_component")
+def _possible(percent: int) -> str:
+    """Whether entries ``l`` and ``r`` of one shingle can be of similar sets that are in different groups."""
+    # Similar sets of these sizes share at least so many shingles, the first of them this early in both prefixes.
+    least = f"ceil({percent}L * (l.n + r.n) / {100 + percent})"
+    early = " and ".join(f"{x}.place < {x}.n - {least} + least(l.matches, r.matches)" for x in ("l", "r"))
+    return f"l.token = r.token and l.component <> r.component and 100L * least(l.n, r.n) >= {percent}L * greatest(l.n, r.n) and {early}"
+
+
+def _met_leaders(entries: DataFrame, percent: int) -> DataFrame:
+    """Pairs of each set with the leaders of its shingles: at most one for an entry. Every shingle picks its leader at random."""
+    order = F.xxhash64("set_id", "token")
+    leaders = entries.groupBy("token").agg(*[F.min_by(c, order).alias(c) for c in ("set_id", "n", "matches", "place", "component")])
+    met = entries.alias("l").join(leaders.alias("r"), F.expr(_possible(percent)))
+    return met.select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b")).distinct()
 
 
 def _may_be_similar(pairs: DataFrame, marks: DataFrame, percent: int) -> DataFrame:
@@ -301,8 +307,8 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     are ignored.
 
     Candidates come in two steps. First each set is compared with one other: the
-    leader of most of its shared shingles. Sets still apart try again with other
-    leaders. This joins large groups of near copies without listing their pairs. Then pairs that are still in different groups are taken
+    leader of most of its shared shingles. Sets still apart are then compared
+    with a leader for each of their shingles. This joins large groups of near copies without listing their pairs. Then pairs that are still in different groups are taken
     from all shared shingles. So every link between groups is found.
     """
     spark = docs.sparkSession
@@ -316,22 +322,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     marks = materialize(spark, scan.where("marks is not null").select("set_id", "n_shingles", "marks", "all_marks").dropDuplicates(["set_id"]), "marks")
 
     entries = materialize(spark, _shared(_index(docs, order)), "shared-shingles")
-    near = lambda a, b: f"100L * least({a}, {b}) >= {percent}L * greatest({a}, {b})"
-    met = entries.where("set_id <> leader")
-    links = _verify(spark, docs, members, marks, _most_met(met.where(near("n", "leader_n"))), percent)
-    for turn in range(LEADER_ROUNDS):
-        entries = _between_groups(spark, entries, links)
-        met = _met_leaders(entries, turn)
-        links = links.union(_verify(spark, docs, members, marks, _most_met(met.where(near("n", "leader_n"))), percent))
+    met = entries.where(f"set_id <> leader and 100L * least(n, leader_n) >= {percent}L * greatest(n, leader_n)")
+    links = _verify(spark, docs, members, marks, _most_met(met), percent)
+    entries = _between_groups(spark, entries, links)
+    links = links.union(_verify(spark, docs, members, marks, _met_leaders(entries, percent), percent))
     entries = _between_groups(spark, entries, links).join(marks.select("set_id", "marks"), "set_id")
     left, right = entries.alias("l"), entries.alias("r")
-    # Similar sets of these sizes share at least so many shingles, the first of them this early in both prefixes.
-    least = f"ceil({percent}L * (l.n + r.n) / {100 + percent})"
-    early = " and ".join(f"{x}.place < {x}.n - {least} + least(l.matches, r.matches)" for x in ("l", "r"))
     # They differ in at most so many shingles, and in at least as many as their marks do.
     apart = " + ".join(f"bit_count(l.marks[{i}] ^ r.marks[{i}])" for i in range(MARKS))
     close = f"{100 + percent}L * ({apart}) <= {100 - percent}L * (l.n + r.n)"
-    pairs = left.join(right, F.expr(f"l.token = r.token and l.set_id < r.set_id and l.component <> r.component and {near('l.n', 'r.n')} and {early} and {close}"))
+    pairs = left.join(right, F.expr(f"{_possible(percent)} and l.set_id < r.set_id and {close}"))
     pairs = pairs.groupBy(F.col("l.set_id").alias("a"), F.col("r.set_id").alias("b"), F.expr("least(l.matches, r.matches)").alias("matches")).count()
     more = _verify(spark, docs, members, marks, pairs.where("count >= matches").select("a", "b"), percent)
     grouped = connected_components(spark, links.union(more))
