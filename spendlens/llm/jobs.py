@@ -57,7 +57,7 @@ def benchmark_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Documents without passages of three or more lines that stand earlier in the corpus."""
+    """Documents without passages of three or more lines, or whole shorter texts, that stand earlier in the corpus."""
     return line_dedup.remove_repeated_passages(read(spark, tables_dir, "documents"))
 
 

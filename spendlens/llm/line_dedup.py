@@ -1,4 +1,4 @@
-"""Remove passages of three or more lines that already stand earlier in the corpus."""
+"""Remove passages of three or more lines, and whole shorter texts, that already stand earlier in the corpus."""
 
 from __future__ import annotations
 
@@ -9,13 +9,18 @@ WINDOW = 3
 
 
 def _windows(docs: DataFrame) -> DataFrame:
-    """Two 64-bit hashes of every run of three consecutive lines, with its place."""
+    """Two hashes of every run of three consecutive lines, with its place; a shorter text is one run.
+
+    Lines that a short text lacks are null and leave the hashes as they are, so
+    it equals neither a run of three lines nor a text with more or fewer lines.
+    """
     def hashed(i):
-        lines = [F.element_at("lines", i + k) for k in range(1, WINDOW + 1)]
-        return F.when(F.trim(F.concat(*lines)) != "", F.struct(F.xxhash64(*lines).alias("h1"), F.hash(*reversed(lines)).alias("h2")))
+        lines = [F.get("lines", i + k) for k in range(WINDOW)]
+        return F.when(F.trim(F.concat_ws("", *lines)) != "", F.struct(F.xxhash64(*lines).alias("h1"), F.hash(*reversed(lines)).alias("h2")))
 
-    lines = docs.select("doc_id", F.split("text", "\n").alias("lines")).where(F.size("lines") >= WINDOW)
-    runs = lines.select("doc_id", F.posexplode(F.transform(F.sequence(F.lit(0), F.size("lines") - WINDOW), hashed)).alias("line", "h"))
+    lines = docs.where("text is not null").select("doc_id", F.split("text", "\n").alias("lines"))
+    last = F.greatest(F.size("lines") - WINDOW, F.lit(0))
+    runs = lines.select("doc_id", F.posexplode(F.transform(F.sequence(F.lit(0), last), hashed)).alias("line", "h"))
     return runs.where("h is not null").select("doc_id", "line", "h.h1", "h.h2")
 
 
@@ -28,7 +33,8 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
     somewhere earlier. Returns the input's ``doc_id``, the remaining ``text``,
     ``n_lines`` before and ``n_removed``.
 
-    Texts of fewer than three lines have no window and stay; windows of blank
+    A text of one or two lines is one window of its own: it goes whole if an
+    earlier text equals it, and stays if it is only part of one. Windows of blank
     lines are not compared; a null text stays null with no lines. Other columns
     are ignored.
     """
@@ -45,4 +51,4 @@ def remove_repeated_passages(docs: DataFrame) -> DataFrame:
         F.when(F.col("covered").isNull(), F.col("text")).otherwise(
             F.array_join(F.transform(kept, lambda i: F.element_at(lines, i + 1)), "\n")).alias("text"),
         F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).cast("long").alias("n_lines"),
-        F.coalesce(F.size("covered"), F.lit(0)).cast("long").alias("n_removed"))
+        F.when(F.col("covered").isNull(), 0).otherwise(F.size(lines) - F.size(kept)).cast("long").alias("n_removed"))

@@ -101,6 +101,14 @@ def test_repeated_passages_go_once(spark):
     assert found == {1: (a, 0), 2: ("x\ny", 4), 3: ("l1\nl2", 0), 4: (None, 0), 5: ("z", 4), 6: ("\n\n\n\n", 0), 7: ("", 0)}
 
 
+def test_repeated_short_texts_go_whole(spark):
+    rows = [(1, "a b"), (2, "a b"), (3, "a b\nc"), (4, "a b\nc"), (5, "a b\nc\n"), (6, "c"), (7, ""), (8, ""), (9, "a b")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: (r.text, r.n_lines, r.n_removed) for r in line_dedup.remove_repeated_passages(docs).collect()}
+    assert found == {1: ("a b", 1, 0), 2: ("", 1, 1), 3: ("a b\nc", 2, 0), 4: ("", 2, 2), 5: ("a b\nc\n", 3, 0), 6: ("c", 1, 0),
+                     7: ("", 1, 0), 8: ("", 1, 0), 9: ("", 1, 1)}
+
+
 def test_shards_keep_copies_together(spark, docs):
     rows = sharding.number_slots(docs, 4).collect()
     texts, shard = texts_of(docs), {r.doc_id: r.shard for r in rows}
