@@ -9,10 +9,11 @@ positions tell where it stands.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.text_hashes import ALPHANUMERIC, hash_words, text_slices
@@ -204,14 +205,52 @@ def _shards(batches: Iterator[pa.RecordBatch], limit: int = SHARD_BYTES) -> Iter
         yield pa.Table.from_batches(held)
 
 
-def _blocks(benchmark: DataFrame, limit: int) -> Iterator[list[tuple[str, str]]]:
-    """Benchmark items as (id, text), in blocks of bounded size; null texts have no words."""
+def _count_blocks(benchmark: DataFrame, limit: int) -> int:
+    return 1 + (benchmark.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // limit
+
+
+def _blocks(benchmark: DataFrame, n: int) -> Iterator[list[tuple[str, str]]]:
+    """Benchmark items as (id, text), in ``n`` blocks; null texts have no words."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.coalesce("text", F.lit("")).alias("text"))
-    n = 1 + (items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // limit
     for k in range(n):
         yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item"), F.lit(n)) == k).collect()]
 
 
+def _search(texts: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
+    """What ``items`` have in common with every row of ``texts (id, text)``; ``starts`` are the first bytes of the hit words."""
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        phrases = Phrases(items)
+        for shard in _shards(batches):
+            n_words, hits, spans = _find(shard["text"].combine_chunks(), phrases)
+            rows = range(len(n_words))
+            yield pa.RecordBatch.from_arrays([
+                shard["id"].combine_chunks(), pa.array(n_words),
+                pa.array([hits[i][0] if i in hits else [] for i in rows], pa.list_(pa.int64())),
+                pa.array([spans.get(i, []) for i in rows], pa.list_(pa.int64())),
+                pa.array([sorted(hits[i][1]) if i in hits else [] for i in rows], pa.list_(pa.string()))],
+                ["id", "n_words", "hit_words", "starts", "items"])
+
+    kind = texts.schema["id"].dataType.simpleString()
+    return texts.mapInArrow(search, f"id {kind}, n_words long, hit_words array<long>, starts array<long>, items array<string>")
+
+
+def _text_id() -> Column:
+    return F.sha2(F.coalesce("text", F.lit("")), 256)
+
+
+def _search_blocks(docs: DataFrame, benchmark: DataFrame, n: int) -> DataFrame:
+    """What all blocks together find in each distinct text, which ``id`` names by its hash.
+
+    Every block is searched in the text as it is, so the blocks' hits add up to
+    those of an undivided search.
+    """
+    texts = docs.select(_text_id().alias("id"), "text")
+    found = reduce(DataFrame.union, [_search(texts, items) for items in _blocks(benchmark, n)])
+    # Copies of a text have equal hits, so a set holds one array for each block at most.
+    merged = {c: F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c) for c in ("hit_words", "starts", "items")}
+    return found.groupBy("id").agg(F.max("n_words").alias("n_words"), *merged.values())
+
+
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``doc_id``, ``n_words``, ``hit_words`` (indexes of words inside benchmark passages) and ``items`` of every document.
 
@@ -221,31 +260,13 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, block_bytes:
     if the benchmark is empty. A large benchmark is searched in blocks, each
     over all documents. Other columns are ignored.
     """
-    schema = "doc_id long, n_words long, hit_words array<long>, items array<string>"
-
-    def searched(items: list[tuple[str, str]]) -> DataFrame:
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            phrases = Phrases(items)
-            for shard in _shards(batches):
-                n_words, hits, _ = _find(shard["text"].combine_chunks(), phrases)
-                rows = range(len(n_words))
-                yield pa.RecordBatch.from_arrays([
-                    shard["doc_id"].combine_chunks(), pa.array(n_words),
-                    pa.array([hits[i][0] if i in hits else [] for i in rows], pa.list_(pa.int64())),
-                    pa.array([sorted(hits[i][1]) if i in hits else [] for i in rows], pa.list_(pa.string()))],
-                    ["doc_id", "n_words", "hit_words", "items"])
-
-        return docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(search, schema)
-
-    parts = [searched(items) for items in _blocks(benchmark, block_bytes)]
-    if len(parts) == 1:
-        return parts[0]
-    found = parts[0]
-    for part in parts[1:]:
-        found = found.union(part)
-    return found.groupBy("doc_id").agg(
-        F.max("n_words").alias("n_words"), F.array_distinct(F.flatten(F.collect_list("hit_words"))).alias("hit_words"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
+    n = _count_blocks(benchmark, block_bytes)
+    if n == 1:
+        found = _search(docs.withColumnRenamed("doc_id", "id"), next(_blocks(benchmark, n))).withColumnRenamed("id", "doc_id")
+    else:
+        found = docs.select("doc_id", _text_id().alias("id")).join(_search_blocks(docs, benchmark, n), "id")
+    return found.select("doc_id", "n_words", "hit_words", "items")
 
 
 def digest_passages(found: DataFrame) -> DataFrame:
@@ -265,31 +286,45 @@ def _cut(text: str, starts: np.ndarray) -> str:
     return data[(owner < 0) | ~gone[owner]].tobytes().decode()
 
 
+def _cut_rows(shard: pa.Table, spans: dict[int, np.ndarray]) -> pa.Table:
+    """``shard`` with the words that start at these bytes cut from the texts of these rows."""
+    texts = shard["text"].to_pylist()
+    for row, starts in spans.items():
+        texts[row] = _cut(texts[row], starts)
+    shard = shard.set_column(shard.schema.get_field_index("text"), "text", pa.array(texts, shard.schema.field("text").type))
+    if "n_chars" in shard.column_names:
+        counts = shard["n_chars"].to_pylist()
+        for row in spans:
+            counts[row] = len(texts[row])
+        shard = shard.set_column(shard.schema.get_field_index("n_chars"), "n_chars", pa.array(counts, shard.schema.field("n_chars").type))
+    return shard
+
+
 def remove_benchmark_passages(docs: DataFrame, benchmark: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     """``docs`` with benchmark passages cut from ``text``; all columns and rows stay.
 
-    Overlapping passages are cut as one span. ``n_chars``, if there, is counted
-    anew for changed texts. Texts without passages stay as they are.
+    Overlapping passages are cut as one span, also if a large benchmark is
+    searched in blocks: a text is cut once, when the hits of all blocks are known.
+    ``n_chars``, if there, is counted anew for changed texts. Texts without
+    passages stay as they are.
     """
-    spark_schema = docs.schema
+    n = _count_blocks(benchmark, block_bytes)
+    if n == 1:
+        items = next(_blocks(benchmark, n))
 
-    for items in _blocks(benchmark, block_bytes):
-        def clean(batches: Iterator[pa.RecordBatch], items=items) -> Iterator[pa.RecordBatch]:
+        def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             phrases = Phrases(items)
             for shard in _shards(batches):
-                _, _, spans = _find(shard["text"].combine_chunks(), phrases)
-                texts = shard["text"].to_pylist()
-                for row, starts in spans.items():
-                    texts[row] = _cut(texts[row], starts)
-                shard = shard.set_column(shard.schema.get_field_index("text"), "text", pa.array(texts, shard.schema.field("text").type))
-                if "n_chars" in shard.column_names:
-                    counts = shard["n_chars"].to_pylist()
-                    for row in spans:
-                        counts[row] = len(texts[row])
-                    shard = shard.set_column(shard.schema.get_field_index("n_chars"), "n_chars", pa.array(counts, shard.schema.field("n_chars").type))
-                yield from shard.to_batches()
-
-        docs = docs.mapInArrow(clean, spark_schema)
-    return docs
+                yield from _cut_rows(shard, _find(shard["text"].combine_chunks(), phrases)[2]).to_batches()
+
+        return docs.mapInArrow(clean, docs.schema)
 
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            spans = {row: np.array(starts) for row, starts in enumerate(batch.column(batch.num_columns - 1).to_pylist()) if starts}
+            shard = pa.Table.from_batches([batch])
+            yield from _cut_rows(shard.remove_column(shard.num_columns - 1), spans).to_batches()
 
+    found = _search_blocks(docs, benchmark, n).where(F.size("starts") > 0).select("id", "starts")
+    rows = docs.select(_text_id().alias("id"), F.struct("*").alias("doc")).join(found, "id", "left")
+    return rows.select("doc.*", "starts").mapInArrow(cut, docs.schema)

@@ -83,6 +83,20 @@ def test_benchmark_passages_match_brute_force(spark, docs):
     assert decontaminate.find_benchmark_passages(docs, benchmark.limit(0)).where("size(items) > 0").count() == 0
 
 
+def test_benchmark_blocks_cut_what_one_block_cuts(spark):
+    words = [f"b{i}" for i in range(59)]
+    benchmark = spark.createDataFrame([(i, " ".join(words[i:i + 14])) for i in range(0, 46, 5)], "item_id long, text string")
+    rows = [(1, "start " + " ".join(words) + " end"), (1, "other " + " ".join(words[3:30])), (None, " ".join(words[7:40]) + " last"), (None, None),
+            (2, " ".join(words[:9]) + " clean " + " ".join(words[9:12]))]
+    docs = spark.createDataFrame([(*r, len(r[1] or "")) for r in rows], "doc_id long, text string, n_chars long")
+    whole, parts = ([tuple(r) for r in decontaminate.remove_benchmark_passages(docs, benchmark, size).collect()] for size in (1 << 20, 60))
+    assert sorted(parts, key=str) == sorted(whole, key=str)
+    assert (1, "start end", 9) in parts
+    whole, parts = ([(r.doc_id, r.n_words, sorted(r.hit_words), r.items) for r in decontaminate.find_benchmark_passages(docs, benchmark, size).collect()]
+                    for size in (1 << 20, 60))
+    assert sorted(parts, key=str) == sorted(whole, key=str)
+
+
 def test_full_text_index_finds_every_place():
     symbols = np.random.default_rng(3).integers(0, 4, 500)
     index = decontaminate.FMIndex(np.append(np.r_[0, symbols], 0))
