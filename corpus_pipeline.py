@@ -31,7 +31,7 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def mix_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents so that quality domains have their target shares of tokens."""
     classifier = mixing.fit_domains(docs, jobs.quality_labels(spark, sf_dir))
-    return mixing.mix_documents(docs, mixing.fit_rates(docs, classifier, jobs.QUALITY_SHARES))
+    return mixing.mix_documents(docs, classifier, jobs.QUALITY_SHARES)
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -269,9 +269,15 @@ def _verify(spark: SparkSession, docs: DataFrame, members: DataFrame, marks: Dat
     wanted = materialize(spark, one_each.join(needed, one_each.set_id == needed.a, "left_semi"), "compared-sets")
 
     def spell(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: set[int] = set()
         for batch in batches:
-            sets = [tokens.tobytes() for _, tokens in _sets(batch.column(1))]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.binary())], ["set_id", "tokens"])
+            ids, sets = [], []
+            for set_id, (_, tokens) in zip(batch.column(0).to_pylist(), _sets(batch.column(1))):
+                if set_id not in done:  # rows can share an id
+                    done.add(set_id)
+                    ids.append(set_id)
+                    sets.append(tokens.tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(ids, pa.int64()), pa.array(sets, pa.binary())], ["set_id", "tokens"])
 
     sets = _only(docs, wanted).join(wanted, "doc_id").select("set_id", "text").mapInArrow(spell, "set_id long, tokens binary")
 
@@ -345,6 +351,20 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
 
 
 def keep_one_of_each_group(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
-    """``docs`` with the document of least id of every near-duplicate group; all columns stay."""
-    others = near_duplicate_groups(docs, percent).where("doc_id <> component_id").select("doc_id")
-    return docs.join(others, "doc_id", "left_anti").select(*[F.col(f"`{c}`") for c in docs.columns])
+    """``docs`` with the document of least id of every near-duplicate group; all columns stay.
+
+    Rows are told apart by id and text together, so ids can be null or repeated.
+    A null id comes after all others, and of rows with equal id and text one
+    stays. Texts without words are in no group and all stay.
+    """
+    doc_id = F.col("doc_id").cast("long")
+    key = F.xxhash64(doc_id, "text").alias("key")
+    groups = near_duplicate_groups(docs.select(key.alias("doc_id"), "text"), percent).where("n_shingles > 0")
+    groups = materialize(docs.sparkSession, groups.groupBy(F.col("doc_id").alias("key"), "component_id").count(), "groups")
+    ids = docs.select(key, doc_id.alias("id")).distinct()
+    first = groups.join(ids, "key").groupBy("component_id").agg(F.min_by("key", F.struct(F.isnull("id"), "id", "key")).alias("key"))
+    rows = docs.select(key, F.struct("*").alias("doc")).join(groups.join(first, "key", "left_anti"), "key", "left_anti")
+    repeated = groups.where("count > 1").select("key")
+    if not repeated.isEmpty():
+        rows = rows.join(repeated, "key", "left_anti").union(rows.join(repeated, "key", "left_semi").dropDuplicates(["key"]))
+    return rows.select("doc.*")

@@ -10,8 +10,9 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.text_hashes import SPACED, hash_words, text_slices
@@ -85,6 +86,10 @@ def fit_domains(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> Dom
     return DomainClassifier(domains, x, np.array([domains.index(r.domain) for r in seen], np.int64))
 
 
+def _matrix(column: pa.Array, n_domains: int) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(-1, n_domains)
+
+
 def _rates(p: np.ndarray, pulls: list[np.ndarray]) -> np.ndarray:
     """Repeat the steps taken so far for documents with domain probabilities ``p``."""
     rate = np.ones(len(p))
@@ -93,20 +98,17 @@ def _rates(p: np.ndarray, pulls: list[np.ndarray]) -> np.ndarray:
     return rate
 
 
-def fit_rates(docs: DataFrame, classifier: DomainClassifier, shares: dict[str, float], steps: int = STEPS) -> DataFrame:
-    """``doc_id``, ``n_tokens``, ``rate`` and ``copies`` of every document.
+def _rounding_key() -> Column:
+    """What decides whether a rate is rounded up: the id, or the text where the id is null."""
+    return F.coalesce(F.col("doc_id").cast("long"), F.xxhash64("text"))
 
-    The rates minimise the squared gap between the expected tokens of each
-    domain and ``shares`` of all tokens. Domains that ``shares`` does not name
-    have the target 0; shares of domains that no document can belong to are left
-    out and the others scaled to 1. A step depends on a document's
-    probabilities only, so the driver keeps one short vector for each step and tasks
-    repeat the steps; no state is kept for each document.
 
-    ``copies`` is the rate rounded up or down by a hash of the id, so that its mean
-    is the rate. Texts without words, or null, have no tokens and the rate that
-    their probabilities give. Other columns are ignored.
-    """
+def _round(rate: Column, key: Column) -> Column:
+    return F.floor(rate + F.pmod(F.xxhash64(key), F.lit(1 << 30)) / (1 << 30)).cast("int")
+
+
+def _fit(docs: DataFrame, classifier: DomainClassifier, shares: dict[str, float], steps: int) -> tuple[DataFrame, list[np.ndarray]]:
+    """``doc_id``, ``key``, ``n_tokens`` and domain probabilities ``p`` of every document, and the steps that lead to its rate."""
     spark = docs.sparkSession
     n_domains = len(classifier.domains)
 
@@ -114,20 +116,18 @@ def fit_rates(docs: DataFrame, classifier: DomainClassifier, shares: dict[str, f
         for batch in batches:
             n, x = _describe(batch.column(1))
             p = classifier.probabilities(x)
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(n), pa.array(list(p), pa.list_(pa.float64()))], ["doc_id", "n_tokens", "p"])
-
-    soft = materialize(spark, docs.selectExpr("cast(doc_id as long) doc_id", "text").mapInArrow(
-        describe, "doc_id long, n_tokens long, p array<double>"), "domain-probabilities")
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(2), pa.array(n), pa.array(list(p), pa.list_(pa.float64()))],
+                                             ["doc_id", "key", "n_tokens", "p"])
 
-    def matrix(column: pa.Array) -> np.ndarray:
-        return column.flatten().to_numpy().reshape(-1, n_domains)
+    soft = materialize(spark, docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", _rounding_key().alias("key")).mapInArrow(
+        describe, "doc_id long, key long, n_tokens long, p array<double>"), "domain-probabilities")
 
     def totals(pulls: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         """Expected tokens of each domain at the present rates, and what a unit pull on each domain changes."""
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((n_domains, n_domains + 1))
             for batch in batches:
-                n, p = batch.column(0).to_numpy(), matrix(batch.column(1))
+                n, p = batch.column(0).to_numpy(), _matrix(batch.column(1), n_domains)
                 rate = _rates(p, pulls)
                 sums[:, 0] += p.T @ (n * rate)
                 sums[:, 1:] += p.T @ (p * (n * (rate > 0))[:, None])
@@ -151,16 +151,48 @@ def fit_rates(docs: DataFrame, classifier: DomainClassifier, shares: dict[str, f
         # Row sums bound how far a step can overshoot, as all changes have one sign.
         pulls.append(gap / np.maximum(change.sum(1), 1e-9))
         have, change = totals(pulls)
+    return soft, pulls
+
+
+def fit_rates(docs: DataFrame, classifier: DomainClassifier, shares: dict[str, float], steps: int = STEPS) -> DataFrame:
+    """``doc_id``, ``n_tokens``, ``rate`` and ``copies`` of every document.
+
+    The rates minimise the squared gap between the expected tokens of each
+    domain and ``shares`` of all tokens. Domains that ``shares`` does not name
+    have the target 0; shares of domains that no document can belong to are left
+    out and the others scaled to 1. A step depends on a document's
+    probabilities only, so the driver keeps one short vector for each step and tasks
+    repeat the steps; no state is kept for each document.
+
+    ``copies`` is the rate rounded up or down by a hash of the id, or of the text
+    where the id is null, so that its mean is the rate. Texts without words, or
+    null, have no tokens and the rate that their probabilities give. Other columns
+    are ignored.
+    """
+    soft, pulls = _fit(docs, classifier, shares, steps)
+    n_domains = len(classifier.domains)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(_rates(matrix(batch.column(2)), pulls))], ["doc_id", "n_tokens", "rate"])
+            rates = pa.array(_rates(_matrix(batch.column(3), n_domains), pulls))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], rates], ["doc_id", "key", "n_tokens", "rate"])
 
-    even = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30)
-    return soft.mapInArrow(rate, "doc_id long, n_tokens long, rate double").withColumn("copies", F.floor(F.col("rate") + even).cast("int"))
+    rated = soft.mapInArrow(rate, "doc_id long, key long, n_tokens long, rate double")
+    return rated.select("doc_id", "n_tokens", "rate", _round(F.col("rate"), F.col("key")).alias("copies"))
+
+
+def mix_documents(docs: DataFrame, classifier: DomainClassifier, shares: dict[str, float], steps: int = STEPS) -> DataFrame:
+    """``docs`` with every row repeated as often as ``fit_rates`` says; rows with no copies go, all columns stay.
+
+    A row's rate follows from its own text, so no join by id is needed, and ids
+    can be null or repeated.
+    """
+    _, pulls = _fit(docs, classifier, shares, steps)
 
+    def rate(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for texts in columns:
+            yield pd.Series(_rates(classifier.probabilities(_describe(pa.Array.from_pandas(texts, type=pa.string()))[1]), pulls))
 
-def mix_documents(docs: DataFrame, rates: DataFrame) -> DataFrame:
-    """``docs`` with every row repeated ``copies`` times; rows with no copies go, all columns stay."""
-    copies = rates.selectExpr("doc_id", "explode(array_repeat(1, copies)) as one").select("doc_id")
-    return docs.join(copies, "doc_id").select(*[F.col(f"`{c}`") for c in docs.columns])
+    copies = _round(F.pandas_udf(rate, "double")("text"), _rounding_key())
+    rows = docs.select(F.struct("*").alias("doc"), copies.alias("copies"))
+    return rows.select("doc", F.explode(F.array_repeat(F.lit(1), F.col("copies")))).select("doc.*")

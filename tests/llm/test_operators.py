@@ -60,6 +60,13 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert sorted(r.doc_id for r in jaccard_join.keep_one_of_each_group(docs).collect()) == sorted(set(expected.values()))
 
 
+def test_one_of_each_group_stays_with_odd_ids(spark):
+    a, b, c = text(20, 60), text(21, 60), text(22, 60)
+    rows = [(None, a), (None, a + " tail"), (7, a), (3, b), (3, b), (3, c), (None, c), (None, text(23, 60)), (None, None), (None, None), (4, ""), (4, "")]
+    kept = jaccard_join.keep_one_of_each_group(spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()
+    assert sorted(map(tuple, kept), key=str) == sorted([(7, a), (3, b), (3, c), (None, text(23, 60)), (None, None), (None, None), (4, ""), (4, "")], key=str)
+
+
 def test_benchmark_passages_match_brute_force(spark, docs):
     texts = texts_of(docs)
     items = [(1, texts[10][:200]), (2, "Two"), (3, None), (4, texts[10][:60]), (None, text(9, 30))]
@@ -233,5 +240,14 @@ def test_rates_meet_targets(spark):
     tokens = {r.domain: r.t for r in rates.join(frame, "doc_id").groupBy("domain").agg({"n_tokens": "sum"}).toDF("domain", "t").collect()}
     used = {r[0]: r[1] for r in rates.join(frame, "doc_id").selectExpr("domain", "rate * n_tokens t").groupBy("domain").sum("t").collect()}
     assert abs(used["bad"] / (used["good"] + used["bad"]) - 0.1) < 0.02 < tokens["bad"] / sum(v or 0 for v in tokens.values())
-    mixed = mixing.mix_documents(frame, rates)
+    mixed = mixing.mix_documents(frame, classifier, {"good": 0.9, "bad": 0.1})
     assert mixed.columns == frame.columns and mixed.count() == rates.groupBy().sum("copies").first()[0]
+
+
+def test_mixing_keeps_rows_with_odd_ids(spark):
+    rows = [(None, text(1, 30)), (None, text(2, 30)), (5, text(3, 30)), (5, text(3, 30)), (5, text(4, 30)), (6, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    # One domain with all tokens: every rate is 1.
+    classifier = mixing.fit_domains(docs, spark.createDataFrame([(5, "all")], "doc_id long, domain string"))
+    mixed = mixing.mix_documents(docs, classifier, {"all": 1.0})
+    assert sorted(map(tuple, mixed.collect()), key=str) == sorted(rows, key=str)
