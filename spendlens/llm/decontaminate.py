@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.llm.text_hashes import ALPHANUMERIC, hash_words, text_slices
+from spendlens.session import materialize
 
 WINDOW = 10
 SHARD_BYTES = 16 << 20
@@ -213,7 +214,7 @@ def _blocks(benchmark: DataFrame, n: int) -> Iterator[list[tuple[str, str]]]:
     """Benchmark items as (id, text), in ``n`` blocks; null texts have no words."""
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item"), F.coalesce("text", F.lit("")).alias("text"))
     for k in range(n):
-        yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item"), F.lit(n)) == k).collect()]
+        yield [tuple(r) for r in items.where(F.pmod(F.xxhash64("item", "text"), F.lit(n)) == k).collect()]
 
 
 def _search(texts: DataFrame, items: list[tuple[str, str]]) -> DataFrame:
@@ -242,10 +243,11 @@ def _search_blocks(docs: DataFrame, benchmark: DataFrame, n: int) -> DataFrame:
     """What all blocks together find in each distinct text, which ``id`` names by its hash.
 
     Every block is searched in the text as it is, so the blocks' hits add up to
-    those of an undivided search.
+    those of an undivided search. What a block finds is written to the shared
+    folder before the next block is read, so the driver never holds them all.
     """
     texts = docs.select(_text_id().alias("id"), "text")
-    found = reduce(DataFrame.union, [_search(texts, items) for items in _blocks(benchmark, n)])
+    found = reduce(DataFrame.union, [materialize(docs.sparkSession, _search(texts, items), "benchmark-block") for items in _blocks(benchmark, n)])
     # Copies of a text have equal hits, so a set holds one array for each block at most.
     merged = {c: F.array_sort(F.array_distinct(F.flatten(F.collect_set(c)))).alias(c) for c in ("hit_words", "starts", "items")}
     return found.groupBy("id").agg(F.max("n_words").alias("n_words"), *merged.values())

@@ -104,6 +104,25 @@ def test_benchmark_blocks_cut_what_one_block_cuts(spark):
     assert sorted(parts, key=str) == sorted(whole, key=str)
 
 
+def test_benchmark_blocks_are_written_one_by_one(spark, monkeypatch):
+    blocks, steps = decontaminate._blocks, []
+
+    def read(*args):
+        for items in blocks(*args):
+            steps.append("read")
+            yield items
+
+    def write(spark, df, name):
+        steps.append("written")
+        return df
+
+    monkeypatch.setattr(decontaminate, "_blocks", read)
+    monkeypatch.setattr(decontaminate, "materialize", write, raising=False)
+    benchmark = spark.createDataFrame([(None, text(i, 12)) for i in range(12)], "item_id long, text string")
+    decontaminate.find_benchmark_passages(benchmark.selectExpr("1 doc_id", "text"), benchmark, 150)
+    assert len(steps) > 4 and steps == ["read", "written"] * (len(steps) // 2)
+
+
 def test_full_text_index_finds_every_place():
     symbols = np.random.default_rng(3).integers(0, 4, 500)
     index = decontaminate.FMIndex(np.append(np.r_[0, symbols], 0))
