@@ -316,6 +316,9 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     leader of most of its shared shingles. Sets still apart are then compared
     with a leader for each of their shingles. This joins large groups of near copies without listing their pairs. Then pairs that are still in different groups are taken
     from all shared shingles. So every link between groups is found.
+
+    The result is groups, not links: pairs already in one group are not compared,
+    so neither the links within a group nor their number are known.
     """
     spark = docs.sparkSession
     docs = docs.selectExpr("cast(doc_id as long) doc_id", "text")
