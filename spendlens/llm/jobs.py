@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendlens.llm import (chat_format, decontaminate, embedding_dedup, jaccard_join, line_dedup, mixing, pii, sharding,
-                           token_counts, toxicity)
+from spendlens.llm import (centroid_clusters, chat_format, decontaminate, embedding_dedup, jaccard_join, licences, line_dedup,
+                           mixing, pii, sharding, spelling, token_counts, toxicity)
 
 #: Shares of all tokens that documents of low and high quality should have.
 QUALITY_SHARES = {"0": 0.05, "1": 0.95}
@@ -80,3 +80,18 @@ def chat_examples(conversations: DataFrame) -> DataFrame:
 def near_duplicate_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of nearly parallel embeddings with equal labels."""
     return embedding_dedup.near_duplicate_vectors(read(spark, tables_dir, "embeddings"))
+
+
+def spelling_variants(words: DataFrame) -> DataFrame:
+    """The usual spelling of every frequent word of ``words``, one row for each time a word stands in a text."""
+    return spelling.group_variants(spelling.count_words(words))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences that every document names or quotes."""
+    return licences.summarize_licences(licences.find_licences(read(spark, tables_dir, "documents")))
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding."""
+    return centroid_clusters.cluster_vectors(read(spark, tables_dir, "embeddings"))
