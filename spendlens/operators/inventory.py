@@ -237,10 +237,10 @@ def normalize_lifecycle(cmap: DataFrame, dmap: DataFrame) -> DataFrame:
                                "sample_deleter_ip")))
 
 
-def service_resource_inventory(b: DataFrame, cmap: DataFrame, dmap: DataFrame, service: str,
-                               start, end, as_of) -> DataFrame:
+def inventory_with_deleter(b: DataFrame, cmap: DataFrame, dmap: DataFrame, service: str,
+                           start, end, as_of) -> DataFrame:
     """Every billed resource of one service with cost, days seen, creator,
-    deleter, owner, project and lifecycle status."""
+    deletion and deleter, owner, project and lifecycle status."""
     res = _with_key(resource_costs(b, service, start, end))
     stale = F.lit(to_date(as_of) - dt.timedelta(days=1))
     out = (res.join(best_creation(cmap), "_key", "left").join(best_deletion(dmap), "_key", "left"))
@@ -248,16 +248,28 @@ def service_resource_inventory(b: DataFrame, cmap: DataFrame, dmap: DataFrame, s
               .when(F.col("last_seen") < stale, F.lit("likely_terminated")).otherwise(F.lit("running")))
     return out.select(
         "account_id", "resource_id", "product_code", F.coalesce("location", F.lit("unknown")).alias("region"),
-        "cost", "usage_types", "first_seen", "last_seen", "created_at", "created_by", "deleted_at",
+        "cost", "usage_types", "first_seen", "last_seen", "created_at", "created_by", "deleted_at", "deleted_by",
         status.alias("status"), F.coalesce("owner_tag", "created_by", F.lit("Unknown")).alias("owner"),
         F.coalesce("project_tag", F.lit("Unassigned")).alias("project"))
 
 
-def resource_inventory_merge(inv: DataFrame) -> DataFrame:
+def service_resource_inventory(b: DataFrame, cmap: DataFrame, dmap: DataFrame, service: str,
+                               start, end, as_of) -> DataFrame:
+    """Every billed resource of one service with cost, days seen, creator,
+    deletion, owner, project and lifecycle status."""
+    return inventory_with_deleter(b, cmap, dmap, service, start, end, as_of).drop("deleted_by")
+
+
+# What a merged resource takes from its costliest member, where the inventory has it.
+LEAD_COLUMNS = ["owner", "project", "first_seen", "created_at", "created_by", "deleted_at", "deleted_by"]
+
+
+def merged_resources(inv: DataFrame) -> DataFrame:
     """One row per canonical id: costs add, the costliest member (ties: smallest
-    id) gives the attributes, and status takes the most final lifecycle state."""
-    lead = F.min(F.struct((-F.col("cost")).alias("c"), F.col("resource_id").alias("r"), "account_id", "region",
-                          "owner", "project", "first_seen"))
+    id, account, region) gives the name and other attributes, and status takes
+    the most final lifecycle state."""
+    attributes = [c for c in LEAD_COLUMNS if c in inv.columns]
+    lead = F.min(F.struct((-F.col("cost")).alias("c"), F.col("resource_id").alias("name"), "account_id", "region", *attributes))
     rank = F.max(F.when(F.col("status") == "terminated", 2).when(F.col("status") == "likely_terminated", 1)
                  .otherwise(0))
     out = (inv.groupBy(canonical_id("resource_id").alias("canonical_id"))
@@ -265,10 +277,14 @@ def resource_inventory_merge(inv: DataFrame) -> DataFrame:
                 F.count(F.lit(1)).alias("member_count"), F.max("last_seen").alias("last_seen")))
     status = (F.when(F.col("_s") == 2, F.lit("terminated")).when(F.col("_s") == 1, F.lit("likely_terminated"))
               .otherwise(F.lit("Active")))
-    return out.select("canonical_id", F.col("_l.account_id").alias("account_id"), F.col("_l.region").alias("region"),
-                      "cost", status.alias("status"), F.col("_l.owner").alias("owner"),
-                      F.col("_l.project").alias("project"), F.col("_l.first_seen").alias("first_seen"),
-                      "last_seen", "member_count")
+    return out.select("canonical_id", "cost", status.alias("status"), "last_seen", "member_count",
+                      *[f"_l.{c}" for c in ("name", "account_id", "region", *attributes)])
+
+
+def resource_inventory_merge(inv: DataFrame) -> DataFrame:
+    """The merged inventory as reports show it."""
+    return merged_resources(inv).select("canonical_id", "account_id", "region", "cost", "status", "owner", "project",
+                                        "first_seen", "last_seen", "member_count")
 
 
 def search_rows(df: DataFrame, term: str, columns: list[str], equals: dict[str, str] | None = None) -> DataFrame:

@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendlens.functions import recs as R
-from spendlens.functions.resources import display_name
+from spendlens.functions import tags
+from spendlens.functions.money import SUM_TYPE, sum_cost
+from spendlens.functions.resources import canonical_id, display_name
 from spendlens.functions.text import contains_any, nonblank
 
 
@@ -233,3 +235,45 @@ def recommendation_history(recs: DataFrame) -> DataFrame:
     return found.select("recommendation_id", "last.account_id", "last.action_type", "first_date", "last_date", "snapshots",
                         (F.col("last_date") == newest).alias("is_open"), (zero - F.col("first.c")).alias("first_savings"),
                         (zero - F.col("last.c")).alias("last_savings"))
+
+
+def _resource(column: str) -> F.Column:
+    """A resource's canonical id without regard to case and outer spaces; NULL when blank."""
+    return F.lower(nonblank(canonical_id(column)))
+
+
+def charged_resources(u: DataFrame) -> DataFrame:
+    """One row per charged resource: its cost, and the owner and the project that most of it was charged to.
+
+    Charges are added up per resource, owner and project first, so a resource
+    with very many charges is a few rows before anything is compared.
+    """
+    sums = (u.select(_resource("line_item_resource_id").alias("resource"), tags.owner().alias("owner"), tags.project().alias("project"),
+                     "line_item_unblended_cost").where("resource is not null")
+            .groupBy("resource", "owner", "project").agg(sum_cost().alias("cost")))
+    named = F.array(*[F.struct(F.lit(kind).alias("kind"), F.col(kind).alias("name")) for kind in ("owner", "project")])
+    totals = (sums.select("resource", "cost", F.explode(named).alias("n")).groupBy("resource", "n.kind", "n.name")
+              .agg(F.sum("cost").cast(SUM_TYPE).alias("cost")))
+
+    def most(kind: str) -> F.Column:
+        best = F.min(F.when((F.col("kind") == kind) & F.col("name").isNotNull(), F.struct((-F.col("cost")).alias("c"), "name")))
+        return best["name"].alias(kind)
+
+    return totals.groupBy("resource").agg(
+        F.sum(F.when(F.col("kind") == "owner", F.col("cost"))).cast(SUM_TYPE).alias("billed_cost"), most("owner"), most("project"))
+
+
+def savings_action_list(recs: DataFrame, u: DataFrame) -> DataFrame:
+    """Who can act on each current recommendation: its resource's billed cost, main owner and main project.
+
+    One row per recommendation of the newest snapshot, with or without charges.
+    Of an id's rows the newest refresh counts, then the largest savings, then
+    the smallest ARN. A recommendation and a charge belong together when their
+    canonical ids are equal, whatever the account.
+    """
+    t, savings, arn = R.refresh_time(), R.savings(fallback_on_blank=True), F.col("resource_arn")
+    best = F.min(F.struct(t.isNull().alias("a"), (-F.unix_micros(t)).alias("b"), (-savings).alias("c"), arn.isNull().alias("d"), "resource_arn"))
+    current = latest_snapshot(recs).groupBy("recommendation_id").agg(best.alias("row")).select(
+        "recommendation_id", "row.resource_arn", (F.lit(0.0) - F.col("row.c")).alias("savings"))
+    return current.withColumn("resource", _resource("resource_arn")).join(charged_resources(u), "resource", "left").select(
+        "recommendation_id", "resource_arn", "savings", "billed_cost", "owner", "project")

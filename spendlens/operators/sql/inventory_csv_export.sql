@@ -34,6 +34,7 @@ inv AS (
          first_seen, last_seen, cbest.first_create AS created_at,
          replace(COALESCE(NULLIF(trim(cbest.sample_creator_username), ''), CASE WHEN strpos(cbest.sample_creator_arn, '/') > 0 THEN regexp_extract(cbest.sample_creator_arn, '[^/]*$') ELSE regexp_extract(cbest.sample_creator_arn, '[^:]*$') END), chr(10), ' ') AS created_by,
          dbest.last_delete AS deleted_at,
+         replace(COALESCE(NULLIF(trim(dbest.sample_deleter_username), ''), CASE WHEN strpos(dbest.sample_deleter_arn, '/') > 0 THEN regexp_extract(dbest.sample_deleter_arn, '[^/]*$') ELSE regexp_extract(dbest.sample_deleter_arn, '[^:]*$') END), chr(10), ' ') AS deleted_by,
          CASE WHEN dbest.last_delete IS NOT NULL THEN 'terminated'
               WHEN last_seen < DATE '{as_of}' - 1 THEN 'likely_terminated' ELSE 'running' END AS status,
          COALESCE(owner_tag, replace(COALESCE(NULLIF(trim(cbest.sample_creator_username), ''), CASE WHEN strpos(cbest.sample_creator_arn, '/') > 0 THEN regexp_extract(cbest.sample_creator_arn, '[^/]*$') ELSE regexp_extract(cbest.sample_creator_arn, '[^:]*$') END), chr(10), ' '), 'Unknown') AS owner,
@@ -42,14 +43,13 @@ inv AS (
           LEFT JOIN dbest ON dbest.k = lower(trim(rc.resource_id)))
 SELECT COALESCE(account_id, '') AS account_id, COALESCE(resource_id, '') AS resource_id,
        COALESCE(regexp_extract(resource_id, '[^/:]*$'), '') AS name,
-       COALESCE(CASE WHEN resource_id LIKE 'i-%' THEN 'EC2 Instance' WHEN resource_id LIKE 'vol-%' THEN 'Volume'
-            WHEN resource_id LIKE 'snap-%' THEN 'Snapshot' WHEN resource_id LIKE 'nat-%' THEN 'NAT Gateway'
-            WHEN resource_id LIKE 'eni-%' THEN 'Network Interface' ELSE product_code END, '') AS type,
+       COALESCE(CASE WHEN trim(regexp_extract(resource_id, '[^/:]*$')) LIKE 'i-%' THEN 'EC2 Instance' WHEN trim(regexp_extract(resource_id, '[^/:]*$')) LIKE 'vol-%' THEN 'Volume'
+            WHEN trim(regexp_extract(resource_id, '[^/:]*$')) LIKE 'snap-%' THEN 'Snapshot' WHEN trim(regexp_extract(resource_id, '[^/:]*$')) LIKE 'nat-%' THEN 'NAT Gateway'
+            WHEN trim(regexp_extract(resource_id, '[^/:]*$')) LIKE 'eni-%' THEN 'Network Interface' ELSE product_code END, '') AS type,
        COALESCE(region, '') AS region, COALESCE(owner, '') AS owner, COALESCE(project, '') AS project, COALESCE(status, '') AS status,
        COALESCE(strftime(last_seen, '%Y-%m-%d'), '') AS last_seen, COALESCE(strftime(first_seen, '%Y-%m-%d'), '') AS first_seen,
-       COALESCE(strftime(timezone('UTC', created_at), '%Y-%m-%dT%H:%M:%S.%gZ'), '') AS created_at, '' AS created_by,
-       COALESCE(strftime(timezone('UTC', deleted_at), '%Y-%m-%dT%H:%M:%S.%gZ'), '') AS deleted_at, '' AS deleted_by,
-       CASE WHEN strpos(CAST(cost AS VARCHAR), '.') > 0 THEN rtrim(rtrim(CAST(cost AS VARCHAR), '0'), '.')
-            ELSE CAST(cost AS VARCHAR) END AS cost,
+       COALESCE(strftime(timezone('UTC', created_at), '%Y-%m-%dT%H:%M:%S.%gZ'), '') AS created_at, COALESCE(created_by, '') AS created_by,
+       COALESCE(strftime(timezone('UTC', deleted_at), '%Y-%m-%dT%H:%M:%S.%gZ'), '') AS deleted_at, COALESCE(deleted_by, '') AS deleted_by,
+       CAST(cost AS VARCHAR) AS cost,
        COALESCE(usage_types, '') AS usage_types
 FROM inv

@@ -461,6 +461,18 @@ def service_resource_inventory(spark: SparkSession, tables_dir: str, service=SER
                                                 service, start, end, as_of)
 
 
+def _inventory_with_deleter(spark, tables_dir, service, start, end, as_of) -> DataFrame:
+    return inventory.inventory_with_deleter(read_billing(spark, tables_dir), read_lifecycle(spark, tables_dir, "creation_map"),
+                                            read_lifecycle(spark, tables_dir, "deletion_map"), service, start, end, as_of)
+
+
+def inventory_listing(spark: SparkSession, tables_dir: str, term="Session", status=None, region=None, sort="created",
+                      service=SERVICE, start=START, end=END, as_of=AS_OF) -> DataFrame:
+    """Find a service's resources by name, owner, creator or deleter, in order of cost, name or creation."""
+    inv = _inventory_with_deleter(spark, tables_dir, service, start, end, as_of)
+    return listing.inventory_listing(inv, term, status, region, sort)
+
+
 def resource_inventory_merge(spark: SparkSession, tables_dir: str, service=SERVICE, start=START, end=END,
                              as_of=AS_OF) -> DataFrame:
     return inventory.resource_inventory_merge(service_resource_inventory(spark, tables_dir, service, start, end, as_of))
@@ -502,7 +514,7 @@ def inventory_type_counts(spark: SparkSession, tables_dir: str, service=SERVICE,
 def inventory_csv_export(spark: SparkSession, tables_dir: str, service=SERVICE, start=START, end=END, as_of=AS_OF,
                          output=None) -> DataFrame:
     """Write the service inventory as one CSV with a header; return it read back."""
-    inv = service_resource_inventory(spark, tables_dir, service, start, end, as_of)
+    inv = _inventory_with_deleter(spark, tables_dir, service, start, end, as_of)
     return exports.export_inventory(spark, inv, output or new_output_dir(spark, "inventory_csv_export"))
 
 
@@ -557,6 +569,11 @@ def recommendations_feed(spark: SparkSession, tables_dir: str, account=None) ->
     return rec_ops.recommendations_feed(read_recommendations(spark, tables_dir), account)
 
 
+def savings_action_list(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    """Each current recommendation with what its resource cost and whom to ask about it."""
+    return rec_ops.savings_action_list(read_recommendations(spark, tables_dir), _usage(spark, tables_dir, start, end))
+
+
 def savings_summary(spark: SparkSession, tables_dir: str, account=None, severity=None) -> DataFrame:
     return rec_ops.savings_summary(recommendations_feed(spark, tables_dir, account), severity)
 

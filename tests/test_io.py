@@ -68,15 +68,18 @@ def test_stream_restart_matches_batch(spark, scratch):
 def test_inventory_csv_round_trip(spark, scratch):
     inv = spark.createDataFrame(
         [("1", 'i-"quoted", name', "AmazonEC2", "us", Decimal("1.5"), "BoxUsage, Other", dt.date(2025, 12, 1),
-          dt.date(2025, 12, 2), None, None, None, "running", "Ann, \"A\"\nB", "p")],
+          dt.date(2025, 12, 2), None, "Cy", None, "Di", "running", "Ann, \"A\"\nB", "p"),
+         ("1", "arn:aws:ec2:us:1:volume/ vol-7", "AmazonEC2", "us", Decimal("2"), "Gp3", None, None, None, None, None, None, None, None, None)],
         "account_id string, resource_id string, product_code string, region string, cost decimal(38,10), "
         "usage_types string, first_seen date, last_seen date, created_at timestamp, created_by string, "
-        "deleted_at timestamp, status string, owner string, project string")
-    back = exports.export_inventory(spark, inv, f"{scratch}/inv").collect()
-    assert len(back) == 1
-    r = back[0]
+        "deleted_at timestamp, deleted_by string, status string, owner string, project string")
+    back = sorted(exports.export_inventory(spark, inv, f"{scratch}/inv").collect(), key=lambda r: r.resource_id)
+    assert len(back) == 2
+    volume, r = back
+    assert (volume.name, volume.type, volume.cost, volume.created_by) == (" vol-7", "Volume", "2.0000000000", "")
     assert r.resource_id == 'i-"quoted", name' and r.owner == 'Ann, "A"\nB'
-    assert (r.cost, r.created_at, r.first_seen, r.type) == ("1.5", "", "2025-12-01", "EC2 Instance")
+    assert (r.cost, r.created_at, r.first_seen, r.type) == ("1.5000000000", "", "2025-12-01", "EC2 Instance")
+    assert (r.created_by, r.deleted_by) == ("Cy", "Di")
     assert len(list(Path(f"{scratch}/inv").glob("*.csv"))) == 1
 
 
