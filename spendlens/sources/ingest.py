@@ -7,13 +7,15 @@ partition overwrite), so a restarted ingest never duplicates rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlens.session import ensure_utc
 from spendlens.sources import schemas
-from spendlens.sources.tables import conform_billing, read_billing_raw
+from spendlens.sources.tables import billing_layouts, conform_billing
 
 OUTPUT_COLUMNS = [
     "identity_line_item_id", "line_item_usage_start_date", "usage_date", "bill_billing_period_start_date",
@@ -29,13 +31,15 @@ MAX_COST = 1e18
 
 def validate(raw: DataFrame) -> DataFrame:
     """Conform raw rows and add ``_reason``: NULL for valid rows, else why not."""
-    df = conform_billing(raw.withColumn("_cost", F.col("line_item_unblended_cost").try_cast("double")), keep=["_cost"])
+    given = F.col("line_item_unblended_cost") if "line_item_unblended_cost" in raw.columns else F.lit(None)
+    df = conform_billing(raw.withColumns({"_given": given.isNotNull(), "_cost": given.try_cast("double")}), keep=["_given", "_cost"])
     cost = F.col("_cost")
     reason = (F.when(F.col("line_item_usage_start_date").isNull(), F.lit("missing usage start"))
               .when(F.col("line_item_usage_account_id").isNull(), F.lit("missing usage account"))
               .when(F.isnan(cost) | (F.abs(cost) == float("inf")), F.lit("cost not finite"))
-              .when(F.abs(cost) >= MAX_COST, F.lit("cost out of range")))
-    return df.withColumn("_reason", reason).drop("_cost")
+              .when(F.abs(cost) >= MAX_COST, F.lit("cost out of range"))
+              .when(F.col("_given") & F.col("line_item_unblended_cost").isNull(), F.lit("cost not a number")))
+    return df.withColumn("_reason", reason).drop("_given", "_cost")
 
 
 def ingest_billing(spark: SparkSession, source: str, table_path: str, quarantine_path: str) -> DataFrame:
@@ -47,16 +51,18 @@ def ingest_billing(spark: SparkSession, source: str, table_path: str, quarantine
     each day's rows, and adaptive execution splits a day that is too large
     (a hot day is spread over several tasks) and merges small ones, so each
     date partition gets a few well-sized files instead of one small file per
-    input task.
+    input task. The files of ``source`` may differ in columns and column types.
     """
-    ensure_utc(spark)
-    checked = validate(read_billing_raw(spark, source))
-    good = checked.where(F.col("_reason").isNull()).select(*OUTPUT_COLUMNS)
+    checked = reduce(DataFrame.unionByName, [validate(raw) for raw in billing_layouts(spark, source)])
+    seen = Observation()
+    watched = checked.observe(seen, F.count("_reason").alias("bad"))
+    good = watched.where(F.col("_reason").isNull()).select(*OUTPUT_COLUMNS)
     bad = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     (good.hint("rebalance", "usage_date").sortWithinPartitions("usage_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("usage_date").parquet(table_path))
-    bad.write.mode("overwrite").parquet(quarantine_path)
+    # The source is read again only where there are rows to set aside.
+    (bad if seen.get["bad"] else spark.createDataFrame([], bad.schema)).write.mode("overwrite").parquet(quarantine_path)
     return read_ingested(spark, table_path)
 
 

@@ -8,13 +8,15 @@ frames; optional billing columns that do not exist become typed NULLs.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from spendlens.session import ensure_utc
 from spendlens.sources import schemas
-
+from spendlens.sources.layouts import find_layouts, read_layout
 
 CATALOG_PREFIX = "catalog:"
 
@@ -27,8 +29,8 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# Inferred Parquet schemas by (application, location, modification time).
-_FILE_SCHEMAS: dict[tuple[str, str, int], T.StructType] = {}
+# Parquet schemas and their files, by (application, location, modification time).
+_LAYOUTS: dict[tuple[str, str, int], list[tuple[T.StructType, list[str]]]] = {}
 
 
 def modified_at(spark: SparkSession, path: str) -> int | None:
@@ -40,46 +42,35 @@ def modified_at(spark: SparkSession, path: str) -> int | None:
     return fs.getFileStatus(jvm_path).getModificationTime()
 
 
-def _read_files(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet location, or None when it does not exist.
+def read_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
+    """One frame for each layout of a table location's files; none when it does not exist.
 
-    The schema Spark infers from the file footers is kept for the location
-    and its modification time, so repeated jobs over the same files skip
-    schema inference; a rewritten location is inferred again.
+    Mostly there is one. Where a column changed its type over time, files of
+    different types cannot be read together. What Spark finds in the file footers
+    is kept for the location and its modification time, so repeated jobs over
+    the same files skip schema inference; a rewritten location is read again.
+    Catalog tables keep their file listing and schema in the metastore.
     """
+    if path.startswith(CATALOG_PREFIX):
+        name = path[len(CATALOG_PREFIX):]
+        return [spark.table(name)] if spark.catalog.tableExists(name) else []
     stamp = modified_at(spark, path)
     if stamp is None:
-        return None
+        return []
     key = (spark.sparkContext.applicationId, path, stamp)
-    known = _FILE_SCHEMAS.get(key)
-    if known is not None:
-        return spark.read.schema(known).parquet(path)
-    # Files of one folder may have different columns; the schema holds them all.
-    df = spark.read.option("mergeSchema", "true").parquet(path)
-    _FILE_SCHEMAS[key] = df.schema
-    return df
-
+    if key not in _LAYOUTS:
+        _LAYOUTS[key] = find_layouts(spark, path)
+    return [read_layout(spark, path, schema, files) for schema, files in _LAYOUTS[key]]
 
-def load(spark: SparkSession, path: str) -> DataFrame:
-    """Read a table location from ``table_path``.
 
-    Catalog tables keep their file listing and schema in the metastore, so a
-    job over a large partitioned table does not list files or infer a schema
-    on every call.
-    """
-    if path.startswith(CATALOG_PREFIX):
-        return spark.table(path[len(CATALOG_PREFIX):])
-    df = _read_files(spark, path)
-    if df is None:
+def _required(frames: list[DataFrame], path: str) -> list[DataFrame]:
+    if not frames:
         raise FileNotFoundError(path)
-    return df
+    return frames
 
 
-def _read_parquet(spark: SparkSession, path: str) -> DataFrame | None:
-    if path.startswith(CATALOG_PREFIX):
-        name = path[len(CATALOG_PREFIX):]
-        return spark.table(name) if spark.catalog.tableExists(name) else None
-    return _read_files(spark, path)
+def _union(frames: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.unionByName, frames)
 
 
 def _timestamp(col: Column, dtype: T.DataType) -> Column:
@@ -100,7 +91,8 @@ def _columns(source: T.StructType, schema: T.StructType, overrides: dict | None
             if field.name in overrides:
                 src = overrides[field.name](src)
             elif present[field.name] != field.dataType:
-                src = src.cast(field.dataType)
+                # Text that is no such value reads as NULL.
+                src = src.try_cast(field.dataType)
         else:
             src = overrides.get(field.name, lambda c: c)(F.lit(None).cast(field.dataType))
         cols.append(src.alias(field.name))
@@ -116,12 +108,10 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, required: bool =
     """Read a declared table; an absent optional table is an empty typed frame."""
     ensure_utc(spark)
     schema = schemas.SCHEMAS[name]
-    df = _read_parquet(spark, table_path(tables_dir, name))
-    if df is None:
-        if required:
-            raise FileNotFoundError(table_path(tables_dir, name))
+    frames = read_layouts(spark, table_path(tables_dir, name))
+    if not frames and not required:
         return spark.createDataFrame([], schema)
-    return project_schema(df, schema)
+    return _union([project_schema(f, schema) for f in _required(frames, table_path(tables_dir, name))])
 
 
 def conform_billing(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
@@ -147,14 +137,22 @@ def conform_billing(raw: DataFrame, keep: list[str] | None = None) -> DataFrame:
 
 
 def read_billing_raw(spark: SparkSession, path: str) -> DataFrame:
-    """Scan billing line items from a Parquet location or catalog table, unconformed."""
+    """Scan billing line items from a Parquet location or catalog table, unconformed.
+
+    Files whose column types differ are brought to the declared raw types."""
+    frames = billing_layouts(spark, path)
+    return frames[0] if len(frames) == 1 else _union([project_schema(f, schemas.BILLING_RAW) for f in frames])
+
+
+def billing_layouts(spark: SparkSession, path: str) -> list[DataFrame]:
+    """Unconformed billing line items, one frame for each layout of the files."""
     ensure_utc(spark)
-    return load(spark, path)
+    return _required(read_layouts(spark, path), path)
 
 
 def read_billing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scan and conform the ``billing`` table of a folder of tables."""
-    return conform_billing(read_billing_raw(spark, table_path(tables_dir, "billing")))
+    return _union([conform_billing(f) for f in billing_layouts(spark, table_path(tables_dir, "billing"))])
 
 
 def read_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
