@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from spendlens.functions import labels, tags
 from spendlens.functions.money import SUM_TYPE, round_to, sum_cost
 from spendlens.functions.resources import canonical_id, inventory_type
-from spendlens.functions.text import actor_name, contains_any, nonblank
+from spendlens.functions.text import actor_name, arn_tail, contains_any, nonblank
 from spendlens.operators.filters import filter_dates
 from spendlens.scope import to_date
 
@@ -352,14 +352,18 @@ def resource_inventory_tags(costs: DataFrame) -> DataFrame:
 LIFECYCLE_WORDS = {"create": ["create", "launch", "run"], "delete": ["delete", "terminate", "remove"]}
 
 
+def lifecycle_key() -> Column:
+    """What audit events and lifecycle maps tell resources apart by: the lower-cased short id, else the ARN's tail."""
+    return F.lower(F.coalesce(nonblank("resource_short"), arn_tail(nonblank("resource_arn"))))
+
+
 def lifecycle_events(audit: DataFrame) -> DataFrame:
     """The first creation and the last deletion of every resource in the audit log."""
-    arn, short = nonblank("resource_arn"), nonblank("resource_short")
-    tail = F.when(arn.contains("/"), F.substring_index(arn, "/", -1)).otherwise(F.substring_index(arn, ":", -1))
+    arn = nonblank("resource_arn")
     name, t, actor, ip = F.lower("eventname"), F.col("eventtime_parsed"), F.col("useridentity_arn"), F.col("sourceipaddress")
     kinds = F.filter(F.array(*[F.when(contains_any(name, words), F.lit(kind)) for kind, words in LIFECYCLE_WORDS.items()]), lambda k: k.isNotNull())
     events = audit.where(t.isNotNull() & ~name.contains("tags")).select(
-        F.explode(kinds).alias("kind"), F.lower(F.coalesce(short, tail)).alias("resource_key"), arn.alias("arn"),
+        F.explode(kinds).alias("kind"), lifecycle_key().alias("resource_key"), arn.alias("arn"),
         t.alias("event_time"), actor.alias("actor_arn"), ip.alias("source_ip")).where("trim(resource_key) <> ''")
     micros = F.unix_micros("event_time")
     order = F.struct(F.when(F.col("kind") == "create", micros).otherwise(-micros).alias("o"), F.col("actor_arn").isNull().alias("a"), "actor_arn",

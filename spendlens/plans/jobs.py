@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from spendlens.functions import labels, tags
 from spendlens.functions import resources as res
 from spendlens.operators import (access, allocation, carbon as carbon_ops, categories, checks, filters, inventory,
-                                 listing)
+                                 lifecycle_maps, listing)
 from spendlens.operators import recommendations as rec_ops
 from spendlens.operators import spend, trends
 from spendlens.plans import report as report_plan
@@ -373,6 +373,12 @@ def visible_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
                                    read_access(spark, tables_dir, "portal_users"))
 
 
+def user_spend_overview(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    """What the accounts that each portal user may see cost, and the service that costs most there."""
+    return access.user_spend_overview(_usage(spark, tables_dir, start, end), read_access(spark, tables_dir, "accounts"),
+                                      read_access(spark, tables_dir, "account_grants"), read_access(spark, tables_dir, "portal_users"))
+
+
 # ---- ingest, stream, report ----------------------------------------------------
 
 def billing_ingest(spark: SparkSession, tables_dir: str, output=None) -> DataFrame:
@@ -505,6 +511,21 @@ def lifecycle_map_build(spark: SparkSession, tables_dir: str, output=None) -> Da
     return spark.read.schema(events.schema).parquet(*paths.values())
 
 
+def lifecycle_map_update(spark: SparkSession, tables_dir: str, since="2025-12-01", previous=None, output=None) -> DataFrame:
+    """Bring the creation and deletion maps up to date with audit events delivered since a date.
+
+    Writes both maps to ``output`` and returns them. Given the ``previous``
+    output, the update goes on from there and reads new delivery dates only.
+    """
+    audit = read_lifecycle(spark, tables_dir, "audit_events")
+    if previous:
+        stored, audit = lifecycle_maps.read_maps(spark, previous), lifecycle_maps.pending_events(spark, audit, previous)
+    else:
+        stored = lifecycle_maps.stored_events(read_lifecycle(spark, tables_dir, "creation_map"), read_lifecycle(spark, tables_dir, "deletion_map"))
+        audit = audit.where(F.concat_ws("-", "year", "month", "day") >= since)
+    return lifecycle_maps.update_maps(spark, stored, audit, output or new_output_dir(spark, "lifecycle_maps"), since, previous)
+
+
 def inventory_type_counts(spark: SparkSession, tables_dir: str, service=SERVICE, start=START, end=END,
                           as_of=AS_OF) -> DataFrame:
     """Count and cost per resource type of the merged inventory."""
