@@ -81,13 +81,28 @@ def _json(path: str) -> F.Column:
     return F.get_json_object(F.col("recommended_resource_details"), path)
 
 
+# How many values of an unknown configuration are shown.
+SHOWN_PAIRS = 6
+
+
+def _readable_pairs(json: F.Column) -> F.Column:
+    """The first values of a JSON object of any shape as ``key: value`` text, those of objects in it included; NULL if none."""
+    def entries(text: F.Column) -> F.Column:
+        return F.map_entries(F.from_json(text, "map<string,string>"))
+
+    values = F.flatten(F.transform(entries(json), lambda e: F.coalesce(F.when(e["value"].startswith("{"), entries(e["value"])), F.array(e))))
+    known = F.slice(F.filter(values, lambda e: e["value"].isNotNull()), 1, SHOWN_PAIRS)
+    return F.nullif(F.array_join(F.transform(known, lambda e: F.concat_ws(": ", e["key"], e["value"])), " · "), F.lit(""))
+
+
 def recommendation_details(recs: DataFrame) -> DataFrame:
     """One readable line per recommendation from the detail JSON's top-level shape.
 
-    Volumes: type, GiB, IOPS, MB/s. Reservations: count x instance, term.
-    Instances: type. Anything else: the whole configuration JSON. Of several
-    top-level keys, a volume comes before a reservation, an instance and the
-    rest. Invalid JSON and objects without keys give NULL.
+    Volumes: type, GiB, IOPS, MB/s. Reservations: count x instance, term,
+    payment, region. Instances: type, region. Anything else, and shapes without
+    these values: the first six values of the configuration with their names. Of
+    several top-level keys, a volume comes before a reservation, an instance and
+    the rest. Invalid JSON and objects without keys give NULL.
     """
     d = F.col("recommended_resource_details")
     keys = F.json_object_keys(d)
@@ -100,6 +115,7 @@ def recommendation_details(recs: DataFrame) -> DataFrame:
     low = F.lower("_top")
     recs = recs.withColumn("_top", top)
     conf = F.expr("get_json_object(recommended_resource_details, concat('$[\\'', _top, '\\'].configuration'))")
+    region = F.expr("get_json_object(recommended_resource_details, concat('$[\\'', _top, '\\'].region'))")
 
     def get(p: str) -> F.Column:
         return F.get_json_object(conf, p)
@@ -115,16 +131,17 @@ def recommendation_details(recs: DataFrame) -> DataFrame:
 
     reserved = F.concat_ws(" · ", F.concat_ws(" x ", bought("numberOfInstancesToPurchase"),
                                               F.coalesce(get("$.instance.type"), get("$.instanceType"))),
-                           bought("term"), bought("paymentOption"))
-    instance = F.coalesce(get("$.instance.type"), get("$.instance.dbInstanceClass"))
+                           bought("term"), bought("paymentOption"), F.coalesce(bought("reservedInstancesRegion"), region))
+    instance = F.concat_ws(" · ", F.coalesce(get("$.instance.type"), get("$.instance.dbInstanceClass")), region)
     kind = (F.when(low.contains("ebs") | low.contains("volume"), F.lit("volume"))
             .when(low.contains("reserved") | low.contains("reservation"), F.lit("reservation"))
             .when(low.contains("ec2") | low.contains("instance"), F.lit("instance"))
             .when(F.col("_top").isNotNull(), F.lit("other")))
     summary = (F.when(kind == "volume", volume).when(kind == "reservation", reserved)
-               .when(kind == "instance", instance).when(kind == "other", F.coalesce(conf, d)))
+               .when(kind == "instance", instance))
+    line = F.coalesce(R.nonempty(summary), _readable_pairs(conf), _readable_pairs(d))
     return recs.select("recommendation_id", F.col("_top").alias("detail_type"), kind.alias("detail_kind"),
-                       F.when(summary != "", summary).alias("summary"))
+                       F.when(F.try_parse_json(d).isNotNull(), line).alias("summary"))
 
 
 def volume_upgrades(recs: DataFrame) -> DataFrame:

@@ -118,6 +118,18 @@ def test_recommendation_detail_shapes(spark):
     assert found["1"] == "gp3 · 8 GiB" and found["2"] == "2 · OneYear" and "n" * 300 in found["3"]
 
 
+def test_unknown_recommendation_shapes_are_readable(spark):
+    lines = {
+        '{"fn": {"configuration": {"compute": {"size": 256, "arch": "arm"}, "on": true, "none": null, "list": [1, {"a": 2}]}}}':
+            'size: 256 · arch: arm · on: true · list: [1,{"a":2}]',
+        '{"b": 1, "a": {"x": {"deep": 2}}, "c": 3, "d": 4, "e": 5, "f": 6, "g": 7}': 'b: 1 · x: {"deep":2} · c: 3 · d: 4 · e: 5 · f: 6',
+        '{"ebsVolume": {"size": 5}}': "size: 5", '{"ec2Instance": {"region": "eu", "configuration": {"instance": {"type": "t3"}}}}': "t3 · eu",
+        '{"b": 1, "a": ': None, "[1, 2]": None, "7": None, "": None, '{"x": {}}': None}
+    df = spark.createDataFrame([(d, d) for d in lines] + [(None, None)], "recommendation_id string, recommended_resource_details string")
+    found = {r.recommendation_id: r.summary for r in recommendations.recommendation_details(df).collect()}
+    assert found == lines | {None: None}
+
+
 def test_tags_come_from_the_cheapest_member_that_has_them(spark):
     costs = spark.createDataFrame([("arn:aws:ec2:r:1:volume/vol-1", Decimal(1), "low", None), ("vol-1", Decimal(5), "high", "p"), ("vol-2", Decimal(1), "", None)],
                                   "resource_id string, cost decimal(38,10), owner_tag string, project_tag string")
