@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import tags
 from spendlens.functions.money import round_to, share_pct, sum_cost
+from spendlens.operators.spend import summarize_usage
+from spendlens.session import materialize
 
 DIMENSIONS = {"ou": tags.ou, "category": tags.category}
 
@@ -80,12 +82,19 @@ def drilldown(summary: DataFrame, top: DataFrame, details: DataFrame, dim: str,
         F.col(f"{prefix}_count").cast("long"))
 
 
+def _summarized(u: DataFrame) -> DataFrame:
+    """The view's parts all read the same small summary, so line items are read once."""
+    return materialize(u.sparkSession, summarize_usage(u), "usage_summary")
+
+
 def ou_drilldown(u: DataFrame) -> DataFrame:
+    u = _summarized(u)
     return drilldown(group_summary(u, "ou"), top_service_per_group(u, "ou"), group_accounts(u, "ou"),
                      "ou", ["account_id", "account_name"], "ou", "account")
 
 
 def category_drilldown(u: DataFrame) -> DataFrame:
+    u = _summarized(u)
     return drilldown(group_summary(u, "category"), top_service_per_group(u, "category"),
                      group_services(u, "category"), "category", ["product_code", "service_name"],
                      "category", "service")

@@ -20,6 +20,28 @@ ACCOUNT_NAME = "line_item_usage_account_name"
 PRODUCT_CODE = "line_item_product_code"
 
 
+# What usage rows are told apart by when they are added up; maps are cut down to the keys that breakdowns use.
+SUMMARY_KEYS = ["usage_date", ACCOUNT, PRODUCT_CODE, "product_location", "product_region_code", "bill_billing_entity"]
+SUMMARY_ENTRIES = {"product": ["product_name"], "cost_category": [tags.OU_KEY, tags.CATEGORY_KEY]}
+
+
+def summarize_usage(u: DataFrame) -> DataFrame:
+    """Add usage rows up per day, account, service and place, in the columns they had.
+
+    Breakdowns by account, service, region, unit or category give the same
+    result over these far fewer rows. Rows that charge something stay apart from
+    the others, so that an account with charges still counts as active. Figures
+    by resource, owner or project need the rows themselves.
+    """
+    entries = {f"{column}_{i}": F.try_element_at(column, F.lit(key))
+               for column, keys in SUMMARY_ENTRIES.items() for i, key in enumerate(keys)}
+    sums = u.groupBy(*SUMMARY_KEYS, (cost_or_zero() > 0).alias("charged"), *[value.alias(name) for name, value in entries.items()]).agg(
+        F.max(ACCOUNT_NAME).alias(ACCOUNT_NAME), sum_cost().alias(COST))
+    maps = [F.create_map(*[c for i, key in enumerate(keys) for c in (F.lit(key), F.col(f"{column}_{i}"))]).alias(column)
+            for column, keys in SUMMARY_ENTRIES.items()]
+    return sums.select(*SUMMARY_KEYS, ACCOUNT_NAME, COST, *maps)
+
+
 def total_cost(u: DataFrame) -> DataFrame:
     """One row: the exact total rounded to the cent; 0 on no rows."""
     return u.agg(round_to(sum_cost(), 2).alias("total_cost"))

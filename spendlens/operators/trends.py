@@ -19,6 +19,7 @@ from spendlens.functions import labels
 from spendlens.functions.money import SUM_TYPE, cost_or_zero, round_double, round_to, row_cents, sum_cost
 from spendlens.functions.text import after_last, nonblank
 from spendlens.scope import to_date
+from spendlens.session import materialize
 
 DAY = "usage_date"
 
@@ -53,6 +54,11 @@ def monthly_cost_trend(u: DataFrame) -> DataFrame:
             .agg(round_to(sum_cost(), 2).alias("total_cost")))
 
 
+def stored_series(daily: DataFrame) -> DataFrame:
+    """Write a daily series, one row per day and key, for steps that read it more than once."""
+    return materialize(daily.sparkSession, daily, "daily_series")
+
+
 def _observed(daily: DataFrame, period: str) -> DataFrame:
     """One row holding the sorted array of observed periods (bounded by the range)."""
     return daily.agg(F.array_sort(F.collect_set(period)).alias("_periods"))
@@ -61,6 +67,8 @@ def _observed(daily: DataFrame, period: str) -> DataFrame:
 def dense_series(daily: DataFrame, period: str, key: str, value: str) -> DataFrame:
     """Every observed period x every key, with 0 where a key has no value.
 
+    ``daily`` is read twice; see ``stored_series``.
+
     Each key collects its own (period, value) entries into a map, then walks
     the broadcast one-row array of observed periods; periods with no data at
     all stay absent. Output rows = periods x keys.
@@ -143,6 +151,7 @@ def service_resource_trends(u: DataFrame, k: int = 10) -> DataFrame:
     rows = u.where(rid.isNotNull() & code.isNotNull() & (code != ""))
     daily = (rows.groupBy(DAY, labels.service_alias(labels.service_raw()).alias("service"))
              .agg(sum_cost().alias("cost"), F.countDistinct(rid).alias("resources")))
+    daily = stored_series(daily)
     per_service = (daily.groupBy("service")
                    .agg(F.sum("cost").cast(SUM_TYPE).alias("total_cost"),
                         F.sum("resources").cast("long").alias("resource_days"),

@@ -21,7 +21,7 @@ from spendlens.operators import recommendations as rec_ops
 from spendlens.operators import spend, trends
 from spendlens.plans import report as report_plan
 from spendlens.scope import Scope, to_date
-from spendlens.session import materialize, new_output_dir
+from spendlens.session import materialize, new_output_dir, remove_own_folder
 from spendlens.sources import exports, ingest
 from spendlens.sources.tables import (read_access, read_billing, read_billing_raw, read_carbon, read_lifecycle,
                                       read_recommendations, table_path)
@@ -191,6 +191,10 @@ def daily_cost_by_service(spark: SparkSession, tables_dir: str, start=HISTORY_ST
     return trends.daily_cost_by_service(_usage(spark, tables_dir, start, end, account=account))
 
 
+def _daily_services(spark, tables_dir, start, end, account) -> DataFrame:
+    return trends.stored_series(daily_cost_by_service(spark, tables_dir, start, end, account))
+
+
 def daily_cost_trend(spark: SparkSession, tables_dir: str, start=START, end=END, account=None) -> DataFrame:
     return trends.daily_cost_trend(_usage(spark, tables_dir, start, end, account=account))
 
@@ -200,11 +204,11 @@ def daily_cost_by_account(spark: SparkSession, tables_dir: str, start=START, end
 
 
 def weekly_cost_by_service(spark: SparkSession, tables_dir: str, start=HISTORY_START, end=END, account=None) -> DataFrame:
-    return trends.weekly_cost_by_service(daily_cost_by_service(spark, tables_dir, start, end, account))
+    return trends.weekly_cost_by_service(_daily_services(spark, tables_dir, start, end, account))
 
 
 def monthly_cost_by_service(spark: SparkSession, tables_dir: str, start=HISTORY_START, end=END, account=None) -> DataFrame:
-    return trends.monthly_cost_by_service(daily_cost_by_service(spark, tables_dir, start, end, account))
+    return trends.monthly_cost_by_service(_daily_services(spark, tables_dir, start, end, account))
 
 
 def monthly_cost_trend(spark: SparkSession, tables_dir: str, as_of=AS_OF, days=90) -> DataFrame:
@@ -227,7 +231,7 @@ def service_resource_trends(spark: SparkSession, tables_dir: str, start=START, e
 
 
 def dense_daily_service_series(spark: SparkSession, tables_dir: str, start=START, end=END, account=None) -> DataFrame:
-    return trends.dense_daily_service_series(daily_cost_by_service(spark, tables_dir, start, end, account))
+    return trends.dense_daily_service_series(_daily_services(spark, tables_dir, start, end, account))
 
 
 def top_series(spark: SparkSession, tables_dir: str, start=START, end=END, account=None, k=8, min_point=None) -> DataFrame:
@@ -400,10 +404,14 @@ def daily_cost_stream(spark: SparkSession, tables_dir: str, output=None) -> Data
 def analysis_report(spark: SparkSession, tables_dir: str, start=START, end=END, account=None,
                     output=None) -> DataFrame:
     """Build and store all report sections; return one row per stored section."""
-    report = report_plan.analysis_report(spark, read_billing(spark, tables_dir), read_recommendations(spark, tables_dir),
-                                         read_carbon(spark, tables_dir), Scope.of(start, end, account=account))
-    out = output or new_output_dir(spark, "analysis_report")
-    return report_plan.report_index(spark, report_plan.write_report(report, out))
+    work = new_output_dir(spark, "report_base")
+    try:
+        report = report_plan.analysis_report(spark, read_billing(spark, tables_dir), read_recommendations(spark, tables_dir),
+                                             read_carbon(spark, tables_dir), Scope.of(start, end, account=account), work)
+        stored = report_plan.write_report(report, output or new_output_dir(spark, "analysis_report"))
+    finally:
+        remove_own_folder(spark, work)
+    return report_plan.report_index(spark, stored)
 
 
 # ---- inventory -----------------------------------------------------------------

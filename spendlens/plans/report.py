@@ -1,10 +1,11 @@
 """The full cost analysis for one scope, built over a single scan of billing.
 
 The scoped usage rows are narrowed once (map columns cut down to the keys the
-sections read) and written as a Parquet table into the shared work folder,
-which truncates lineage: every section then reads that table instead of
-rescanning billing, and a lost executor recomputes from it, not from the
-source. The sections are independent jobs and are written concurrently.
+sections read) and written as a Parquet table into the shared work folder, and
+so is their summary per day, account, service and place. Most sections read the
+small summary; those about resources, owners and projects read the rows. A lost
+executor recomputes from these tables, not from the source. The sections are
+independent jobs and are written concurrently.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from spendlens.functions import tags
 from spendlens.operators import allocation, carbon as carbon_ops, categories, filters, recommendations as rec_ops
 from spendlens.operators import spend, trends
 from spendlens.scope import Scope
-from spendlens.session import materialize
+from spendlens.session import materialize, new_output_dir
 
 PRODUCT_KEYS = ["product_name"]
 TAG_KEYS = tags.OWNER_KEYS + [tags.PROJECT_KEY, "user_project"]
@@ -45,38 +46,43 @@ def report_base(b: DataFrame, scope: Scope) -> DataFrame:
 
 
 def analysis_report(spark: SparkSession, b: DataFrame, recs: DataFrame, carbon: DataFrame,
-                    scope: Scope, materialize_base: bool = True) -> dict[str, DataFrame]:
-    """Seventeen sections: spend, services, regions, owners, service trends,
+                    scope: Scope, work: str | None = None) -> dict[str, DataFrame]:
+    """The report's sections: spend, services, regions, owners, service trends,
     projects, recommendations, daily trend, daily by service, weekly, top
     resources, carbon, headline figures and, for an organization scope without
-    a target account, accounts, daily accounts, OU and category views."""
-    base = report_base(b, scope)
-    if materialize_base:
-        base = materialize(spark, base, "report_base")
-    scoped = filters.filter_account(base, scope.account)
-    daily = trends.daily_cost_by_service(scoped)
-    feed = rec_ops.recommendations_feed(recs, scope.account)
+    a target account, accounts, daily accounts, and the units' and categories'
+    views and daily series.
+
+    The tables that sections read lie in ``work``, which may go once they are stored.
+    """
+    work = work or new_output_dir(spark, "report_base")
+    base = materialize(spark, report_base(b, scope), "report_base", f"{work}/rows")
+    summary = materialize(spark, spend.summarize_usage(base), "report_base", f"{work}/summary")
+    rows, sums = (filters.filter_account(df, scope.account) for df in (base, summary))
+    daily = materialize(spark, trends.daily_cost_by_service(sums), "report_base", f"{work}/daily")
     report = {
-        "total_cost": spend.total_cost(scoped),
-        "cost_by_service": spend.cost_by_service(scoped, limit=None),
-        "cost_by_region": spend.cost_by_region(scoped),
-        "cost_by_owner": allocation.cost_by_owner(scoped, limit=None),
-        "service_resource_trends": trends.service_resource_trends(scoped),
-        "cost_by_project": allocation.cost_by_project(scoped, limit=None),
-        "recommendations": feed,
-        "daily_cost_trend": trends.daily_cost_trend(scoped),
+        "total_cost": spend.total_cost(sums),
+        "cost_by_service": spend.cost_by_service(sums, limit=None),
+        "cost_by_region": spend.cost_by_region(sums),
+        "cost_by_owner": allocation.cost_by_owner(rows, limit=None),
+        "service_resource_trends": trends.service_resource_trends(rows),
+        "cost_by_project": allocation.cost_by_project(rows, limit=None),
+        "recommendations": rec_ops.recommendations_feed(recs, scope.account),
+        "daily_cost_trend": trends.daily_cost_trend(rows),
         "daily_cost_by_service": daily,
         "weekly_cost_by_service": trends.weekly_cost_by_service(daily),
-        "top_resources": spend.top_resources(scoped),
+        "top_resources": spend.top_resources(rows),
         "carbon_by_region": carbon_ops.carbon_by_region(carbon, scope.account),
-        "summary_kpis": spend.summary_kpis(scoped),
+        "summary_kpis": spend.summary_kpis(sums),
     }
     if not scope.account:
         report.update({
-            "cost_by_account": spend.cost_by_account(base),
-            "daily_cost_by_account": trends.daily_cost_by_account(base),
-            "ou_drilldown": categories.ou_drilldown(base),
-            "category_drilldown": categories.category_drilldown(base),
+            "cost_by_account": spend.cost_by_account(sums),
+            "daily_cost_by_account": trends.daily_cost_by_account(sums),
+            "ou_drilldown": categories.ou_drilldown(sums),
+            "ou_daily": categories.group_daily(sums, "ou"),
+            "category_drilldown": categories.category_drilldown(sums),
+            "category_daily": categories.group_daily(sums, "category"),
         })
     return report
 

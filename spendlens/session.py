@@ -76,14 +76,15 @@ def new_output_dir(spark: SparkSession, name: str) -> str:
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def materialize(spark: SparkSession, df, name: str):
+def materialize(spark: SparkSession, df, name: str, path: str | None = None):
     """Write ``df`` as a Parquet table in the shared work folder and read it back.
 
     This cuts the lineage: later jobs read the compressed columnar table, and
     a lost executor recomputes from it rather than from the source. The shuffle
-    files behind the table are then no longer needed and go at once.
+    files behind the table are then no longer needed and go at once. ``path``
+    names the table's folder for callers that remove it afterwards.
     """
-    path = new_output_dir(spark, name)
+    path = path or new_output_dir(spark, name)
     before = spark.conf.get(_DROP_SHUFFLES, "false")
     spark.conf.set(_DROP_SHUFFLES, "true")
     try:

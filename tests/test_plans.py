@@ -132,15 +132,34 @@ def test_report_sections_read_the_materialized_base(spark, data_root):
     d = str(data_root / "sf0.001")
     sections = report.analysis_report(spark, read_billing(spark, d), read_recommendations(spark, d),
                                       read_carbon(spark, d), Scope.of("2025-12-01", "2025-12-31"))
-    assert len(sections) == 17
+    assert len(sections) == 19 and {"ou_daily", "category_daily"} < set(sections)
     for name, df in sections.items():
         text = plan(df)
         assert "billing.parquet" not in text, name
     assert "report_base" in plan(sections["total_cost"])
 
 
+def test_report_matches_the_single_jobs_and_removes_its_base(spark, data_root, scratch):
+    d = str(data_root / "sf0.01")
+    index = {r.section: r for r in jobs.analysis_report(spark, d, output=scratch).collect()}
+    for name in ("total_cost", "summary_kpis", "cost_by_region", "cost_by_account", "daily_cost_by_service", "daily_cost_by_account",
+                 "ou_daily", "category_daily", "ou_drilldown", "category_drilldown", "top_resources", "daily_cost_trend"):
+        options = {"start": jobs.START} if name.startswith("daily_cost_by") else {}
+        stored = spark.read.parquet(index[name].path)
+        alone = getattr(jobs, name)(spark, d, **options)
+        assert stored.columns == alone.columns
+        assert sorted(map(str, stored.collect())) == sorted(map(str, alone.collect())), name
+
+
+@pytest.mark.parametrize("name", ["ou_drilldown", "category_drilldown", "weekly_cost_by_service", "monthly_cost_by_service",
+                                  "dense_daily_service_series", "service_resource_trends"])
+def test_views_read_billing_once(spark, sample, name):
+    # What is left to run reads the small table written from the one scan.
+    assert "billing.parquet" not in plan(getattr(jobs, name)(spark, sample))
+
+
 WRITERS = {"billing_ingest", "daily_cost_stream", "analysis_report", "member_csv_export", "inventory_csv_export",
-           "recommendations_csv_export"}
+           "recommendations_csv_export", "lifecycle_map_update"}
 REDUCERS = ("HashAggregate", "ObjectHashAggregate", "SortAggregate", "TakeOrderedAndProject", "GlobalLimit",
             "CollectLimit", "LocalLimit")
 
