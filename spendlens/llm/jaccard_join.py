@@ -26,6 +26,8 @@ SEEN_OFTEN = 3
 FREQUENT_SHINGLES = 1_000_000
 #: A text must share at most so many shingles of its prefix before a pair is verified.
 MOST_MATCHES = 8
+#: Sets are compared with leaders until a turn adds less than this part of all links.
+FEW_LINKS = 20
 #: What verifying one pair costs, in rows of the prefix join.
 VERIFY_COST = 4.0
 #: The short form of a set's parity marks: so many 64-bit numbers.
@@ -188,27 +190,16 @@ def _shared(entries: DataFrame) -> DataFrame:
         share, "token long, set_id long, n int, matches int, place int, leader long, leader_n int")
 
 
-#: Bits of the filter that leaves out texts in no pair before others are shuffled: 4 MB at most.
-FILTER_BITS = 1 << 25
+#: Bits of the filter that leaves out texts in no pair before others are shuffled: at most 262,144 rows of 64 bits.
+FILTER_BITS = 1 << 24
 
 
 def _only(docs: DataFrame, wanted: DataFrame) -> DataFrame:
     """``docs`` in ``wanted (doc_id)`` and few others: those whose hash meets one of them in a bitmap of fixed size."""
     place = F.pmod(F.xxhash64("doc_id"), F.lit(FILTER_BITS))
-    marked = wanted.select(place.alias("p")).groupBy(F.bitmap_bucket_number("p").alias("bucket")).agg(F.bitmap_construct_agg(F.bitmap_bit_position("p")).alias("bits"))
-    bits = np.zeros((FILTER_BITS // 32768 + 2, 4096), np.uint8)
-    for r in marked.collect():
-        bits[r.bucket] = np.frombuffer(bytes(r.bits), np.uint8)
-    bits = docs.sparkSession.sparkContext.broadcast(bits)
-
-    def met(places: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for p in places:
-            p = p.to_numpy()
-            # Bitmaps of buckets count from 1, with the first place of a bucket at a multiple of 32768 plus 1.
-            bucket, bit = np.where(p > 0, 1 + (p - 1) // 32768, 0), np.where(p > 0, (p - 1) % 32768, 0)
-            yield pd.Series((bits.value[bucket, bit >> 3] >> (bit & 7) & 1).astype(bool))
-
-    return docs.where(F.pandas_udf(met, "boolean")(place))
+    row, bit = F.shiftright(place, 6), place.bitwiseAND(F.lit(63)).cast("int")
+    bits = wanted.select(row.alias("row"), bit.alias("bit")).groupBy("row").agg(F.bit_or(F.expr("shiftleft(1L, bit)")).alias("bits"))
+    return docs.join(F.broadcast(bits), row == F.col("row")).where(F.bit_get("bits", bit) == 1).select(*docs.columns)
 
 
 #: Rows with two sets in them that go to Python at once.
@@ -237,9 +228,9 @@ def _possible(percent: int) -> str:
     return f"l.token = r.token and l.component <> r.component and 100L * least(l.n, r.n) >= {percent}L * greatest(l.n, r.n) and {early}"
 
 
-def _met_leaders(entries: DataFrame, percent: int) -> DataFrame:
-    """Pairs of each set with the leaders of its shingles: at most one for an entry. Every shingle picks its leader at random."""
-    order = F.xxhash64("set_id", "token")
+def _met_leaders(entries: DataFrame, percent: int, turn: int) -> DataFrame:
+    """Pairs of each set with the leaders of its shingles: at most one for an entry. Every shingle picks its leader at random, anew in each turn."""
+    order = F.xxhash64("set_id", "token", F.lit(turn))
     leaders = entries.groupBy("token").agg(*[F.min_by(c, order).alias(c) for c in ("set_id", "n", "matches", "place", "component")])
     met = entries.alias("l").join(leaders.alias("r"), F.expr(_possible(percent)))
     return met.select(F.least("l.set_id", "r.set_id").alias("a"), F.greatest("l.set_id", "r.set_id").alias("b")).distinct()
@@ -312,10 +303,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     with nothing. Documents with equal sets are compared as one. Other columns
     are ignored.
 
-    Candidates come in two steps. First each set is compared with one other: the
+    Candidates come in steps. First each set is compared with one other: the
     leader of most of its shared shingles. Sets still apart are then compared
-    with a leader for each of their shingles. This joins large groups of near copies without listing their pairs. Then pairs that are still in different groups are taken
-    from all shared shingles. So every link between groups is found.
+    with a leader for each of their shingles, in turns with new leaders until
+    that finds few links. This joins large groups of near copies without listing
+    their pairs. Then pairs that are still in different groups are taken from all
+    shared shingles. So every link between groups is found.
 
     The result is groups, not links: pairs already in one group are not compared,
     so neither the links within a group nor their number are known.
@@ -333,8 +326,12 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     entries = materialize(spark, _shared(_index(docs, order)), "shared-shingles")
     met = entries.where(f"set_id <> leader and 100L * least(n, leader_n) >= {percent}L * greatest(n, leader_n)")
     links = _verify(spark, docs, members, marks, _most_met(met), percent)
-    entries = _between_groups(spark, entries, links)
-    links = links.union(_verify(spark, docs, members, marks, _met_leaders(entries, percent), percent))
+    known, new, turn = links.count(), None, 0
+    while new is None or new * FEW_LINKS > known:
+        entries = _between_groups(spark, entries, links)
+        more = _verify(spark, docs, members, marks, _met_leaders(entries, percent, turn), percent)
+        new, turn = more.count(), turn + 1
+        known, links = known + new, links.union(more)
     entries = _between_groups(spark, entries, links).join(marks.select("set_id", "marks"), "set_id")
     left, right = entries.alias("l"), entries.alias("r")
     # They differ in at most so many shingles, and in at least as many as their marks do.
