@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 
 from spendlens.functions import labels, tags
 from spendlens.functions import resources as res
-from spendlens.operators import (access, allocation, carbon as carbon_ops, categories, checks, filters, inventory,
-                                 lifecycle_maps, listing)
+from spendlens.operators import (access, allocation, bill_checks, carbon as carbon_ops, categories, chargeback, checks, filters,
+                                 inventory, lifecycle_maps, listing)
 from spendlens.operators import recommendations as rec_ops
 from spendlens.operators import spend, trends
 from spendlens.plans import report as report_plan
@@ -185,6 +185,11 @@ def project_member_csv_export(spark: SparkSession, tables_dir: str, start=START,
     return exports.export_members(spark, members, output or new_output_dir(spark, "project_member_csv_export"), "project")
 
 
+def chargeback_statement(spark: SparkSession, tables_dir: str, start=START, end=END) -> DataFrame:
+    """What each account charges its projects: their own spend and a part of the spend that no project owns."""
+    return chargeback.chargeback_statement(_usage(spark, tables_dir, start, end))
+
+
 # ---- trends ------------------------------------------------------------------
 
 def daily_cost_by_service(spark: SparkSession, tables_dir: str, start=HISTORY_START, end=END, account=None) -> DataFrame:
@@ -314,6 +319,24 @@ def category_top_series(spark: SparkSession, tables_dir: str, start=START, end=E
     return trends.top_series(category_daily(spark, tables_dir, start, end), k, min_point, key="category")
 
 
+# ---- questions about a bill ------------------------------------------------------
+
+def remove_redelivered_charges(spark: SparkSession, tables_dir: str, output=None) -> DataFrame:
+    """Write the billing table with each charge once; return it with the number of copies there were."""
+    merged = bill_checks.merge_redelivered(read_billing_raw(spark, table_path(tables_dir, "billing")))
+    return materialize(spark, merged, "billing_once", output)
+
+
+def charges_after_deletion(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Resources still billed after their recorded deletion, with the cost to stop or claim back."""
+    return bill_checks.charges_after_deletion(read_billing(spark, tables_dir), read_lifecycle(spark, tables_dir, "deletion_map"))
+
+
+def cost_change_drivers(spark: SparkSession, tables_dir: str, before=("2025-11-01", "2025-11-30"), after=(START, END)) -> DataFrame:
+    """Why spend changed between two periods, per account and product."""
+    return bill_checks.cost_change_drivers(read_billing(spark, tables_dir), before, after)
+
+
 # ---- row filters and labels ----------------------------------------------------
 
 def filter_period(spark: SparkSession, tables_dir: str, range_name="last_month", as_of="2025-12-15") -> DataFrame:
@@ -631,3 +654,8 @@ def carbon_by_region_chat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def carbon_levels(spark: SparkSession, tables_dir: str, account=None) -> DataFrame:
     return carbon_ops.carbon_levels(carbon_by_region(spark, tables_dir, account))
+
+
+def carbon_by_project(spark: SparkSession, tables_dir: str, start=HISTORY_START, end=END) -> DataFrame:
+    """Each project's monthly emissions, spread over the projects that paid for an account's products."""
+    return chargeback.carbon_by_project(read_carbon(spark, tables_dir), _usage(spark, tables_dir, start, end))
