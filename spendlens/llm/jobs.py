@@ -13,12 +13,13 @@ from spendlens.llm import (centroid_clusters, chat_format, decontaminate, embedd
 #: Shares of all tokens that documents of low and high quality should have.
 QUALITY_SHARES = {"0": 0.05, "1": 0.95}
 SHARDS = 40
-#: Texts can be long, so fewer of them than usual go to a Python worker at once.
-TEXTS_AT_ONCE = 1_000
+#: Texts can be long, so fewer of them than usual go to a Python worker at once: so many, or so many bytes.
+TEXTS_AT_ONCE, BYTES_AT_ONCE = 1_000, 8 << 20
 
 
 def read(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", BYTES_AT_ONCE)
     return spark.read.parquet(f"{tables_dir}/{table}.parquet")
 
 
