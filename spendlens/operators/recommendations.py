@@ -234,15 +234,16 @@ def export_rows(recs: DataFrame) -> DataFrame:
     return rows.select(*cols)
 
 
-def recommendation_history(recs: DataFrame) -> DataFrame:
-    """One row per recommendation over all snapshots: first and last seen, open or not, and its savings then.
+def followed_recommendations(recs: DataFrame) -> DataFrame:
+    """One row per recommendation over all snapshots: first and last seen, open or not, and its savings and resource then.
 
     Within a snapshot the row with the newest refresh time counts, then the one
     with the largest savings.
     """
     t, savings = R.refresh_time(), R.savings(fallback_on_blank=True)
     best = F.struct(t.isNull().alias("a"), (-F.unix_micros(t)).alias("b"), (-savings).alias("c"), F.col("account_id").isNull().alias("d"),
-                    F.col("account_id").alias("account_id"), F.col("action_type").isNull().alias("e"), F.col("action_type").alias("action_type"))
+                    F.col("account_id").alias("account_id"), F.col("action_type").isNull().alias("e"), F.col("action_type").alias("action_type"),
+                    F.col("resource_arn").isNull().alias("f"), F.col("resource_arn").alias("resource_arn"))
     seen = recs.groupBy("recommendation_id", "date").agg(F.min(best).alias("row"))
     newest = recs.select(F.max("date")).scalar()
     found = seen.groupBy("recommendation_id").agg(
@@ -251,7 +252,42 @@ def recommendation_history(recs: DataFrame) -> DataFrame:
     zero = F.lit(0.0)  # 0 - x never shows as -0.0
     return found.select("recommendation_id", "last.account_id", "last.action_type", "first_date", "last_date", "snapshots",
                         (F.col("last_date") == newest).alias("is_open"), (zero - F.col("first.c")).alias("first_savings"),
-                        (zero - F.col("last.c")).alias("last_savings"))
+                        (zero - F.col("last.c")).alias("last_savings"), "last.resource_arn")
+
+
+def recommendation_history(recs: DataFrame) -> DataFrame:
+    """When each recommendation appeared, was last seen, and how its savings changed."""
+    return followed_recommendations(recs).drop("resource_arn")
+
+
+# Days compared before and after a recommendation disappears, and the days of a month.
+WEEK, MONTH = 7, 30
+
+
+def realised_savings(recs: DataFrame, u: DataFrame) -> DataFrame:
+    """Whether recommendations that disappeared lowered the bill: their resource's cost in the week before and after.
+
+    ``u`` holds usage rows of any date, which are added up per resource and day
+    before they meet the recommendations. A resource without any charge has no
+    cost, one without charges in a week cost 0 then. The difference is scaled to
+    a month, to compare with the monthly savings that were promised.
+    """
+    dates = recs.select("date").distinct()
+    # One row per snapshot, a few each month.
+    following = dates.alias("d").join(dates.alias("n"), F.expr("n.date > d.date")).groupBy(F.col("d.date").alias("last_date")).agg(F.min("n.date").alias("gone_date"))
+    gone = followed_recommendations(recs).where("not is_open").join(following, "last_date").withColumn("resource", _resource("resource_arn"))
+    days = (u.select(_resource("line_item_resource_id").alias("resource"), "usage_date", "line_item_unblended_cost").where("resource is not null")
+            .groupBy("resource", "usage_date").agg(sum_cost().alias("cost")))
+    last, first = F.to_date("last_date"), F.to_date("gone_date")
+
+    def week(start, end) -> F.Column:
+        inside = F.col("usage_date").between(start, end)
+        return F.when(F.count("usage_date") > 0, F.coalesce(F.sum(F.when(inside, F.col("cost"))), F.lit(0))).cast(SUM_TYPE)
+
+    keys = ["recommendation_id", "resource_arn", "last_date", "gone_date", F.col("last_savings").alias("promised_savings")]
+    found = gone.join(days, "resource", "left").groupBy(*keys).agg(
+        week(F.date_sub(last, WEEK - 1), last).alias("cost_before"), week(first, F.date_add(first, WEEK - 1)).alias("cost_after"))
+    return found.withColumn("realised_savings", (F.col("cost_before").cast("double") - F.col("cost_after").cast("double")) * MONTH / WEEK)
 
 
 def _resource(column: str) -> F.Column:

@@ -207,6 +207,42 @@ def day_over_day(trend: DataFrame, as_of) -> DataFrame:
                       F.lit(progress).cast("int").alias("month_progress"))
 
 
+# Weeks before the as-of date that tell what a weekday costs.
+PROFILE_WEEKS = 4
+# Charged once or once a month, whatever is used.
+FEE_TYPES = ["Fee", "RIFee"]
+
+
+def month_end_forecast(u: DataFrame, as_of) -> DataFrame:
+    """Each account's expected spend for the whole month of ``as_of``, beside the month before.
+
+    What was spent so far stands; every day left is expected to cost what that
+    weekday cost on average over the four weeks up to ``as_of``, days without
+    charges included. Fees are not expected again. ``u`` holds usage rows from the first day of the
+    month before to ``as_of``; one aggregate gives all figures.
+    """
+    today = to_date(as_of)
+    first = today.replace(day=1)
+    end = first.replace(day=calendar.monthrange(first.year, first.month)[1])
+    left = [0] * 7
+    for i in range((end - today).days):
+        left[(today + dt.timedelta(days=i + 1)).weekday()] += 1
+    profile = (F.col(DAY) > F.lit(today - dt.timedelta(weeks=PROFILE_WEEKS))) & ~F.col("line_item_line_item_type").isin(FEE_TYPES)
+    weight = F.get(F.array(*[F.lit(n) for n in left]), F.weekday(DAY))
+    this_month = F.col(DAY) >= F.lit(first)
+
+    def total(value) -> F.Column:
+        return F.coalesce(F.sum(value), F.lit(0)).cast(SUM_TYPE)
+
+    cost = cost_or_zero()
+    sums = u.groupBy(F.col("line_item_usage_account_id").alias("account_id")).agg(
+        total(F.when(~this_month, cost)).alias("previous_month"), total(F.when(this_month, cost)).alias("spent"),
+        total(F.when(profile, cost * weight)).alias("_rest"))
+    rest = F.col("_rest").cast("double") / PROFILE_WEEKS
+    return sums.select("account_id", round_to("previous_month", 2).alias("previous_month"), round_to("spent", 2).alias("spent"),
+                       round_double(rest, 2).alias("expected_rest"), round_double(F.col("spent").cast("double") + rest, 2).alias("forecast"))
+
+
 def service_last_change(trends: DataFrame) -> DataFrame:
     """Percentage change between the last two points of each service's series."""
     arr = F.col("daily_costs")

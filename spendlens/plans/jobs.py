@@ -252,6 +252,13 @@ def day_over_day(spark: SparkSession, tables_dir: str, start=START, end=END, as_
     return trends.day_over_day(daily_cost_trend(spark, tables_dir, start, end, account), as_of)
 
 
+def month_end_forecast(spark: SparkSession, tables_dir: str, as_of="2025-12-15") -> DataFrame:
+    """Each account's expected spend for the whole current month."""
+    day = to_date(as_of)
+    start = (day.replace(day=1) - dt.timedelta(days=1)).replace(day=1)
+    return trends.month_end_forecast(_usage(spark, tables_dir, start, day), day)
+
+
 def service_last_change(spark: SparkSession, tables_dir: str, start=START, end=END, account=None) -> DataFrame:
     return trends.service_last_change(service_resource_trends(spark, tables_dir, start, end, account))
 
@@ -626,6 +633,11 @@ def savings_action_list(spark: SparkSession, tables_dir: str, start=START, end=E
     return rec_ops.savings_action_list(read_recommendations(spark, tables_dir), _usage(spark, tables_dir, start, end))
 
 
+def realised_savings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What recommendations that disappeared really saved, beside what they promised."""
+    return rec_ops.realised_savings(read_recommendations(spark, tables_dir), filters.filter_usage(read_billing(spark, tables_dir)))
+
+
 def savings_summary(spark: SparkSession, tables_dir: str, account=None, severity=None) -> DataFrame:
     return rec_ops.savings_summary(recommendations_feed(spark, tables_dir, account), severity)
 

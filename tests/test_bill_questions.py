@@ -6,7 +6,8 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from spendlens.operators import bill_checks, chargeback
+from spendlens.operators import bill_checks, chargeback, trends
+from spendlens.plans import jobs
 from spendlens.sources import schemas
 from tests.rows import billing, day, raw_billing
 
@@ -61,3 +62,20 @@ def test_emissions_go_to_those_who_paid(spark):
                          "resource_tags": t and {"user:Project": t}} for p, c, t in [("P", 1.0, "a"), ("P", 2.0, None), ("P", -5.0, "b"), (None, 3.0, "a")]])
     found = {(r.usage_period, r.project): r.emissions for r in chargeback.carbon_by_project(carbon, u).collect()}
     assert found == pytest.approx({("2025-12", "a"): 4.0, ("2025-12", "<UNMAPPED>"): 9.0, ("2025-11", "<UNMAPPED>"): 2.0})
+
+
+def test_forecast_of_steady_spend(spark):
+    # Every day costs 2, Sundays 9 more; the fee is not expected again.
+    days = [dt.datetime(2025, 11, 1, 5) + dt.timedelta(days=i) for i in range(50)]
+    rows = [{"line_item_usage_start_date": d, COST: 2.0 + 9 * (d.weekday() == 6)} for d in days]
+    fee = {"line_item_usage_start_date": days[30], COST: 100.0, "line_item_usage_account_id": "new", "line_item_line_item_type": "Fee"}
+    found = {r.account_id: tuple(r)[1:] for r in trends.month_end_forecast(billing(spark, rows + [fee]), "2025-12-20").collect()}
+    # November has five Sundays, December two up to the 20th and two after it.
+    assert found == {"000000000001": (Decimal(105), Decimal(58), 40.0, 98.0), "new": (Decimal(0), Decimal(100), 0.0, 100.0)}
+
+
+def test_forecast_is_close_on_a_past_month(spark, data_root):
+    tables = str(data_root / "sf0.01")
+    forecast = jobs.month_end_forecast(spark, tables, "2025-11-20").agg(F.sum("forecast")).first()[0]
+    spent = float(jobs.total_cost(spark, tables, "2025-11-01", "2025-11-30").first()[0])
+    assert abs(forecast - spent) < 0.25 * spent, (forecast, spent)
