@@ -1,10 +1,11 @@
 """Count the tokens of whole texts as a byte-level BPE tokenizer file gives them.
 
-The tokenizer first splits a text into words with their leading space, so the
-gap between two letters with a single space is a boundary whatever stands around
-it. Ordinary texts are counted piece by piece between such boundaries, and
-repeated pieces once. Huge texts are encoded in overlapping chunks that are
-joined at such a boundary where both chunks begin a token.
+The tokenizer first splits a text into runs of letters, digits or signs, each with
+its leading space. So a token always starts at a single space between two letters
+or digits, and where a sign or space follows a letter, in any script. Ordinary
+texts are counted piece by piece between such spaces, and repeated pieces once.
+Huge texts are encoded in overlapping chunks that are joined where a run ends and
+both chunks begin a token.
 """
 
 from __future__ import annotations
@@ -17,12 +18,14 @@ from functools import lru_cache
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+#: An overlap must be longer than any special string of the tokenizer, so that no chunk end hides one from both chunks.
 CHUNK_CHARS, OVERLAP_CHARS = 65_536, 256
 TOKEN_LIMIT = 1024
 
-_LETTER = "A-Za-zÀ-ÖØ-öø-ÿ"
-#: A single space between two letters: a token starts here in any context.
-STABLE = re.compile(rf" (?=[{_LETTER}])(?<=[{_LETTER}] )")
+#: A single space between two letters or digits: a token starts here in any context.
+STABLE = re.compile(r" (?=[^\W_])(?<=[^\W_] )")
+#: The end of a run of letters, which texts without spaces have too.
+RUN_END = re.compile(r"(?<=[^\W\d_])(?=\W)|(?<=\d)(?= [^\W_])")
 
 _KNOWN_PIECES = 400_000
 
@@ -77,7 +80,7 @@ class TokenCounter:
                 right = set(self._offsets(text, near, min(len(text), far + self.overlap)))
                 begun = {a for a in left if a > near}
                 # The last characters of an overlap may belong to a token that the chunk's end cut.
-                join = next((m.start() for m in STABLE.finditer(text, near + 1, far) if m.start() in begun and m.start() in right), None)
+                join = next((m.start() for m in RUN_END.finditer(text, near + 1, far) if m.start() in begun and m.start() in right), None)
                 if join is not None:
                     break
                 overlap *= 2

@@ -171,6 +171,17 @@ def test_token_counts_match_the_tokenizer(spark, docs):
         assert counter.count_long(t) == whole(t)
 
 
+@pytest.mark.parametrize("sentence", ["привет мир ", "漢字仮名交じり文字列。", "12 345 ", "γειά, "])
+def test_long_texts_of_any_script_are_encoded_about_once(sentence, monkeypatch):
+    counter = token_counts.TokenCounter(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), chunk=1_000, overlap=50)
+    encode, encoded = counter._offsets, []
+    monkeypatch.setattr(counter, "_offsets", lambda t, start, stop: encoded.append(stop - start) or encode(t, start, stop))
+    long = sentence * 2_000
+    assert counter.count_long(long) == len(counter.tokenizer.encode(long, add_special_tokens=False))
+    # Each chunk is read as the left and as the right one of a pair, whose right one is short.
+    assert sum(encoded) < 1.3 * len(long)
+
+
 def test_conversations_read_back(spark):
     # Made up for the test: texts that imitate the template's marks.
     rows = [(1, 0, "user", "hi ### user: </turn>\n\\b \\"), (1, 1, "assistant", "a: <b>"), (1, 2, "user", None), (1, 3, "assistant", ""), (1, 4, None, "end"),
