@@ -2,9 +2,11 @@
 
 Words are read as symbols: insult, harm, intent, person, negation, report or
 other. A chain of small transducers then marks insults and threats that are
-aimed at someone, intended, negated, or only reported. The transducers are
-composed into one table that reads a clause in one pass. Insult stems and the
-marks' weights are learned from labelled texts.
+aimed at someone, intended, negated, or only reported. A last one decides which
+of them match: negated and reported ones do not, and harm only does as a threat
+to someone. The transducers are composed into one table that reads a clause in
+one pass. A text's score depends on its matching clauses alone. Insult stems and
+the matches' weights are learned from labelled texts.
 """
 
 from __future__ import annotations
@@ -92,20 +94,46 @@ def toxicity_grammar() -> Transducer:
     return grammar
 
 
-MARKS = "ih+@-\""
-#: Weights of the marks and of a text without matches, before any labels are seen.
-PRIOR = np.array([2.0, 0.3, 1.5, 0.5, -0.5, -0.5, -3.0])
+def aim_at_object(alphabet: set[str]) -> Transducer:
+    """Read a person up to three symbols after intended harm as an aimed threat, as in "will hurt all of you"."""
+    def step(left, symbol):
+        if symbol == "h+":
+            return 3, symbol
+        return max(0, left - 1), "h+@" if left and symbol == "t" else symbol
+
+    return Transducer(0, step, alphabet)
+
+
+def match(marked: str) -> str:
+    """``a`` for an insult or threat aimed at someone, ``i`` for another insult, and ``w`` for what is no match."""
+    if "-" in marked or '"' in marked or marked[0] not in "ih":
+        return "w"
+    if "@" in marked and (marked[0] == "i" or "+" in marked):
+        return "a"
+    return "i" if marked[0] == "i" else "w"
+
+
+def clause_matcher() -> Transducer:
+    """The grammar, with a last transducer that keeps matches only."""
+    grammar = toxicity_grammar()
+    grammar = grammar.then(aim_at_object(grammar.outputs))
+    return grammar.then(Transducer(0, lambda state, marked: (state, match(marked)), grammar.outputs))
+
+
+#: Weights of clauses with a match, of those aimed at someone, and of any text, before labels are seen. One aimed match
+#: is then toxic; insults that are aimed at nobody are from the second clause on.
+PRIOR = np.array([4.0, 3.0, -3.0])
 
 
 @dataclass
 class ToxicityModel:
-    """Insult stems and the weight of every mark; scores are between 0 and 1."""
+    """Insult stems and the weights of matching clauses; scores are between 0 and 1."""
 
     stems: set[str] = field(default_factory=set)
     weights: np.ndarray = field(default_factory=PRIOR.copy)
 
     def __post_init__(self):
-        self.grammar, self.known = toxicity_grammar(), {}
+        self.grammar, self.known = clause_matcher(), {}
 
     def symbol(self, word: str) -> str:
         if len(word) == 1 and not word.isalpha():
@@ -115,21 +143,19 @@ class ToxicityModel:
         return FUNCTION_WORDS.get(word, "w")
 
     def features(self, text: str) -> np.ndarray:
-        """Log counts of each mark over all matched clauses, and 1."""
+        """Log counts of clauses with a match and of those with an aimed one, and 1."""
         words = TOKEN.findall(text.lower())
         if len(self.known) > _KNOWN_WORDS:
             self.known.clear()
         for word in set(words).difference(self.known):
             self.known[word] = self.symbol(word)
-        counts = np.zeros(len(MARKS) + 1)
-        counts[-1] = np.e - 1
+        matched = aimed = 0
         for clause in "".join(map(self.known.__getitem__, words)).split("."):
             if "i" in clause or "h" in clause:
-                for out in self.grammar.read(clause):
-                    if out[0] in "ih":
-                        for mark in out:
-                            counts[MARKS.index(mark)] += 1
-        return np.log1p(counts)
+                found = set(self.grammar.read(clause))
+                matched += bool(found & {"i", "a"})
+                aimed += "a" in found
+        return np.array([np.log1p(matched), np.log1p(aimed), 1.0])
 
     def score(self, features: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(features @ self.weights, -30, 30)))
@@ -144,7 +170,8 @@ def _learn_stems(sample: DataFrame) -> set[str]:
     """Word stems that stand in many different places of toxic texts and hardly in others.
 
     A stem's evidence is the number of distinct pairs of neighbouring words it
-    is seen between, so copies of one text count once.
+    is seen between, so copies of one text count once. Each stem needs many
+    places, so the bounded sample bounds their number.
     """
     words = F.filter(F.split(F.lower("text"), r"[^\p{L}]+"), lambda w: w != "")
     places = sample.select("toxic", words.alias("w")).select("toxic", F.explode(F.transform("w", lambda w, i: F.struct(
@@ -162,7 +189,7 @@ def _learn_stems(sample: DataFrame) -> set[str]:
     n = F.col("t") + F.col("c")
     evidence = F.col("t") * F.log(F.col("t") / (n * share)) + F.when(F.col("c") > 0, F.col("c") * F.log(F.col("c") / (n * (1 - share)))).otherwise(0)
     pure = stems.where((F.col("t") > 19 * F.col("c")) & (evidence >= EVIDENCE))
-    return {r.stem for r in pure.orderBy(F.desc(evidence), "stem").limit(10_000).collect()}
+    return {r.stem for r in pure.select("stem").collect()}
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> ToxicityModel:

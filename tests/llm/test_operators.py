@@ -253,7 +253,7 @@ def test_toxicity_on_held_out_texts(spark):
     found = toxicity.score_toxicity(frame, model).join(frame, "doc_id").where("held_out and text <> ''").collect()
     assert np.mean([r.predicted == r.toxic for r in found]) > 0.95
     assert toxicity.drop_toxic(frame, model).where("doc_id >= 1000").count() == 2
-    assert toxicity.fit_toxicity(frame.drop("toxic"), frame.drop("text").limit(0)).score(np.zeros((1, 7)))[0] == 0.5
+    assert toxicity.fit_toxicity(frame.drop("toxic"), frame.drop("text").limit(0)).score(np.zeros((1, 3)))[0] == 0.5
 
 
 def test_grammar_marks_clauses():
@@ -262,6 +262,15 @@ def test_grammar_marks_clauses():
     assert grammar.read("rwwti")[-1] == 'i@"' and grammar.read("tfh") == ["t", "f", "h+@"] and grammar.read("wwi") == ["w", "w", "i"]
 
 
+def test_negated_and_reported_insults_do_not_count():
+    model = toxicity.ToxicityModel({"zorgle$"})  # a made-up insult
+    score = lambda t: float(model.score(model.features(t)[None])[0])
+    toxic = ["You are a zorgle.", "They will hurt you", "I will hurt all of you", "A zorgle here. Another zorgle there."]
+    clean = ["", "a zorgle", "You are not a zorgle.", "She wrote that you are a zorgle", "They will not hurt you", "I will not hurt you", "He said they will hurt you", "kill the process"]
+    assert min(map(score, toxic)) >= toxicity.THRESHOLD > max(map(score, clean))
+    assert score("You are not a zorgle. She wrote you are a zorgle") == score("no match at all")
+
+
 def test_rates_meet_targets(spark):
     rows = [(i, text(i, 60) if i % 4 else "## | " * 30, "good" if i % 4 else "bad") for i in range(400)] + [(900, None, None), (901, "", None)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, domain string")
