@@ -20,27 +20,32 @@ from spendlens.session import materialize
 
 #: Labelled documents of each domain that the classifier is fitted on, at most.
 FIT_ROWS = 4_000
-STEPS = 60
+#: Steps end when all gaps together are this share of the tokens, or when a step closes less than this share of the gap.
+TOLERANCE = 1e-3
 #: How strongly rates are drawn to 1, so that of all solutions the one nearest to the input is taken.
 PULL = 1e-3
 
 N_FEATURES = 260
+#: First UTF-8 bytes of kana and Chinese characters. Such text has no spaces, so each character counts as a token, as well as each word.
+_UNSPACED = slice(0xE3, 0xEA)
 
 
 def _describe(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Words of each text, and its features: roots of byte shares, distinct words, word length and text length."""
-    n_words, features = np.zeros(len(texts), np.int64), np.zeros((len(texts), N_FEATURES), np.float32)
+    """Tokens of each text, and its features: roots of byte shares, distinct words, word length and text length."""
+    n_tokens, features = np.zeros(len(texts), np.int64), np.zeros((len(texts), N_FEATURES), np.float32)
     for first, data, offsets in text_slices(texts):
         words, _, edges = hash_words(data, offsets, SPACED)
-        n_words[first:first + len(edges) - 1] = np.diff(edges)
+        n_tokens[first:first + len(edges) - 1] = np.diff(edges)
         for i in range(len(edges) - 1):
             part, own = data[offsets[i]:offsets[i + 1]], words[edges[i]:edges[i + 1]]
             if len(part):
                 x = features[first + i]
-                x[:256] = np.sqrt(np.bincount(part, minlength=256) / len(part))
+                seen = np.bincount(part, minlength=256)
+                n_tokens[first + i] += seen[_UNSPACED].sum()
+                x[:256] = np.sqrt(seen / len(part))
                 x[256:259] = len(np.unique(own)) / max(1, len(own)), len(own) / len(part), np.log1p(len(part)) / 10
     features[:, -1] = 1
-    return n_words, features
+    return n_tokens, features
 
 
 class DomainClassifier:
@@ -107,7 +112,7 @@ def _round(rate: Column, key: Column) -> Column:
     return F.floor(rate + F.pmod(F.xxhash64(key), F.lit(1 << 30)) / (1 << 30)).cast("int")
 
 
-def _fit(docs: DataFrame, classifier: DomainClassifier, shares: dict[str, float], steps: int) -> tuple[DataFrame, list[np.ndarray]]:
+def _fit(docs: DataFrame, classifier: DomainClassifier, shares: dict[str, float]) -> tuple[DataFrame, list[np.ndarray]]:
     """``doc_id``, ``key``, ``n_tokens`` and domain probabilities ``p`` of every document, and the steps that lead to its rate."""
     spark = docs.sparkSession
     n_domains = len(classifier.domains)
@@ -144,17 +149,17 @@ def _fit(docs: DataFrame, classifier: DomainClassifier, shares: dict[str, float]
     have, change = totals(pulls)
     target = np.array([max(0.0, shares.get(d, 0.0)) for d in classifier.domains]) * (have > 0)
     target = target / target.sum() * have.sum() if target.sum() > 0 else have
-    for _ in range(steps):
-        gap = have - target
-        if np.abs(gap).sum() <= 1e-3 * max(1.0, target.sum()):
-            break
+    gap, before = have - target, np.inf
+    while TOLERANCE * max(1.0, target.sum()) < np.abs(gap).sum() and (gap @ gap) < (1 - TOLERANCE) * before:
+        before = gap @ gap
         # Row sums bound how far a step can overshoot, as all changes have one sign.
         pulls.append(gap / np.maximum(change.sum(1), 1e-9))
         have, change = totals(pulls)
+        gap = have - target
     return soft, pulls
 
 
-def fit_rates(docs: DataFrame, classifier: DomainClassifier, shares: dict[str, float], steps: int = STEPS) -> DataFrame:
+def fit_rates(docs: DataFrame, classifier: DomainClassifier, shares: dict[str, float]) -> DataFrame:
     """``doc_id``, ``n_tokens``, ``rate`` and ``copies`` of every document.
 
     The rates minimise the squared gap between the expected tokens of each
@@ -162,14 +167,15 @@ def fit_rates(docs: DataFrame, classifier: DomainClassifier, shares: dict[str, f
     have the target 0; shares of domains that no document can belong to are left
     out and the others scaled to 1. A step depends on a document's
     probabilities only, so the driver keeps one short vector for each step and tasks
-    repeat the steps; no state is kept for each document.
+    repeat the steps; no state is kept for each document. Steps go on until the
+    targets are met, or, for shares that no rates can give, until the gap stays.
 
     ``copies`` is the rate rounded up or down by a hash of the id, or of the text
     where the id is null, so that its mean is the rate. Texts without words, or
     null, have no tokens and the rate that their probabilities give. Other columns
     are ignored.
     """
-    soft, pulls = _fit(docs, classifier, shares, steps)
+    soft, pulls = _fit(docs, classifier, shares)
     n_domains = len(classifier.domains)
 
     def rate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,13 +187,13 @@ def fit_rates(docs: DataFrame, classifier: DomainClassifier, shares: dict[str, f
     return rated.select("doc_id", "n_tokens", "rate", _round(F.col("rate"), F.col("key")).alias("copies"))
 
 
-def mix_documents(docs: DataFrame, classifier: DomainClassifier, shares: dict[str, float], steps: int = STEPS) -> DataFrame:
+def mix_documents(docs: DataFrame, classifier: DomainClassifier, shares: dict[str, float]) -> DataFrame:
     """``docs`` with every row repeated as often as ``fit_rates`` says; rows with no copies go, all columns stay.
 
     A row's rate follows from its own text, so no join by id is needed, and ids
     can be null or repeated.
     """
-    _, pulls = _fit(docs, classifier, shares, steps)
+    _, pulls = _fit(docs, classifier, shares)
 
     def rate(columns: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for texts in columns:
