@@ -1,69 +1,101 @@
 """Deal documents into shards of near-equal size while copies stay together.
 
 Groups of equal texts go, largest first, to the shard with the least bytes so
-far. A group of more than a small part of a shard is placed by itself. Smaller
-groups are first gathered into a fixed number of bundles by their text's hash,
-and each bundle is placed as one item. So the driver places a few thousand items
-however many documents there are.
+far. Which of several equally large groups comes first makes no difference to
+the shards' sizes. So Spark numbers all groups by size, and the driver only needs
+to know how many groups there are of each size: it says how many of them each
+shard takes.
 """
 
 from __future__ import annotations
 
 import heapq
+from collections import Counter
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendlens.operators.numbering import number_rows
+
 ROW_BYTES = 16
-#: Groups above 1/64 of a shard are placed by themselves.
-LARGE_PARTS = 64
-BUNDLES_PER_SHARD = 128
 ROWS_PER_CELL = 100_000
 
 #: Null texts count as empty, so that both are one group.
 _TEXT = "coalesce(text, '')"
 _SIZE = f"cast(octet_length({_TEXT}) as long) + {ROW_BYTES}"
-_KEY = f"struct(xxhash64({_TEXT}) as h1, hash(reverse({_TEXT})) as h2)"
+#: Equal for equal texts.
+_KEY = {"h1": f"xxhash64({_TEXT})", "h2": f"hash(reverse({_TEXT}))"}
+
+
+def _level(loads: np.ndarray, size: int, count: int) -> np.ndarray:
+    """How many of ``count`` equal items each shard takes before fewer than one for each shard are left."""
+    low, high = int(loads.min()) - 1, int(loads.min()) + size * count
+    while low < high:  # the highest load up to which items can be added without running out of them
+        middle = (low + high + 1) // 2
+        if np.maximum(0, (middle - loads) // size + 1).sum() <= count:
+            low = middle
+        else:
+            high = middle - 1
+    return np.maximum(0, (low - loads) // size + 1)
 
 
-def place_longest_first(sizes: dict, shards: int) -> dict:
-    """Item -> shard: each item, largest first, goes to the least-loaded shard."""
-    loads = [(0, shard) for shard in range(shards)]
+def place_longest_first(counts: dict[int, int], shards: int) -> dict[int, Counter]:
+    """Size -> how many items of that size each shard takes.
+
+    Items go, largest first, to the least-loaded shard, the first one among equals.
+    ``counts`` says how many items there are of each size.
+    """
+    heap = [(0, shard) for shard in range(shards)]
     placed = {}
-    for item in sorted(sizes, key=lambda k: (-sizes[k], k)):
-        load, shard = heapq.heappop(loads)
-        placed[item] = shard
-        heapq.heappush(loads, (load + sizes[item], shard))
+    for size in sorted(counts, reverse=True):
+        taken, left = Counter(), counts[size]
+        if left > 4 * shards:
+            loads = np.zeros(shards, np.int64)
+            for load, shard in heap:
+                loads[shard] = load
+            several = _level(loads, size, left)
+            taken.update(dict(enumerate(several.tolist())))
+            left -= int(several.sum())
+            heap = [(load, shard) for shard, load in enumerate((loads + several * size).tolist())]
+            heapq.heapify(heap)
+        for _ in range(left):
+            load, shard = heap[0]
+            heapq.heapreplace(heap, (load + size, shard))
+            taken[shard] += 1
+        placed[size] = +taken
     return placed
 
 
+def _deal(rows: DataFrame, shards: int) -> DataFrame:
+    """Add ``shard`` to rows with a ``size`` and the columns of ``_KEY``.
+
+    The driver sees one row for each distinct size of a group. There are at most
+    as many as the root of twice the corpus' bytes.
+    """
+    groups = rows.groupBy(*_KEY).agg(F.sum("size").alias("bytes"))
+    groups = number_rows(groups, [F.desc("bytes"), F.col("h1"), F.col("h2")], "place")
+    sizes = {r.bytes: (r.first, r.n) for r in groups.groupBy("bytes").agg(F.min("place").alias("first"), F.count("*").alias("n")).collect()}
+    placed = place_longest_first({size: n for size, (_, n) in sizes.items()}, shards)
+    # Each shard takes consecutive groups of a size, up to the place in ``ends``.
+    table = [(size, (sizes[size][0] - 1 + np.cumsum(list(taken.values()))).tolist(), list(taken)) for size, taken in placed.items()]
+    table = rows.sparkSession.createDataFrame(table, "bytes long, ends array<long>, shards array<int>")
+    dealt = groups.join(table, "bytes").select(*_KEY, F.expr("shards[size(filter(ends, last -> last < place))]").alias("shard"))
+    return rows.join(dealt, list(_KEY))
+
+
 def assign_shards(docs: DataFrame, shards: int = 40) -> DataFrame:
     """Add a ``shard`` column to ``docs``, keeping all of its other columns and rows.
 
     Rows with equal texts get one shard; null and empty texts are one group. A
     group larger than a fair share stays whole and has a shard of its own. The
     size of a row is its text's UTF-8 bytes plus 16. A ``shard`` column that is
-    already there is replaced. No rows give no rows.
+    already there is replaced. No rows give no rows. Texts are shuffled once, to
+    meet their group's shard; adaptive execution splits a text with very many copies.
     """
-    spark = docs.sparkSession
-    bundles = shards * BUNDLES_PER_SHARD
-    bundle = F.pmod("key.h1", F.lit(bundles)).cast("int")
-    groups = docs.selectExpr(f"{_KEY} as key", f"{_SIZE} as size").groupBy("key").agg(F.sum("size").alias("size"))
-    groups = groups.withColumn("bundle", bundle)
-    total = docs.agg(F.sum(F.expr(_SIZE))).first()[0] or 0
-    large = F.col("size") * shards * LARGE_PARTS > total
-    # At most shards x LARGE_PARTS groups can each be that large.
-    alone = [(tuple(r.key), r.size) for r in groups.where(large).select("key", "size").collect()]
-    bundled = [((r.bundle,), r.size) for r in groups.where(~large).groupBy("bundle").agg(F.sum("size").alias("size")).collect()]
-    placed = place_longest_first(dict(alone + bundled), shards)
-
-    by_key = spark.createDataFrame([(*k, placed[k]) for k, _ in alone], "h1 long, h2 int, alone int")
-    by_bundle = spark.createDataFrame([(*k, placed[k]) for k, _ in bundled], "bundle int, gathered int")
-    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "shard"]).alias("row"), F.expr(_KEY).alias("key"))
-    dealt = keyed.withColumn("bundle", bundle).join(
-        F.broadcast(by_key), (F.col("key.h1") == by_key.h1) & (F.col("key.h2") == by_key.h2), "left").join(
-        F.broadcast(by_bundle), "bundle", "left")
-    return dealt.select("row.*", F.coalesce("alone", "gathered").alias("shard"))
+    keyed = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "shard"]).alias("row"),
+                        F.expr(_SIZE).alias("size"), *[F.expr(e).alias(name) for name, e in _KEY.items()])
+    return _deal(keyed, shards).select("row.*", "shard")
 
 
 def number_slots(docs: DataFrame, shards: int = 40) -> DataFrame:
@@ -74,8 +106,8 @@ def number_slots(docs: DataFrame, shards: int = 40) -> DataFrame:
     whole shard. ``law`` is ``bytes``: sizes are near equal. ``grown_shard`` is
     null, since one more shard would move rows between the others.
     """
-    rows = assign_shards(docs.select("doc_id", "text"), shards).select(
-        "doc_id", F.expr(_SIZE).alias("size"), F.expr(f"crc32({_TEXT})").alias("text_crc32"), "shard")
+    rows = _deal(docs.select("doc_id", F.expr(_SIZE).alias("size"), F.expr(f"crc32({_TEXT})").alias("text_crc32"),
+                             *[F.expr(e).alias(name) for name, e in _KEY.items()]), shards).drop(*_KEY)
     cells = 1 + docs.count() // (shards * ROWS_PER_CELL)
     rows = rows.withColumn("cell", F.pmod(F.xxhash64("doc_id"), F.lit(cells)))
     counts = rows.groupBy("shard", "cell").agg(F.count("*").alias("n"))

@@ -159,7 +159,30 @@ def test_shards_keep_copies_together(spark, docs):
         assert slots == list(range(len(slots)))
     assert sharding.assign_shards(docs.withColumnRenamed("n", "shard"), 4).columns == ["doc_id", "text", "token", "shard"]
     assert sharding.number_slots(docs.limit(0), 4).count() == 0
-    assert sharding.place_longest_first({"a": 5, "b": 4, "c": 3, "d": 3}, 2) == {"a": 0, "b": 1, "c": 1, "d": 0}
+    sizes = {(t or ""): 0 for t in texts.values()}
+    for r in rows:
+        sizes[texts[r.doc_id] or ""] += r.size
+    loads = [sum(r.size for r in rows if r.shard == k) for k in range(4)]
+    assert sorted(loads) == sorted(place_one_by_one(list(sizes.values()), 4)[0])
+
+
+def place_one_by_one(sizes, shards):
+    loads, taken = [0] * shards, {}
+    for size in sorted(sizes, reverse=True):
+        shard = loads.index(min(loads))
+        loads[shard] += size
+        taken.setdefault(size, [0] * shards)[shard] += 1
+    return loads, taken
+
+
+def test_longest_items_go_first_to_the_least_loaded_shard():
+    draw = np.random.default_rng(12)
+    for shards in (1, 2, 7):
+        for most in (2, 30, 400):
+            counts = {int(size): int(draw.integers(1, most)) for size in draw.integers(1, 300, 25)}
+            placed = sharding.place_longest_first(counts, shards)
+            _, expected = place_one_by_one([size for size, n in counts.items() for _ in range(n)], shards)
+            assert {size: [taken[k] for k in range(shards)] for size, taken in placed.items()} == expected
 
 
 def test_token_counts_match_the_tokenizer(spark, docs):
@@ -283,6 +306,17 @@ def test_rates_meet_targets(spark):
     assert mixed.columns == frame.columns and mixed.count() == rates.groupBy().sum("copies").first()[0]
 
 
+def test_mixing_ends_when_targets_are_out_of_reach(spark):
+    rows = [(i, text(i, 30) if i % 2 else "漢字 仮名") for i in range(40)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, "ab"[i // 20]) for i in range(40)], "doc_id long, domain string")
+    rates = mixing.fit_rates(docs, mixing.fit_domains(docs, labels), {"a": 1.0})
+    found = {r.doc_id: r for r in rates.collect()}
+    assert len(found) == 40 and min(r.rate for r in found.values()) >= 0
+    # Two words and four characters; thirty words.
+    assert found[0].n_tokens == 6 and found[1].n_tokens == 30
+
+
 def test_mixing_keeps_rows_with_odd_ids(spark):
     rows = [(None, text(1, 30)), (None, text(2, 30)), (5, text(3, 30)), (5, text(3, 30)), (5, text(4, 30)), (6, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
