@@ -149,9 +149,18 @@ def _index(docs: DataFrame, order: PrefixOrder) -> DataFrame:
     return docs.select("text").mapInArrow(index, "token long, set_id long, n int, matches int, place int")
 
 
-def _shared(entries: DataFrame) -> DataFrame:
+def _early_in_both(n: np.ndarray, matches: np.ndarray, place: np.ndarray, percent: int) -> np.ndarray:
+    """The rule of ``_possible`` for pairs of entries, without their groups. Each array has a column for every pair."""
+    both = n.sum(axis=0, dtype=np.int64)
+    least = -(-percent * both // (100 + percent))
+    return (100 * n.min(axis=0).astype(np.int64) >= percent * n.max(axis=0).astype(np.int64)) & (place < n - least + matches.min(axis=0)).all(axis=0)
+
+
+def _shared(entries: DataFrame, percent: int) -> DataFrame:
     """Entries whose shingle more than one set has, with the least of these sets as ``leader``.
 
+    Most shared shingles are in two sets only. These are left out where the two
+    cannot be similar, by their sizes and the shingle's places in them.
     Reads entries sorted by shingle as a stream, so a frequent one needs no more
     memory than a rare one.
     """
@@ -176,10 +185,13 @@ def _shared(entries: DataFrame) -> DataFrame:
             if open_run:  # the held entry goes on a run whose first ones are out
                 run = head == 0
                 lead, lead_n = np.where(run, leader[0], lead), np.where(run, leader[1], lead_n)
-            single = new & np.r_[new[1:], True]
-            single[0] &= not open_run
+            starts = new.copy()
+            starts[0] = not open_run
+            single = starts & np.r_[new[1:], True]
             ready = ~single
             ready[-1] = False
+            two = np.flatnonzero(starts[:-2] & ~new[1:-1] & new[2:]) + np.array([[0], [1]])
+            ready[two[:, ~_early_in_both(*(c[two] for c in columns[2:]), percent)]] = False
             yield pa.RecordBatch.from_arrays([pa.array(c[ready]) for c in (*columns, lead, lead_n)], names)
             held, leader = [c[-1:] for c in columns], (lead[-1], lead_n[-1])
             open_run = bool(not single[-1])
@@ -211,11 +223,15 @@ def _most_met(met: DataFrame) -> DataFrame:
     return counts.groupBy(F.col("set_id").alias("a")).agg(F.max_by("leader", F.struct("count", "leader")).alias("b"))
 
 
-def _between_groups(spark: SparkSession, entries: DataFrame, links: DataFrame) -> DataFrame:
-    """``entries`` with the group that ``links`` give their set, for shingles that more than one group has."""
-    grouped, entries = connected_components(spark, links), entries.drop("component")
-    entries = materialize(spark, entries.join(grouped, entries.set_id == grouped.node, "left").selectExpr(
+def _grouped(spark: SparkSession, entries: DataFrame, links: DataFrame) -> DataFrame:
+    """``entries`` with the group that ``links`` give their set."""
+    grouped = connected_components(spark, links)
+    return materialize(spark, entries.join(grouped, entries.set_id == grouped.node, "left").selectExpr(
         "token", "set_id", "n", "matches", "place", "coalesce(component, set_id) component"), "grouped-shingles")
+
+
+def _between_groups(entries: DataFrame) -> DataFrame:
+    """``entries`` of shingles that more than one group has."""
     mixed = entries.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
     return entries.join(mixed.select("token"), "token")
 
@@ -323,16 +339,16 @@ def near_duplicate_groups(docs: DataFrame, percent: int = PERCENT) -> DataFrame:
     order = PrefixOrder(frequent["token"].to_numpy(np.int64).view(np.uint64), frequent["seen"].to_numpy(np.int64), percent)
     marks = materialize(spark, scan.where("marks is not null").select("set_id", "n_shingles", "marks", "all_marks").dropDuplicates(["set_id"]), "marks")
 
-    entries = materialize(spark, _shared(_index(docs, order)), "shared-shingles")
+    entries = materialize(spark, _shared(_index(docs, order), percent), "shared-shingles")
     met = entries.where(f"set_id <> leader and 100L * least(n, leader_n) >= {percent}L * greatest(n, leader_n)")
     links = _verify(spark, docs, members, marks, _most_met(met), percent)
     known, new, turn = links.count(), None, 0
     while new is None or new * FEW_LINKS > known:
-        entries = _between_groups(spark, entries, links)
-        more = _verify(spark, docs, members, marks, _met_leaders(entries, percent, turn), percent)
+        met = _met_leaders(_grouped(spark, entries, links), percent, turn)
+        more = _verify(spark, docs, members, marks, met, percent)
         new, turn = more.count(), turn + 1
         known, links = known + new, links.union(more)
-    entries = _between_groups(spark, entries, links).join(marks.select("set_id", "marks"), "set_id")
+    entries = _between_groups(_grouped(spark, entries, links)).join(marks.select("set_id", "marks"), "set_id")
     left, right = entries.alias("l"), entries.alias("r")
     # They differ in at most so many shingles, and in at least as many as their marks do.
     apart = " + ".join(f"bit_count(l.marks[{i}] ^ r.marks[{i}])" for i in range(MARKS))

@@ -60,6 +60,15 @@ def test_near_duplicates_match_brute_force(spark, docs):
     assert sorted(r.doc_id for r in jaccard_join.keep_one_of_each_group(docs).collect()) == sorted(set(expected.values()))
 
 
+def test_shingles_that_cannot_link_two_sets_are_left_out(spark):
+    """Sets of 100 shingles can be similar if they share 86, so one of their first 15."""
+    rows = [(1, 1, 100, 1, 0), (1, 2, 200, 1, 0), (2, 1, 100, 1, 15), (2, 3, 100, 1, 0), (3, 1, 100, 1, 14), (3, 3, 100, 1, 0),
+            (4, 1, 100, 1, 3), (5, 1, 100, 1, 0), (5, 2, 200, 1, 0), (5, 3, 100, 1, 20)]
+    entries = spark.createDataFrame(rows, "token long, set_id long, n int, matches int, place int")
+    shared = jaccard_join._shared(entries, 75).collect()
+    assert sorted((r.token, r.set_id, r.leader) for r in shared) == [(3, 1, 1), (3, 3, 1), (5, 1, 1), (5, 2, 1), (5, 3, 1)]
+
+
 def test_one_of_each_group_stays_with_odd_ids(spark):
     a, b, c = text(20, 60), text(21, 60), text(22, 60)
     rows = [(None, a), (None, a + " tail"), (7, a), (3, b), (3, b), (3, c), (None, c), (None, text(23, 60)), (None, None), (None, None), (4, ""), (4, "")]
