charges_after_deletion: leave out charges that cannot be late before the shuffle

Symptom: charges_after_deletion shuffles more than it reads: 71 MB for 0.05 GB of input.
Evidence: All charges of named resources were dealt out twice, to add them up per hour and to meet the deletions. On a copy of the bill, 3,003 of 882,755 such charges were late.
Fix: Resource keys are dealt into 262,144 buckets, and a charge goes on only if it is after the first deletion in its bucket. The table of buckets that every task gets has at most so many rows, for any number of deletions. With many more deletions than buckets it leaves out fewer charges; none that is late is ever left out.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 244 -> 224 s, shuffle 0.68 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 219 -> 136 MB; at 6 GB of input CPU 662 -> 535 s, shuffle 4.23 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.33 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 303 -> 187 MB; with hot keys, at 1 GB of input CPU 230 -> 211 s, shuffle 0.60 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.21 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 185 -> 136 MB.

@@ -29,19 +29,31 @@ def merge_redelivered(raw: DataFrame) -> DataFrame:
     return raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("copies"))
 
 
+#: Resource keys are dealt into so many buckets, so the table of buckets stays small for any number of deletions.
+BUCKETS = 1 << 18
+
+
+def _may_be_late(charges: DataFrame, deletions: DataFrame) -> DataFrame:
+    """``charges`` without most that are not late: those before the first deletion in their resource's bucket."""
+    bucket = F.pmod(F.xxhash64("resource_key"), F.lit(BUCKETS)).alias("bucket")
+    first = deletions.groupBy(bucket).agg(F.min("last_delete").alias("first_delete"))
+    return charges.withColumn("bucket", bucket).join(F.broadcast(first), "bucket").where("hour > first_delete").select(*charges.columns)
+
+
 def charges_after_deletion(b: DataFrame, dmap: DataFrame) -> DataFrame:
     """Resources that are still charged after their last recorded deletion, with what that costs.
 
-    Charges of a resource are added up per hour before they meet the deletion,
-    so one with very many charges stays small. An hour that had begun when the
-    resource was deleted is not late.
+    Most charges are of resources that still exist, and are left out before any
+    are shuffled. The others are added up per hour before they meet the deletion,
+    so a resource with very many charges stays small. An hour that had begun when
+    the resource was deleted is not late.
     """
     arn = F.col("sample_deleter_arn")
     latest = F.min(F.struct((-F.unix_micros("last_delete")).alias("t"), arn.isNull().alias("n"), arn.alias("deleter_arn"), "last_delete"))
-    deleted = (dmap.where("last_delete is not null").withColumn("resource_key", lifecycle_key()).where("trim(resource_key) <> ''")
-               .groupBy("resource_key").agg(latest.alias("d")).select("resource_key", F.col("d.last_delete").alias("deleted_at"), "d.deleter_arn"))
-    hours = (filter_usage(b).select(F.col(ACCOUNT).alias("account_id"), _resource().alias("resource_key"), F.col(USAGE_START).alias("hour"), COST)
-             .where("resource_key is not null").groupBy("account_id", "resource_key", "hour")
+    deletions = dmap.where("last_delete is not null").withColumn("resource_key", lifecycle_key()).where("trim(resource_key) <> ''")
+    deleted = deletions.groupBy("resource_key").agg(latest.alias("d")).select("resource_key", F.col("d.last_delete").alias("deleted_at"), "d.deleter_arn")
+    charges = filter_usage(b).select(F.col(ACCOUNT).alias("account_id"), _resource().alias("resource_key"), F.col(USAGE_START).alias("hour"), COST)
+    hours = (_may_be_late(charges.where("resource_key is not null"), deletions).groupBy("account_id", "resource_key", "hour")
              .agg(sum_cost().alias("cost"), F.count(F.lit(1)).alias("charges")))
     return hours.join(deleted, "resource_key").where("hour > deleted_at").groupBy("account_id", "resource_key", "deleted_at", "deleter_arn").agg(
         F.sum("cost").cast(SUM_TYPE).alias("late_cost"), F.sum("charges").alias("late_charges"), F.max("hour").alias("last_charge"))

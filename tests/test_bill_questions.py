@@ -35,6 +35,14 @@ def test_only_hours_after_the_last_deletion_are_late(spark):
     assert [tuple(r)[1:] for r in late] == [("i-1", dt.datetime(2025, 12, 5, 12, 30), "a", Decimal(3), 3, dt.datetime(2025, 12, 6, 1))]
 
 
+def test_charges_of_existing_resources_are_left_out_first(spark):
+    deletions = spark.createDataFrame([("gone", day(5)), ("gone", day(7)), ("kept", None)], "resource_key string, last_delete timestamp").where("last_delete is not null")
+    rows = [("gone", day(4)), ("gone", day(6)), ("gone", day(8)), ("kept", day(8)), ("gone", None), (None, day(8))]
+    charges = spark.createDataFrame(rows, "resource_key string, hour timestamp")
+    # What is left may hold charges before the last deletion, but none after it is missing.
+    assert sorted(map(tuple, bill_checks._may_be_late(charges, deletions).collect())) == [("gone", day(6)), ("gone", day(8))]
+
+
 def test_parts_explain_the_whole_change(spark):
     rows = [("up", 11, 1.0), ("UP ", 12, 3.0), ("down", 11, 5.0), ("down", 12, 4.5), ("new", 12, 2.0), ("gone", 11, 7.0), (None, 11, 1.0), (" ", 12, 0.25),
             ("new", 10, 99.0), ("free", 11, None)]
