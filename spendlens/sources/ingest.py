@@ -53,16 +53,16 @@ def ingest_billing(spark: SparkSession, source: str, table_path: str, quarantine
     date partition gets a few well-sized files instead of one small file per
     input task. The files of ``source`` may differ in columns and column types.
     """
-    checked = reduce(DataFrame.unionByName, [validate(raw) for raw in billing_layouts(spark, source)])
-    seen = Observation()
-    watched = checked.observe(seen, F.count("_reason").alias("bad"))
+    layouts = [(validate(raw), Observation()) for raw in billing_layouts(spark, source)]
+    watched = reduce(DataFrame.unionByName, [checked.observe(seen, F.count("_reason").alias("bad")) for checked, seen in layouts])
     good = watched.where(F.col("_reason").isNull()).select(*OUTPUT_COLUMNS)
-    bad = checked.where(F.col("_reason").isNotNull()).withColumnRenamed("_reason", "reason")
     (good.hint("rebalance", "usage_date").sortWithinPartitions("usage_date")
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("usage_date").parquet(table_path))
-    # The source is read again only where there are rows to set aside.
-    (bad if seen.get["bad"] else spark.createDataFrame([], bad.schema)).write.mode("overwrite").parquet(quarantine_path)
+    # Only files of layouts with rows to set aside are read again.
+    found = [checked.where(F.col("_reason").isNotNull()) for checked, seen in layouts if seen.get["bad"]]
+    bad = reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], watched.schema)
+    bad.withColumnRenamed("_reason", "reason").write.mode("overwrite").parquet(quarantine_path)
     return read_ingested(spark, table_path)
 
 

@@ -2,6 +2,7 @@
 
 from decimal import Decimal
 
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from spendlens.operators import spend
@@ -40,6 +41,24 @@ def test_folder_with_cost_as_double_decimal_and_text(spark, scratch):
     assert good.count() == 17 and [r.reason for r in bad] == ["cost not a number"] * 3
 
 
+def test_only_layouts_with_unreadable_rows_are_read_again(spark, scratch, monkeypatch):
+    rows = raw_billing(spark, [{COST: 1.25}, {COST: None}, {COST: None}])
+    write(rows, scratch, "a")
+    write(rows.withColumn(COST, F.col(COST).cast("decimal(20,4)")), scratch, "b")
+    write(rows.withColumn(COST, F.coalesce(F.col(COST).cast("string"), F.lit("n/a"))), scratch, "c")
+    read, parquet = {}, DataFrameWriter.parquet
+
+    def watched(writer, path, *args, **options):
+        read[path] = [file.split("delivery=")[1][0] for file in writer._df.inputFiles()]
+        return parquet(writer, path, *args, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", watched)
+    good = ingest.ingest_billing(spark, f"{scratch}/billing.parquet", f"{scratch}/good", f"{scratch}/bad")
+    assert {path.removeprefix(f"{scratch}/"): sorted(files) for path, files in read.items()} == {"good": ["a", "b", "c"], "bad": ["c"]}
+    # Repeated rows stay repeated on both sides.
+    assert good.count() == 7 and spark.read.parquet(f"{scratch}/bad").count() == 2
+
+
 def test_files_without_conflict_are_one_layout(spark, scratch):
     rows = raw_billing(spark, [{}])
     write(rows, scratch, "a")
