charges_after_deletion: keep the early filter sharp when there are many deletions

Symptom: With more deletions, charges_after_deletion leaves out fewer charges before its shuffle.
Evidence: On 10 million charges and about 100,000 deleted resources it shuffled 186 MB, as a third of the buckets held a deletion of some other resource.
Fix: Each bucket also has 64 bits, which tell deleted resources from others that fall into the same bucket. The table of buckets has as many rows as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 244 -> 224 s, shuffle 0.68 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 219 -> 136 MB; at 6 GB of input CPU 662 -> 535 s, shuffle 4.23 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.30 -> 1.33 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 303 -> 187 MB; with hot keys, at 1 GB of input CPU 230 -> 211 s, shuffle 0.60 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.21 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 185 -> 136 MB.

@@ -34,10 +34,17 @@ BUCKETS = 1 << 18
 
 
 def _may_be_late(charges: DataFrame, deletions: DataFrame) -> DataFrame:
-    """``charges`` without most that are not late: those before the first deletion in their resource's bucket."""
-    bucket = F.pmod(F.xxhash64("resource_key"), F.lit(BUCKETS)).alias("bucket")
-    first = deletions.groupBy(bucket).agg(F.min("last_delete").alias("first_delete"))
-    return charges.withColumn("bucket", bucket).join(F.broadcast(first), "bucket").where("hour > first_delete").select(*charges.columns)
+    """``charges`` without most that are not late.
+
+    Every bucket has the time of its first deletion and 64 bits, and each deleted
+    resource sets one of these. A charge stays if it is later and its bit is set.
+    """
+    place = F.pmod(F.xxhash64("resource_key"), F.lit(64 * BUCKETS))
+    bucket, bit = F.shiftright(place, 6).alias("bucket"), place.bitwiseAND(F.lit(63)).cast("int")
+    first = deletions.select(bucket, bit.alias("bit"), "last_delete").groupBy("bucket").agg(
+        F.min("last_delete").alias("first_delete"), F.bit_or(F.expr("shiftleft(1L, bit)")).alias("deleted"))
+    later = (F.col("hour") > F.col("first_delete")) & (F.bit_get("deleted", bit) == 1)
+    return charges.withColumn("bucket", bucket).join(F.broadcast(first), "bucket").where(later).select(*charges.columns)
 
 
 def charges_after_deletion(b: DataFrame, dmap: DataFrame) -> DataFrame:

@@ -35,7 +35,9 @@ def test_only_hours_after_the_last_deletion_are_late(spark):
     assert [tuple(r)[1:] for r in late] == [("i-1", dt.datetime(2025, 12, 5, 12, 30), "a", Decimal(3), 3, dt.datetime(2025, 12, 6, 1))]
 
 
-def test_charges_of_existing_resources_are_left_out_first(spark):
+@pytest.mark.parametrize("buckets", [1, bill_checks.BUCKETS])
+def test_charges_of_existing_resources_are_left_out_first(spark, monkeypatch, buckets):
+    monkeypatch.setattr(bill_checks, "BUCKETS", buckets)
     deletions = spark.createDataFrame([("gone", day(5)), ("gone", day(7)), ("kept", None)], "resource_key string, last_delete timestamp").where("last_delete is not null")
     rows = [("gone", day(4)), ("gone", day(6)), ("gone", day(8)), ("kept", day(8)), ("gone", None), (None, day(8))]
     charges = spark.createDataFrame(rows, "resource_key string, hour timestamp")
